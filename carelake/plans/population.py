@@ -242,7 +242,7 @@ def family_planning_cohort(roster: DataFrame, encounters: DataFrame, codebook: D
     cand = (at_p.where((upper_trim(F.col("sex")) == "F") & F.col("birth_date").isNotNull()
                        & age.between(min_age, max_age))
             .groupBy("patient_id")
-            .agg(F.min_by(F.struct(F.col("site_code"), age.alias("age")), F.col("site_code")).alias("_c")))
+            .agg(F.min(F.struct(F.col("site_code"), age.alias("age"))).alias("_c")))
     nurse_codes = bounded_broadcast(codes(codebook, "service").where(F.col("role") == "nurse")
                                     .select(F.col("code").alias("service_code"), F.lit(1).alias("_nurse"))
                                     .dropDuplicates(["service_code"]))

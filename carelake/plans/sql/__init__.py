@@ -20,3 +20,31 @@ def load_sql(name: str, **params: object) -> str:
 
 def available() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
+
+
+def default_params() -> dict[str, dict[str, object]]:
+    """Placeholder values that match each job's default scheduled run."""
+    import datetime as dt
+
+    from carelake.functions.dates import add_months, next_month_start, period_of
+    from carelake.plans.schedule import DEFAULT_AS_OF
+
+    p = period_of(DEFAULT_AS_OF)
+    prev = add_months(p, -1)
+    nxt = next_month_start(p)
+    return {
+        "population_pyramid": dict(period=p),
+        "new_member_pyramid": dict(period=p, previous=prev),
+        "dental_population": dict(first=period_of(dt.date(2024, 1, 1)), last=p),
+        "site_sex_headcount": {},
+        "roster_churn": {},
+        "population_projection": dict(period=p),
+        "population_with_fallback": dict(period=add_months(p, 1), previous=p),
+        "patient_directory": {},
+        "family_planning_cohort": dict(period=p, year_start=p - dt.timedelta(days=365), next_month=nxt),
+    }
+
+
+def reference_sql() -> dict[str, str]:
+    """Every reference statement filled in for the default scheduled run."""
+    return {name: load_sql(name, **params) for name, params in default_params().items()}
