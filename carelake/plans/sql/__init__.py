@@ -32,7 +32,26 @@ def default_params() -> dict[str, dict[str, object]]:
     p = period_of(DEFAULT_AS_OF)
     prev = add_months(p, -1)
     nxt = next_month_start(p)
+    m = p.replace(day=1)
+
+    def back(days: int) -> dt.date:
+        return m - dt.timedelta(days=days)
+
+    control = load_sql("glycemic_control", period=p, start=back(365), end=nxt)
+    months = dict(period=p, previous=prev, m=m, n=nxt, m211=back(211), m365=back(365), m152=back(152))
+    registry = load_sql("diabetes_registry", control=control, **months)
     return {
+        "glycemic_control": dict(period=p, start=back(365), end=nxt),
+        "hba1c_first_last": {},
+        "chronic_screening": dict(period=p, start=back(365), end=nxt),
+        "chronic_screening_totals": dict(period=p, screening=load_sql(
+            "chronic_screening", period=p, start=back(365), end=nxt)),
+        "diabetes_registry": dict(control=control, **months),
+        "diabetes_coverage_totals": dict(period=p, registry=registry),
+        "hypertension_registry": months,
+        "hypertension_coverage_totals": dict(period=p, registry=load_sql("hypertension_registry", **months)),
+        "chronic_visit_frequency": {},
+        "lost_to_follow_up": dict(control=control, **months),
         "population_pyramid": dict(period=p),
         "new_member_pyramid": dict(period=p, previous=prev),
         "dental_population": dict(first=period_of(dt.date(2024, 1, 1)), last=p),
