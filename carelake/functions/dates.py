@@ -162,3 +162,14 @@ def period_window(kind: str, as_of: DateLike, n: int = 1,
     if kind == "trailing_months":
         return add_months(month_start(d), -n), next_month_start(d)
     raise ValueError(f"unknown period kind {kind!r}")
+
+
+def ts_lit(value: dt.datetime | DateLike) -> Column:
+    """A timestamp literal of the feeds' naive timestamp type.
+
+    Comparing a ``timestamp_ntz`` column with a zoned literal would cast the
+    column and defeat parquet filter pushdown; this keeps the literal naive.
+    """
+    if not isinstance(value, dt.datetime):
+        value = day_start(value)
+    return F.lit(value).cast("timestamp_ntz")

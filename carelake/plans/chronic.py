@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.dates import DateLike, add_months, whole_days
+from carelake.functions.dates import DateLike, add_months, ts_lit, whole_days
 from carelake.functions.text import normalize_text, upper_trim
 from carelake.operators.aggregation import ALL, with_totals
 from carelake.plans.clinical import (MonthBounds, adult_population, chronic_visits, cohort,
@@ -100,7 +100,7 @@ def chronic_screening(roster: DataFrame, lab_results: DataFrame, codebook: DataF
              .groupBy(F.trim("patient_id").alias("patient_id"))
              .agg(F.max(F.when(F.col("sw_diabetes") == 1, 1).otherwise(0)).alias("diabetes"),
                   F.max(F.when(F.col("sw_hypertension") == 1, 1).otherwise(0)).alias("hypertension")))
-    labs = (lab_results.where((F.col("validated_at") >= F.lit(b.m_minus(365))) & (F.col("validated_at") < F.lit(b.n_ts)))
+    labs = (lab_results.where((F.col("validated_at") >= ts_lit(b.m_minus(365))) & (F.col("validated_at") < ts_lit(b.n_ts)))
             .select(F.trim("patient_id").alias("patient_id"), "test"))
     tested = (with_lab_group(labs, codebook, list(SCREENING_GROUPS.values()))
               .join(coh.select("patient_id"), "patient_id", "left_semi")
@@ -143,7 +143,7 @@ def chronic_screening_totals(roster: DataFrame, lab_results: DataFrame, codebook
 
 
 def _hospital_flags(admissions: DataFrame, b: MonthBounds) -> DataFrame:
-    in_month = (F.col("admitted_at") >= F.lit(b.m_ts)) & (F.col("admitted_at") < F.lit(b.n_ts))
+    in_month = (F.col("admitted_at") >= ts_lit(b.m_ts)) & (F.col("admitted_at") < ts_lit(b.n_ts))
     return (admissions.where(in_month & F.col("kind").isin("hospital", "emergency"))
             .groupBy(F.trim("patient_id").alias("patient_id"))
             .agg(F.max(F.when(F.col("kind") == "hospital", 1).otherwise(0)).alias("admitted"),
@@ -157,18 +157,18 @@ def diabetes_registry(roster: DataFrame, lab_results: DataFrame, encounters: Dat
     coh = diabetic_cohort(roster, as_of)
     ids = coh.select("patient_id")
     previous = diabetic_cohort(roster, add_months(b.p, -1)).select("patient_id").withColumn("_prev", F.lit(1))
-    recent = (lab_results.where((F.col("validated_at") >= F.lit(b.m_minus(211))) & (F.col("validated_at") < F.lit(b.n_ts)))
+    recent = (lab_results.where((F.col("validated_at") >= ts_lit(b.m_minus(211))) & (F.col("validated_at") < ts_lit(b.n_ts)))
               .select(F.trim("patient_id").alias("patient_id"), "test"))
     recent = (with_lab_group(recent, codebook, ["HBA1C"]).join(ids, "patient_id", "left_semi")
               .select("patient_id").distinct().withColumn("hba1c_recent", F.lit(1)))
     control = glycemic_control(roster, lab_results, codebook, as_of).select("patient_id", "controlled")
     ts = F.col("ts")
-    month = (ts >= F.lit(b.m_ts)) & (ts < F.lit(b.n_ts))
-    year = (ts >= F.lit(b.m_minus(365))) & (ts < F.lit(b.n_ts))
-    visits = (chronic_visits(encounters, codebook).where(ts >= F.lit(b.m_minus(365)))
+    month = (ts >= ts_lit(b.m_ts)) & (ts < ts_lit(b.n_ts))
+    year = (ts >= ts_lit(b.m_minus(365))) & (ts < ts_lit(b.n_ts))
+    visits = (chronic_visits(encounters, codebook).where(ts >= ts_lit(b.m_minus(365)))
               .join(ids, "patient_id", "left_semi")
               .groupBy("patient_id")
-              .agg(F.max(F.when((ts > F.lit(b.m_minus(211))) & (ts < F.lit(b.m_ts)), 1).otherwise(0)).alias("visit_recent"),
+              .agg(F.max(F.when((ts > ts_lit(b.m_minus(211))) & (ts < ts_lit(b.m_ts)), 1).otherwise(0)).alias("visit_recent"),
                    F.count_if(month & (F.col("role") == "nurse")).alias("nurse_month"),
                    F.count_if(month & (F.col("role") == "physician")).alias("physician_month"),
                    F.count_if(year & (F.col("role") == "nurse")).alias("nurse_year"),
@@ -212,7 +212,7 @@ def hypertension_registry(roster: DataFrame, encounters: DataFrame, admissions:
     coh = cohort(roster, as_of, F.col("sw_hypertension") == 1)
     ts = F.col("ts")
     visits = (chronic_visits(encounters, codebook)
-              .where((ts > F.lit(b.m_minus(211))) & (ts <= F.lit(b.m_ts)))
+              .where((ts > ts_lit(b.m_minus(211))) & (ts <= ts_lit(b.m_ts)))
               .join(coh.select("patient_id"), "patient_id", "left_semi")
               .select("patient_id").distinct().withColumn("visit_recent", F.lit(1)))
     hosp = _hospital_flags(admissions, b)
@@ -266,12 +266,12 @@ def lost_to_follow_up(roster: DataFrame, lab_results: DataFrame, encounters: Dat
     b = MonthBounds(as_of)
     g = glycemic_control(roster, lab_results, codebook, as_of).where(F.col("age") > min_age)
     ts = F.col("ts")
-    before_n = ts < F.lit(b.n_ts)
+    before_n = ts < ts_lit(b.n_ts)
     contact = (chronic_visits(encounters, codebook).where(before_n)
                .join(g.select("patient_id"), "patient_id", "left_semi")
                .groupBy("patient_id")
-               .agg(F.max(F.when((F.col("remote") == 1) & (ts >= F.lit(b.m_minus(remote_days))), 1)
-                          .when((F.col("remote") == 0) & (ts >= F.lit(b.m_minus(in_person_days))), 1)
+               .agg(F.max(F.when((F.col("remote") == 1) & (ts >= ts_lit(b.m_minus(remote_days))), 1)
+                          .when((F.col("remote") == 0) & (ts >= ts_lit(b.m_minus(in_person_days))), 1)
                           .otherwise(0)).alias("_contact"),
                     F.max("ts").alias("last_visit")))
     out = g.join(contact, "patient_id", "left").where(F.coalesce(F.col("_contact"), F.lit(0)) == 0)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.dates import DateLike, age_years, day_start, next_month_start, period_of
+from carelake.functions.dates import DateLike, age_years, day_start, next_month_start, period_of, ts_lit
 from carelake.functions.text import PLACEHOLDER_PATIENT, fold_key, lab_value
 from carelake.operators.relational import bounded_broadcast, one_per_key
 from carelake.sources.warehouse import codes
@@ -97,9 +97,9 @@ def hba1c_values(labs: DataFrame, codebook: DataFrame, start: dt.datetime | None
     """
     lab = labs.select(F.trim("patient_id").alias("patient_id"), "test", "validated_at", "result")
     if start is not None:
-        lab = lab.where(F.col("validated_at") >= F.lit(start))
+        lab = lab.where(F.col("validated_at") >= ts_lit(start))
     if end is not None:
-        lab = lab.where(F.col("validated_at") < F.lit(end))
+        lab = lab.where(F.col("validated_at") < ts_lit(end))
     lab = with_lab_group(lab, codebook, ["HBA1C"])
     return (lab.select("patient_id", "validated_at", lab_value(F.col("result"), 6, 2).alias("value"))
             .where(F.col("value").isNotNull()).distinct())

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.dates import DateLike, add_months, age_years, next_month_start, period_of
+from carelake.functions.dates import DateLike, add_months, age_years, next_month_start, period_of, ts_lit
 from carelake.functions.text import blank_to_null, full_name, upper_trim
 from carelake.operators.aggregation import ALL, flag_counts, sum_flags
 from carelake.operators.relational import bounded_broadcast
@@ -247,8 +247,8 @@ def family_planning_cohort(roster: DataFrame, encounters: DataFrame, codebook: D
                                     .select(F.col("code").alias("service_code"), F.lit(1).alias("_nurse"))
                                     .dropDuplicates(["service_code"]))
     dx = upper_trim(F.col("dx_code"))
-    in_window = (F.col("ts") >= F.lit(dt.datetime.combine(start, dt.time()))) & (
-        F.col("ts") < F.lit(dt.datetime.combine(end, dt.time())))
+    in_window = (F.col("ts") >= ts_lit(start)) & (
+        F.col("ts") < ts_lit(end))
     ev = (encounters.select(F.trim("patient_id").alias("patient_id"), "ts", "service_code", dx.alias("dx"))
           .join(nurse_codes, "service_code", "left")
           .where(F.col("dx").isin(*dx_codes) | (F.col("_nurse").isNotNull() & in_window))

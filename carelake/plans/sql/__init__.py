@@ -40,7 +40,23 @@ def default_params() -> dict[str, dict[str, object]]:
     control = load_sql("glycemic_control", period=p, start=back(365), end=nxt)
     months = dict(period=p, previous=prev, m=m, n=nxt, m211=back(211), m365=back(365), m152=back(152))
     registry = load_sql("diabetes_registry", control=control, **months)
+    from carelake.plans.schedule import DEFAULT_RUN_DATE
+
+    run = DEFAULT_RUN_DATE
+    run_month = run - dt.timedelta(days=1)
+    rp = period_of(run_month)
+    month = dict(period=p, m=m, n=nxt)
     return {
+        "encounter_fact": dict(run=run, run_next=run + dt.timedelta(days=1), m=rp.replace(day=1),
+                               n=next_month_start(rp), period=rp),
+        "clinician_attendance": {},
+        "diagnosis_fact": month,
+        "visit_demographics": month,
+        "prenatal_summary": {},
+        "prenatal_indicator": dict(start=add_months(m, -8), end=nxt),
+        "specialty_referrals": month,
+        "active_patients_monthly": {},
+        "encounter_high_water_mark": {},
         "glycemic_control": dict(period=p, start=back(365), end=nxt),
         "hba1c_first_last": {},
         "chronic_screening": dict(period=p, start=back(365), end=nxt),
