@@ -47,6 +47,11 @@ def default_params() -> dict[str, dict[str, object]]:
     rp = period_of(run_month)
     month = dict(period=p, m=m, n=nxt)
     return {
+        "sheet_payload_flatten": {},
+        "budget_rollup": {},
+        "chart_audit_scores": {},
+        "clinician_roles": {},
+        "allergen_totals": month,
         "encounter_fact": dict(run=run, run_next=run + dt.timedelta(days=1), m=rp.replace(day=1),
                                n=next_month_start(rp), period=rp),
         "clinician_attendance": {},
