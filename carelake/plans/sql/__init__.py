@@ -47,6 +47,12 @@ def default_params() -> dict[str, dict[str, object]]:
     rp = period_of(run_month)
     month = dict(period=p, m=m, n=nxt)
     return {
+        "lab_line_pricing": {},
+        "lab_line_diagnosis": {},
+        "lab_value_clean": {},
+        "latest_lab_per_patient": {},
+        "result_worklist": dict(day=dt.date(2023, 7, 3), run=dt.date(2023, 7, 4), run_next=dt.date(2023, 7, 5)),
+        "clinician_status": dict(as_of=DEFAULT_AS_OF),
         "sheet_payload_flatten": {},
         "budget_rollup": {},
         "chart_audit_scores": {},
