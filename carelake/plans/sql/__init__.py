@@ -47,6 +47,12 @@ def default_params() -> dict[str, dict[str, object]]:
     rp = period_of(run_month)
     month = dict(period=p, m=m, n=nxt)
     return {
+        "dental_visit_parse": {},
+        "dental_activity": dict(period=p, m=m, n=nxt, year=p.year, month=p.month),
+        "dental_controlled": dict(m=m, n=nxt, start=(m - dt.timedelta(days=60)).replace(day=1)),
+        "encounter_validation": {},
+        "roster_validation": {},
+        "lab_line_validation": {},
         "lab_line_pricing": {},
         "lab_line_diagnosis": {},
         "lab_value_clean": {},
