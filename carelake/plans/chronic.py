@@ -7,13 +7,11 @@ is scanned once and the patient join never multiplies rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import DateLike, add_months, ts_lit, whole_days
-from carelake.functions.text import normalize_text, upper_trim
+from carelake.functions.text import normalize_text
 from carelake.operators.aggregation import ALL, with_totals
 from carelake.plans.clinical import (MonthBounds, adult_population, chronic_visits, cohort,
                                      hba1c_values, not_placeholder, with_lab_group)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import DateLike, add_months, age_years, next_month_start, period_of, ts_lit
-from carelake.functions.text import blank_to_null, full_name, upper_trim
+from carelake.functions.text import full_name, upper_trim
 from carelake.operators.aggregation import ALL, flag_counts, sum_flags
 from carelake.operators.relational import bounded_broadcast
 from carelake.plans.schedule import DEFAULT_AS_OF

@@ -46,7 +46,24 @@ def default_params() -> dict[str, dict[str, object]]:
     run_month = run - dt.timedelta(days=1)
     rp = period_of(run_month)
     month = dict(period=p, m=m, n=nxt)
+    from carelake.functions.dates import last_week_sunday, week_monday
+    from carelake.plans.loads import REPORT_UPSTREAMS, feed_cadences
+    from carelake.plans.schedule import DEFAULT_WEEK_OF
+
+    def values(pairs) -> str:
+        return ", ".join(f"('{a}', '{b}')" for a, b in pairs)
+
+    wk = DEFAULT_WEEK_OF
+    mon, sun = week_monday(wk), last_week_sunday(wk)
+    week = dict(monday=mon, monday_next=mon + dt.timedelta(days=7), sunday=sun, sunday_next=sun + dt.timedelta(days=7))
     return {
+        "loads_due": dict(targets=values(sorted(set(feed_cadences()))), day=wk, day_next=wk + dt.timedelta(days=1),
+                          month=wk.replace(day=1), month_next=next_month_start(wk), **week),
+        "load_summary": {},
+        "upstream_ready": dict(pairs=values(REPORT_UPSTREAMS), day=run, day_next=run + dt.timedelta(days=1)),
+        "lab_results_weekly_load": week,
+        "staff_weekly_replace": week,
+        "roster_monthly_load": dict(period=p, as_of=DEFAULT_AS_OF, month=m, month_next=nxt),
         "dental_visit_parse": {},
         "dental_activity": dict(period=p, m=m, n=nxt, year=p.year, month=p.month),
         "dental_controlled": dict(m=m, n=nxt, start=(m - dt.timedelta(days=60)).replace(day=1)),
