@@ -7,6 +7,8 @@ is scanned once and the patient join never multiplies rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from carelake.operators.aggregation import ALL, with_totals
 from carelake.plans.clinical import (MonthBounds, adult_population, chronic_visits, cohort,
                                      hba1c_values, not_placeholder, with_lab_group)
 from carelake.plans.schedule import DEFAULT_AS_OF
+from carelake.session import shared_dir
+from carelake.sources.sinks import replace_partitions, report_export
 from carelake.sources.warehouse import Tables
 
 # Glycaemic control thresholds (HbA1c, %): on target at or below TARGET_UNDER_65
@@ -276,6 +280,66 @@ def lost_to_follow_up(roster: DataFrame, lab_results: DataFrame, encounters: Dat
     return out.select("patient_id", "site_code", "age", "last_value", "control", "last_visit")
 
 
+# --- the monthly job: seven tables and a worklist ------------------------------------
+
+MONTHLY_TABLES = ("glycemic_control", "chronic_screening", "chronic_screening_totals", "diabetes_registry",
+                  "diabetes_coverage_totals", "hypertension_registry", "hypertension_coverage_totals")
+
+
+def chronic_monthly_outputs(roster: DataFrame, lab_results: DataFrame, encounters: DataFrame,
+                            admissions: DataFrame, codebook: DataFrame, as_of: DateLike) -> dict[str, DataFrame]:
+    """The seven monthly tables and the follow-up worklist, keyed by table name."""
+    return {
+        "glycemic_control": glycemic_control(roster, lab_results, codebook, as_of),
+        "chronic_screening": chronic_screening(roster, lab_results, codebook, as_of),
+        "chronic_screening_totals": chronic_screening_totals(roster, lab_results, codebook, as_of),
+        "diabetes_registry": diabetes_registry(roster, lab_results, encounters, admissions, codebook, as_of),
+        "diabetes_coverage_totals": diabetes_coverage_totals(roster, lab_results, encounters, admissions, codebook, as_of),
+        "hypertension_registry": hypertension_registry(roster, encounters, admissions, codebook, as_of),
+        "hypertension_coverage_totals": hypertension_coverage_totals(roster, encounters, admissions, codebook, as_of),
+        "lost_to_follow_up": lost_to_follow_up(roster, lab_results, encounters, codebook, as_of),
+    }
+
+
+def run_chronic_monthly(spark: SparkSession, root: str, out_dir: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Write the month's seven tables (replacing only that period) and export the worklist.
+
+    Event tables are filtered to the year before the month and persisted once,
+    so the seven outputs share one scan of each. Returns (table, period, rows)
+    read back from what was written.
+    """
+    b = MonthBounds(as_of)
+    t = Tables(spark, root)
+    year_ago = b.m_minus(400)
+    labs = t.lab_results.where(F.col("validated_at") >= ts_lit(year_ago)).persist()
+    visits = t.encounters.where(F.col("ts") >= ts_lit(year_ago)).persist()
+    roster = t.roster.where(F.col("period").isin(F.lit(b.p), F.lit(add_months(b.p, -1)))).persist()
+    try:
+        outputs = chronic_monthly_outputs(roster, labs, visits, t.admissions, t.codebook, as_of)
+        counts = []
+        for name in MONTHLY_TABLES:
+            df = outputs[name]
+            if "period" not in df.columns:
+                df = df.withColumn("period", F.lit(b.p))
+            counts.append((name, replace_partitions(df, f"{out_dir}/{name}", ["period"])))
+        report_export(outputs["lost_to_follow_up"].withColumn("period", F.lit(b.p)),
+                      f"{out_dir}/exports/lost_to_follow_up", ["period"])
+    finally:
+        for df in (labs, visits, roster):
+            df.unpersist()
+    written = None
+    for name in MONTHLY_TABLES:
+        part = (spark.read.parquet(f"{out_dir}/{name}").where(F.col("period") == F.lit(b.p))
+                .groupBy("period").count().select(F.lit(name).alias("table_name"), "period",
+                                                  F.col("count").cast("bigint").alias("rows")))
+        written = part if written is None else written.unionByName(part)
+    return written
+
+
+def chronic_monthly_indicators_query(spark: SparkSession, root: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    return run_chronic_monthly(spark, root, shared_dir(spark, "chronic_monthly", uuid.uuid4().hex), as_of)
+
+
 # --- scheduled runs over a warehouse root -------------------------------------------
 
 def glycemic_control_query(spark: SparkSession, root: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
