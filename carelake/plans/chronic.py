@@ -137,8 +137,8 @@ def _totals_with_population(rows: DataFrame, measures: dict[str, Column], roster
 
 
 def chronic_screening_totals(roster: DataFrame, lab_results: DataFrame, codebook: DataFrame,
-                             as_of: DateLike) -> DataFrame:
-    rows = chronic_screening(roster, lab_results, codebook, as_of)
+                             as_of: DateLike, screening: DataFrame | None = None) -> DataFrame:
+    rows = screening if screening is not None else chronic_screening(roster, lab_results, codebook, as_of)
     measures = {"patients": F.lit(1), "creatinine": F.col("creatinine"), "urinalysis": F.col("urinalysis"),
                 "microalbumin": F.col("microalbumin"), "all_three": F.col("all_three")}
     return _totals_with_population(rows, measures, roster, as_of, with_adults=True)
@@ -153,7 +153,8 @@ def _hospital_flags(admissions: DataFrame, b: MonthBounds) -> DataFrame:
 
 
 def diabetes_registry(roster: DataFrame, lab_results: DataFrame, encounters: DataFrame,
-                      admissions: DataFrame, codebook: DataFrame, as_of: DateLike) -> DataFrame:
+                      admissions: DataFrame, codebook: DataFrame, as_of: DateLike,
+                      control: DataFrame | None = None) -> DataFrame:
     """One row per diabetic member with newness, testing, control, visits and hospital use."""
     b = MonthBounds(as_of)
     coh = diabetic_cohort(roster, as_of)
@@ -163,7 +164,8 @@ def diabetes_registry(roster: DataFrame, lab_results: DataFrame, encounters: Dat
               .select(F.trim("patient_id").alias("patient_id"), "test"))
     recent = (with_lab_group(recent, codebook, ["HBA1C"]).join(ids, "patient_id", "left_semi")
               .select("patient_id").distinct().withColumn("hba1c_recent", F.lit(1)))
-    control = glycemic_control(roster, lab_results, codebook, as_of).select("patient_id", "controlled")
+    control = (control if control is not None else glycemic_control(roster, lab_results, codebook, as_of)).select(
+        "patient_id", "controlled")
     ts = F.col("ts")
     month = (ts >= ts_lit(b.m_ts)) & (ts < ts_lit(b.n_ts))
     year = (ts >= ts_lit(b.m_minus(365))) & (ts < ts_lit(b.n_ts))
@@ -191,8 +193,10 @@ def diabetes_registry(roster: DataFrame, lab_results: DataFrame, encounters: Dat
 
 
 def diabetes_coverage_totals(roster: DataFrame, lab_results: DataFrame, encounters: DataFrame,
-                             admissions: DataFrame, codebook: DataFrame, as_of: DateLike) -> DataFrame:
-    reg = diabetes_registry(roster, lab_results, encounters, admissions, codebook, as_of)
+                             admissions: DataFrame, codebook: DataFrame, as_of: DateLike,
+                             registry: DataFrame | None = None) -> DataFrame:
+    reg = registry if registry is not None else diabetes_registry(
+        roster, lab_results, encounters, admissions, codebook, as_of)
     c, v = F.col("controlled") == 1, F.col("visit_recent") == 1
     measures = {
         "patients": F.lit(1), "new_patients": F.col("is_new"), "tested": F.col("hba1c_recent"),
@@ -226,8 +230,8 @@ def hypertension_registry(roster: DataFrame, encounters: DataFrame, admissions:
 
 
 def hypertension_coverage_totals(roster: DataFrame, encounters: DataFrame, admissions: DataFrame,
-                                 codebook: DataFrame, as_of: DateLike) -> DataFrame:
-    reg = hypertension_registry(roster, encounters, admissions, codebook, as_of)
+                                 codebook: DataFrame, as_of: DateLike, registry: DataFrame | None = None) -> DataFrame:
+    reg = registry if registry is not None else hypertension_registry(roster, encounters, admissions, codebook, as_of)
     v = F.col("visit_recent") == 1
     measures = {
         "patients": F.lit(1), "covered": F.when(v, 1).otherwise(0), "uncovered": F.when(v, 0).otherwise(1),
@@ -263,10 +267,12 @@ def chronic_visit_frequency(encounters: DataFrame, codebook: DataFrame) -> DataF
 
 def lost_to_follow_up(roster: DataFrame, lab_results: DataFrame, encounters: DataFrame,
                       codebook: DataFrame, as_of: DateLike, min_age: int = 70,
-                      remote_days: int = 152, in_person_days: int = 365) -> DataFrame:
+                      remote_days: int = 152, in_person_days: int = 365,
+                      control: DataFrame | None = None) -> DataFrame:
     """Tested diabetics over ``min_age`` without recent remote or in-person programme contact."""
     b = MonthBounds(as_of)
-    g = glycemic_control(roster, lab_results, codebook, as_of).where(F.col("age") > min_age)
+    g = control if control is not None else glycemic_control(roster, lab_results, codebook, as_of)
+    g = g.where(F.col("age") > min_age)
     ts = F.col("ts")
     before_n = ts < ts_lit(b.n_ts)
     contact = (chronic_visits(encounters, codebook).where(before_n)
@@ -287,17 +293,31 @@ MONTHLY_TABLES = ("glycemic_control", "chronic_screening", "chronic_screening_to
 
 
 def chronic_monthly_outputs(roster: DataFrame, lab_results: DataFrame, encounters: DataFrame,
-                            admissions: DataFrame, codebook: DataFrame, as_of: DateLike) -> dict[str, DataFrame]:
-    """The seven monthly tables and the follow-up worklist, keyed by table name."""
+                            admissions: DataFrame, codebook: DataFrame, as_of: DateLike,
+                            share: bool = False) -> dict[str, DataFrame]:
+    """The seven monthly tables and the follow-up worklist, keyed by table name.
+
+    With ``share`` the per-patient tables that others build on (control,
+    screening, both registries) are persisted and reused instead of recomputed.
+    """
+    def keep(df: DataFrame) -> DataFrame:
+        return df.persist() if share else df
+
+    control = keep(glycemic_control(roster, lab_results, codebook, as_of))
+    screening = keep(chronic_screening(roster, lab_results, codebook, as_of))
+    dm = keep(diabetes_registry(roster, lab_results, encounters, admissions, codebook, as_of, control))
+    htn = keep(hypertension_registry(roster, encounters, admissions, codebook, as_of))
     return {
-        "glycemic_control": glycemic_control(roster, lab_results, codebook, as_of),
-        "chronic_screening": chronic_screening(roster, lab_results, codebook, as_of),
-        "chronic_screening_totals": chronic_screening_totals(roster, lab_results, codebook, as_of),
-        "diabetes_registry": diabetes_registry(roster, lab_results, encounters, admissions, codebook, as_of),
-        "diabetes_coverage_totals": diabetes_coverage_totals(roster, lab_results, encounters, admissions, codebook, as_of),
-        "hypertension_registry": hypertension_registry(roster, encounters, admissions, codebook, as_of),
-        "hypertension_coverage_totals": hypertension_coverage_totals(roster, encounters, admissions, codebook, as_of),
-        "lost_to_follow_up": lost_to_follow_up(roster, lab_results, encounters, codebook, as_of),
+        "glycemic_control": control,
+        "chronic_screening": screening,
+        "chronic_screening_totals": chronic_screening_totals(roster, lab_results, codebook, as_of, screening),
+        "diabetes_registry": dm,
+        "diabetes_coverage_totals": diabetes_coverage_totals(roster, lab_results, encounters, admissions, codebook,
+                                                             as_of, dm),
+        "hypertension_registry": htn,
+        "hypertension_coverage_totals": hypertension_coverage_totals(roster, encounters, admissions, codebook, as_of,
+                                                                     htn),
+        "lost_to_follow_up": lost_to_follow_up(roster, lab_results, encounters, codebook, as_of, control=control),
     }
 
 
@@ -314,8 +334,9 @@ def run_chronic_monthly(spark: SparkSession, root: str, out_dir: str, as_of: Dat
     labs = t.lab_results.where(F.col("validated_at") >= ts_lit(year_ago)).persist()
     visits = t.encounters.where(F.col("ts") >= ts_lit(year_ago)).persist()
     roster = t.roster.where(F.col("period").isin(F.lit(b.p), F.lit(add_months(b.p, -1)))).persist()
+    outputs: dict[str, DataFrame] = {}
     try:
-        outputs = chronic_monthly_outputs(roster, labs, visits, t.admissions, t.codebook, as_of)
+        outputs = chronic_monthly_outputs(roster, labs, visits, t.admissions, t.codebook, as_of, share=True)
         counts = []
         for name in MONTHLY_TABLES:
             df = outputs[name]
@@ -325,7 +346,7 @@ def run_chronic_monthly(spark: SparkSession, root: str, out_dir: str, as_of: Dat
         report_export(outputs["lost_to_follow_up"].withColumn("period", F.lit(b.p)),
                       f"{out_dir}/exports/lost_to_follow_up", ["period"])
     finally:
-        for df in (labs, visits, roster):
+        for df in (labs, visits, roster, *outputs.values()):
             df.unpersist()
     written = None
     for name in MONTHLY_TABLES:

@@ -17,8 +17,9 @@ never duplicates it. Progress lives in the checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -54,6 +55,11 @@ def append_new_keys(batch: DataFrame, memory: DataFrame) -> DataFrame:
     return fresh.join(memory.select(*RECORD_COLUMNS), list(RECORD_COLUMNS), "left_anti").select(*RECORD_COLUMNS)
 
 
+def observed_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
+    obs = Observation(f"rows-{uuid.uuid4().hex}")
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -69,16 +75,15 @@ def batch_writer(spark: SparkSession, target_path: str, ledger_path: str, table_
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            lo = batch.agg(F.min("loaded_at")).first()[0]
+            lo, at = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
             if lo is None:
                 return
             since = lo - dt.timedelta(days=31)
             memory = (_read(spark, target_path, target_schema)
                       .where((F.col("batch_id") < batch_id) & (F.col("ts") >= F.lit(since).cast("timestamp_ntz"))))
-            fresh = append_new_keys(batch, memory)
+            fresh, obs = observed_rows(append_new_keys(batch, memory))
             fresh.write.mode("overwrite").parquet(f"{target_path}/batch_id={batch_id}")
-            n = spark.read.schema(RECORD_SCHEMA).parquet(f"{target_path}/batch_id={batch_id}").count()
-            at = batch.agg(F.max("loaded_at")).first()[0]
+            n = obs.get.get("rows", 0)
             row = spark.createDataFrame([(int(batch_id), table_name, at, int(n))], ledger_schema)
             row.coalesce(1).write.mode("overwrite").parquet(f"{ledger_path}/batch_id={batch_id}")
         finally:
