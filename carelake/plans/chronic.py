@@ -82,9 +82,8 @@ def glycemic_control(roster: DataFrame, lab_results: DataFrame, codebook: DataFr
     """Each tested diabetic patient: target, improved or uncontrolled over a year of HbA1c."""
     b = MonthBounds(as_of)
     coh = diabetic_cohort(roster, as_of)
-    v = hba1c_values(lab_results, codebook, b.m_minus(365), b.n_ts).join(
-        coh.select("patient_id"), "patient_id", "left_semi")
-    s = hba1c_series(v)
+    # per-patient series first, then the cohort join: a hot patient id collapses map-side
+    s = hba1c_series(hba1c_values(lab_results, codebook, b.m_minus(365), b.n_ts))
     out = coh.join(s, "patient_id", "inner")
     control = control_class(F.col("age"), F.col("tests"), F.col("first_value"), F.col("last_value"), F.col("days"))
     return out.select("patient_id", "site_code", "age", "tests", "first_value", "first_at", "last_value",
@@ -105,7 +104,6 @@ def chronic_screening(roster: DataFrame, lab_results: DataFrame, codebook: DataF
     labs = (lab_results.where((F.col("validated_at") >= ts_lit(b.m_minus(365))) & (F.col("validated_at") < ts_lit(b.n_ts)))
             .select(F.trim("patient_id").alias("patient_id"), "test"))
     tested = (with_lab_group(labs, codebook, list(SCREENING_GROUPS.values()))
-              .join(coh.select("patient_id"), "patient_id", "left_semi")
               .groupBy("patient_id")
               .agg(*[F.max(F.when(F.col("test_group") == g, 1).otherwise(0)).alias(n)
                      for n, g in SCREENING_GROUPS.items()]))
@@ -158,11 +156,10 @@ def diabetes_registry(roster: DataFrame, lab_results: DataFrame, encounters: Dat
     """One row per diabetic member with newness, testing, control, visits and hospital use."""
     b = MonthBounds(as_of)
     coh = diabetic_cohort(roster, as_of)
-    ids = coh.select("patient_id")
     previous = diabetic_cohort(roster, add_months(b.p, -1)).select("patient_id").withColumn("_prev", F.lit(1))
     recent = (lab_results.where((F.col("validated_at") >= ts_lit(b.m_minus(211))) & (F.col("validated_at") < ts_lit(b.n_ts)))
               .select(F.trim("patient_id").alias("patient_id"), "test"))
-    recent = (with_lab_group(recent, codebook, ["HBA1C"]).join(ids, "patient_id", "left_semi")
+    recent = (with_lab_group(recent, codebook, ["HBA1C"])
               .select("patient_id").distinct().withColumn("hba1c_recent", F.lit(1)))
     control = (control if control is not None else glycemic_control(roster, lab_results, codebook, as_of)).select(
         "patient_id", "controlled")
@@ -170,7 +167,6 @@ def diabetes_registry(roster: DataFrame, lab_results: DataFrame, encounters: Dat
     month = (ts >= ts_lit(b.m_ts)) & (ts < ts_lit(b.n_ts))
     year = (ts >= ts_lit(b.m_minus(365))) & (ts < ts_lit(b.n_ts))
     visits = (chronic_visits(encounters, codebook).where(ts >= ts_lit(b.m_minus(365)))
-              .join(ids, "patient_id", "left_semi")
               .groupBy("patient_id")
               .agg(F.max(F.when((ts > ts_lit(b.m_minus(211))) & (ts < ts_lit(b.m_ts)), 1).otherwise(0)).alias("visit_recent"),
                    F.count_if(month & (F.col("role") == "nurse")).alias("nurse_month"),
@@ -219,7 +215,6 @@ def hypertension_registry(roster: DataFrame, encounters: DataFrame, admissions:
     ts = F.col("ts")
     visits = (chronic_visits(encounters, codebook)
               .where((ts > ts_lit(b.m_minus(211))) & (ts <= ts_lit(b.m_ts)))
-              .join(coh.select("patient_id"), "patient_id", "left_semi")
               .select("patient_id").distinct().withColumn("visit_recent", F.lit(1)))
     hosp = _hospital_flags(admissions, b)
     out = coh.join(visits, "patient_id", "left").join(hosp, "patient_id", "left")
@@ -276,7 +271,6 @@ def lost_to_follow_up(roster: DataFrame, lab_results: DataFrame, encounters: Dat
     ts = F.col("ts")
     before_n = ts < ts_lit(b.n_ts)
     contact = (chronic_visits(encounters, codebook).where(before_n)
-               .join(g.select("patient_id"), "patient_id", "left_semi")
                .groupBy("patient_id")
                .agg(F.max(F.when((F.col("remote") == 1) & (ts >= ts_lit(b.m_minus(remote_days))), 1)
                           .when((F.col("remote") == 0) & (ts >= ts_lit(b.m_minus(in_person_days))), 1)

@@ -252,7 +252,6 @@ def family_planning_cohort(roster: DataFrame, encounters: DataFrame, codebook: D
     ev = (encounters.select(F.trim("patient_id").alias("patient_id"), "ts", "service_code", dx.alias("dx"))
           .join(nurse_codes, "service_code", "left")
           .where(F.col("dx").isin(*dx_codes) | (F.col("_nurse").isNotNull() & in_window))
-          .join(cand.select("patient_id"), "patient_id", "left_semi")
           .groupBy("patient_id")
           .agg(F.max(F.when(F.col("dx").isin(*dx_codes), 1).otherwise(0)).alias("by_dx"),
                F.max(F.when(F.col("_nurse").isNotNull() & in_window, F.col("ts"))).alias("last_nurse_visit")))
