@@ -111,6 +111,14 @@ def population_pyramid(roster: DataFrame, codebook: DataFrame, as_of: DateLike)
     return population_counts(members, codebook)
 
 
+def population_history(roster: DataFrame, codebook: DataFrame) -> DataFrame:
+    """The 45 band counts per site and ALL for every roster period in one pass (a denominator backfill)."""
+    members = roster.select("period", "site_code", F.trim("patient_id").alias("patient_id"),
+                            upper_trim(F.col("sex")).alias("sex"), "birth_date",
+                            age_years(F.col("birth_date"), F.col("period")).alias("age"))
+    return population_counts(members, codebook)
+
+
 def new_member_pyramid(roster: DataFrame, codebook: DataFrame, as_of: DateLike) -> DataFrame:
     """The 45 counts restricted to members listed at no site the previous month."""
     p = period_of(as_of)
@@ -272,6 +280,11 @@ def population_pyramid_query(spark: SparkSession, root: str, as_of: DateLike = D
     return population_pyramid(t.roster, t.codebook, as_of)
 
 
+def population_history_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return population_history(t.roster, t.codebook)
+
+
 def new_member_pyramid_query(spark: SparkSession, root: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return new_member_pyramid(t.roster, t.codebook, as_of)

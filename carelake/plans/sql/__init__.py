@@ -60,6 +60,8 @@ def default_params() -> dict[str, dict[str, object]]:
         "loads_due": dict(targets=values(sorted(set(feed_cadences()))), day=wk, day_next=wk + dt.timedelta(days=1),
                           month=wk.replace(day=1), month_next=next_month_start(wk), **week),
         "load_summary": {},
+        "population_history": {},
+        "encounter_rule_counts": {},
         "upstream_ready": dict(pairs=values(REPORT_UPSTREAMS), day=run, day_next=run + dt.timedelta(days=1)),
         "lab_results_weekly_load": week,
         "staff_weekly_replace": week,

@@ -124,6 +124,16 @@ def write_checked(checked: DataFrame, quarantine_path: str, clean_path: str, mod
         checked.unpersist()
 
 
+def encounter_rule_counts(encounters: DataFrame, codebook: DataFrame) -> DataFrame:
+    """Rows breaking each load rule per load day, with the day's row count, for monitoring feeds."""
+    checked = check_encounters(encounters, codebook).withColumn("load_date", F.to_date("loaded_at"))
+    per_day = checked.groupBy("load_date").agg(F.count("*").cast("bigint").alias("rows"))
+    broken = (checked.select("load_date", F.explode("reasons").alias("rule"))
+              .groupBy("load_date", "rule").agg(F.count("*").cast("bigint").alias("failing")))
+    return broken.join(per_day, "load_date", "inner").select(
+        "load_date", "rule", "failing", "rows", (F.col("failing") / F.col("rows")).alias("share"))
+
+
 # --- scheduled runs over a warehouse root -------------------------------------------
 
 def encounter_validation_query(spark: SparkSession, root: str) -> DataFrame:
@@ -141,3 +151,8 @@ def lab_line_validation_query(spark: SparkSession, root: str) -> DataFrame:
     return lab_line_validation(t.lab_lines, t.codebook)
 
 
+
+
+def encounter_rule_counts_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return encounter_rule_counts(t.encounters, t.codebook)
