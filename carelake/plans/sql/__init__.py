@@ -62,6 +62,7 @@ def default_params() -> dict[str, dict[str, object]]:
         "load_summary": {},
         "population_history": {},
         "encounter_rule_counts": {},
+        "unparseable_payloads": {},
         "upstream_ready": dict(pairs=values(REPORT_UPSTREAMS), day=run, day_next=run + dt.timedelta(days=1)),
         "lab_results_weekly_load": week,
         "staff_weekly_replace": week,
