@@ -19,6 +19,8 @@ from carelake.operators.relational import bounded_broadcast, one_per_key
 from carelake.sources.warehouse import codes
 
 VISIT_TYPES = ("general", "unscheduled", "prevention", "home", "other", "referral", "dental")
+# Among re-sends of one encounter id the latest-loaded row wins; the rest break ties.
+RESEND_ORDER = ("loaded_at", "dx_code", "site_code", "clinician_id", "patient_id", "ts")
 
 
 class MonthBounds:
@@ -80,7 +82,7 @@ def programme_visits(encounters: DataFrame, codebook: DataFrame, programmes: Seq
     svc = service_dictionary(codebook).where(F.col("programme").isin(*programmes))
     ev = encounters.join(svc, "service_code", "inner")
     cols = [c for c in ev.columns if c != "encounter_id"]
-    return one_per_key(ev, ["encounter_id"], [F.col("loaded_at"), F.col("dx_code")], cols)
+    return one_per_key(ev, ["encounter_id"], [F.col(c) for c in RESEND_ORDER], cols)
 
 
 def chronic_visits(encounters: DataFrame, codebook: DataFrame) -> DataFrame:

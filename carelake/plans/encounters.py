@@ -21,7 +21,7 @@ from carelake.functions.dates import (DateLike, add_months, age_years, day_start
 from carelake.functions.text import PLACEHOLDER_PATIENT, is_digits, leading_int, upper_trim
 from carelake.operators.aggregation import ALL
 from carelake.operators.relational import bounded_broadcast, latest_staff_row, one_per_key, staff_status
-from carelake.plans.clinical import programme_visits, service_dictionary, visit_type_of
+from carelake.plans.clinical import RESEND_ORDER, programme_visits, service_dictionary, visit_type_of
 from carelake.plans.schedule import DEFAULT_AS_OF, DEFAULT_RUN_DATE
 from carelake.sources.warehouse import Tables, codes
 
@@ -87,8 +87,8 @@ def encounter_fact(encounters: DataFrame, roster: DataFrame, staff: DataFrame, c
 
 
 def visits_once(encounters: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per encounter_id: its latest-loaded row (ties by greatest dx_code)."""
-    return one_per_key(encounters, ["encounter_id"], [F.col("loaded_at"), F.col("dx_code")], cols)
+    """One row per encounter_id: its latest-loaded row (ties by greatest dx_code, then the other columns)."""
+    return one_per_key(encounters, ["encounter_id"], [F.col(c) for c in RESEND_ORDER], cols)
 
 
 def clinician_attendance(encounters: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@ WITH svc AS (SELECT DISTINCT code, subcategory, role FROM codebook WHERE code_sy
 cv AS (
   SELECT * FROM (
     SELECT e.encounter_id, e.ts, e.site_code, e.clinician_id, s.role,
-      row_number() OVER (PARTITION BY e.encounter_id ORDER BY e.loaded_at DESC, e.dx_code DESC NULLS LAST) AS rn
+      row_number() OVER (PARTITION BY e.encounter_id ORDER BY e.loaded_at DESC, e.dx_code DESC NULLS LAST, e.site_code DESC NULLS LAST,
+                                                        e.clinician_id DESC NULLS LAST, e.patient_id DESC NULLS LAST, e.ts DESC NULLS LAST) AS rn
     FROM encounters e JOIN svc s ON s.code = e.service_code AND s.subcategory = 'chronic') WHERE rn = 1
 ),
 names AS (

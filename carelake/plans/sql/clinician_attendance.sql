@@ -1,6 +1,7 @@
 -- Visits (once per encounter id) per month, site and clinician, with ALL sites per clinician and month.
 WITH v AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY loaded_at DESC, dx_code DESC NULLS LAST) AS rn
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY loaded_at DESC, dx_code DESC NULLS LAST, site_code DESC NULLS LAST,
+                                                        clinician_id DESC NULLS LAST, patient_id DESC NULLS LAST, ts DESC NULLS LAST) AS rn
                  FROM encounters) WHERE rn = 1
 ),
 g AS (SELECT make_date(year(ts), month(ts), 15) AS period, site_code, clinician_id, count(*) AS visits FROM v GROUP BY 1, 2, 3),

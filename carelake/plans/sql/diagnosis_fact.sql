@@ -6,7 +6,8 @@ e AS (
   WHERE e.ts >= TIMESTAMP '{m}' AND e.ts < TIMESTAMP '{n}'
 ),
 v AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY loaded_at DESC, dx_code DESC NULLS LAST) AS rn
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY loaded_at DESC, dx_code DESC NULLS LAST, site_code DESC NULLS LAST,
+                                                        clinician_id DESC NULLS LAST, patient_id DESC NULLS LAST, ts DESC NULLS LAST) AS rn
                  FROM e WHERE visit_type IN ('general', 'unscheduled')) WHERE rn = 1
 ),
 icd AS (SELECT code, max(label) AS label, max(category) AS category FROM codebook WHERE code_system = 'icd10' GROUP BY code),

@@ -4,7 +4,8 @@ svc AS (SELECT DISTINCT code, subcategory, remote FROM codebook WHERE code_syste
 cv AS (
   SELECT * FROM (
     SELECT e.encounter_id, trim(e.patient_id) AS patient_id, e.ts, s.remote,
-      row_number() OVER (PARTITION BY e.encounter_id ORDER BY e.loaded_at DESC, e.dx_code DESC NULLS LAST) AS rn
+      row_number() OVER (PARTITION BY e.encounter_id ORDER BY e.loaded_at DESC, e.dx_code DESC NULLS LAST, e.site_code DESC NULLS LAST,
+                                                        e.clinician_id DESC NULLS LAST, e.patient_id DESC NULLS LAST, e.ts DESC NULLS LAST) AS rn
     FROM encounters e JOIN svc s ON s.code = e.service_code AND s.subcategory = 'chronic') WHERE rn = 1
 )
 SELECT c.patient_id, c.site_code, c.age, c.last_value, c.control,

@@ -4,7 +4,8 @@ WITH svc AS (SELECT DISTINCT code, subcategory FROM codebook
 v AS (
   SELECT * FROM (
     SELECT e.encounter_id, e.site_code, s.subcategory,
-      row_number() OVER (PARTITION BY e.encounter_id ORDER BY e.loaded_at DESC, e.dx_code DESC NULLS LAST) AS rn
+      row_number() OVER (PARTITION BY e.encounter_id ORDER BY e.loaded_at DESC, e.dx_code DESC NULLS LAST, e.site_code DESC NULLS LAST,
+                                                        e.clinician_id DESC NULLS LAST, e.patient_id DESC NULLS LAST, e.ts DESC NULLS LAST) AS rn
     FROM encounters e JOIN svc s ON s.code = e.service_code
     WHERE e.ts >= TIMESTAMP '{start}' AND e.ts < TIMESTAMP '{end}') WHERE rn = 1
 ),

@@ -35,15 +35,30 @@ def root():
     return data_root("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(root):
+def duck_over(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(root):
+    return duck_over(root)
+
+
+# The dirty copy of the tables: nulls, repeated rows and repeated keys.
+@pytest.fixture(scope="session")
+def odd_root():
+    return data_root("odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_root):
+    return duck_over(odd_root)
+
+
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="carelake-run-")
