@@ -7,6 +7,7 @@ is scanned once and the patient join never multiplies rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -166,7 +167,7 @@ def diabetes_registry(roster: DataFrame, lab_results: DataFrame, encounters: Dat
     ts = F.col("ts")
     month = (ts >= ts_lit(b.m_ts)) & (ts < ts_lit(b.n_ts))
     year = (ts >= ts_lit(b.m_minus(365))) & (ts < ts_lit(b.n_ts))
-    visits = (chronic_visits(encounters, codebook).where(ts >= ts_lit(b.m_minus(365)))
+    visits = (chronic_visits(encounters, codebook, b.m_minus(365), b.n_ts)
               .groupBy("patient_id")
               .agg(F.max(F.when((ts > ts_lit(b.m_minus(211))) & (ts < ts_lit(b.m_ts)), 1).otherwise(0)).alias("visit_recent"),
                    F.count_if(month & (F.col("role") == "nurse")).alias("nurse_month"),
@@ -213,7 +214,7 @@ def hypertension_registry(roster: DataFrame, encounters: DataFrame, admissions:
     b = MonthBounds(as_of)
     coh = cohort(roster, as_of, F.col("sw_hypertension") == 1)
     ts = F.col("ts")
-    visits = (chronic_visits(encounters, codebook)
+    visits = (chronic_visits(encounters, codebook, b.m_minus(211), b.m_ts + dt.timedelta(microseconds=1))
               .where((ts > ts_lit(b.m_minus(211))) & (ts <= ts_lit(b.m_ts)))
               .select("patient_id").distinct().withColumn("visit_recent", F.lit(1)))
     hosp = _hospital_flags(admissions, b)
@@ -269,8 +270,7 @@ def lost_to_follow_up(roster: DataFrame, lab_results: DataFrame, encounters: Dat
     g = control if control is not None else glycemic_control(roster, lab_results, codebook, as_of)
     g = g.where(F.col("age") > min_age)
     ts = F.col("ts")
-    before_n = ts < ts_lit(b.n_ts)
-    contact = (chronic_visits(encounters, codebook).where(before_n)
+    contact = (chronic_visits(encounters, codebook, until=b.n_ts)
                .groupBy("patient_id")
                .agg(F.max(F.when((F.col("remote") == 1) & (ts >= ts_lit(b.m_minus(remote_days))), 1)
                           .when((F.col("remote") == 0) & (ts >= ts_lit(b.m_minus(in_person_days))), 1)

@@ -73,20 +73,33 @@ def visit_type_of(encounters: DataFrame, codebook: DataFrame) -> DataFrame:
             .withColumn("visit_type", F.coalesce(F.col("_vt"), F.lit("other"))).drop("_vt"))
 
 
-def programme_visits(encounters: DataFrame, codebook: DataFrame, programmes: Sequence[str]) -> DataFrame:
+VISIT_COLUMNS = ("encounter_id", "ts", "patient_id", "site_code", "clinician_id", "service_code", "dx_code",
+                 "loaded_at")
+
+
+def programme_visits(encounters: DataFrame, codebook: DataFrame, programmes: Sequence[str],
+                     since: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
     """Encounters of the listed programmes, once per encounter_id, with role and remote.
 
-    Filters to the programme's codes first (a broadcast semi join), then keeps
-    each id's latest-loaded row.
+    Only the visit columns are read; the optional ``[since, until)`` window on
+    ``ts`` is applied before deduplication so it reaches the parquet scan (the
+    re-sends of an encounter share its visit time). The programme's codes are a
+    broadcast semi join; then each id keeps its latest-loaded row.
     """
+    ev = encounters.select(*VISIT_COLUMNS)
+    if since is not None:
+        ev = ev.where(F.col("ts") >= ts_lit(since))
+    if until is not None:
+        ev = ev.where(F.col("ts") < ts_lit(until))
     svc = service_dictionary(codebook).where(F.col("programme").isin(*programmes))
-    ev = encounters.join(svc, "service_code", "inner")
+    ev = ev.join(svc, "service_code", "inner")
     cols = [c for c in ev.columns if c != "encounter_id"]
     return one_per_key(ev, ["encounter_id"], [F.col(c) for c in RESEND_ORDER], cols)
 
 
-def chronic_visits(encounters: DataFrame, codebook: DataFrame) -> DataFrame:
-    return programme_visits(encounters, codebook, ["chronic"]).withColumn(
+def chronic_visits(encounters: DataFrame, codebook: DataFrame, since: dt.datetime | None = None,
+                   until: dt.datetime | None = None) -> DataFrame:
+    return programme_visits(encounters, codebook, ["chronic"], since, until).withColumn(
         "patient_id", F.trim("patient_id"))
 
 

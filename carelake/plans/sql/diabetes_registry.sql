@@ -29,7 +29,8 @@ cv AS (
     SELECT e.encounter_id, trim(e.patient_id) AS patient_id, e.ts, s.role, s.remote,
       row_number() OVER (PARTITION BY e.encounter_id ORDER BY e.loaded_at DESC, e.dx_code DESC NULLS LAST, e.site_code DESC NULLS LAST,
                                                         e.clinician_id DESC NULLS LAST, e.patient_id DESC NULLS LAST, e.ts DESC NULLS LAST) AS rn
-    FROM encounters e JOIN svc s ON s.code = e.service_code AND s.subcategory = 'chronic') WHERE rn = 1
+    FROM encounters e JOIN svc s ON s.code = e.service_code AND s.subcategory = 'chronic'
+    WHERE e.ts >= TIMESTAMP '{m365}' AND e.ts < TIMESTAMP '{n}') WHERE rn = 1
 ),
 hosp AS (
   SELECT trim(patient_id) AS patient_id,
