@@ -173,3 +173,8 @@ def ts_lit(value: dt.datetime | DateLike) -> Column:
     if not isinstance(value, dt.datetime):
         value = day_start(value)
     return F.lit(value).cast("timestamp_ntz")
+
+
+def drop_timezone(ts: Column) -> Column:
+    """A zoned timestamp as a naive one with the same clock time (the session zone is UTC)."""
+    return ts.cast("timestamp_ntz")

@@ -142,3 +142,8 @@ def parse_percent(c: Column) -> Column:
     num = F.regexp_replace(t, "%$", "")
     val = F.when(num.rlike(DECIMAL_TEXT), num.try_cast("double"))
     return F.when(pct, val / 100.0).otherwise(val)
+
+
+def composite_key(*cols: Column, sep: str = "-") -> Column:
+    """Display key joining parts with ``sep`` (joins use the columns themselves)."""
+    return F.concat_ws(sep, *[c.cast("string") for c in cols])

@@ -110,3 +110,8 @@ def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
 def except_keys(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows of ``a`` not in ``b`` (set difference)."""
     return a.subtract(b)
+
+
+def sort_report(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Order a final report (only at the output; intermediate results stay unordered)."""
+    return df.orderBy(*keys)

@@ -139,3 +139,17 @@ def override_values(df: DataFrame, overrides: DataFrame, on: Sequence[str], col:
     o = overrides.select(*on, F.col(col).alias(new_col))
     return (df.join(o, on=list(on), how="left")
             .withColumn(col, F.coalesce(F.col(new_col), F.col(col))).drop(new_col))
+
+
+def attach_total(df: DataFrame, total: Column, name: str) -> DataFrame:
+    """Copy one organisation-wide value (a scalar subquery) onto every row."""
+    return df.withColumn(name, total)
+
+
+def cost_fallback(cost: Column, price: Column, code: Column, referred_codes: Sequence[str],
+                  referred_section: str, section: Column, no_section: str) -> tuple[Column, Column]:
+    """(cost, section): the listed cost, else the price for referred codes, else 0 and ``no_section``."""
+    referred = code.isin(*referred_codes)
+    c = F.when(cost.isNotNull(), cost).when(referred, price).otherwise(F.lit(0))
+    s = F.when(cost.isNotNull(), section).when(referred, F.lit(referred_section)).otherwise(F.lit(no_section))
+    return c, s
