@@ -153,3 +153,25 @@ def cost_fallback(cost: Column, price: Column, code: Column, referred_codes: Seq
     c = F.when(cost.isNotNull(), cost).when(referred, price).otherwise(F.lit(0))
     s = F.when(cost.isNotNull(), section).when(referred, F.lit(referred_section)).otherwise(F.lit(no_section))
     return c, s
+
+
+def left_join_nonnull(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on ``keys`` that never shuffles rows with a null key part.
+
+    Such rows cannot match, yet a shuffle join would hash all of them to one
+    partition; they bypass the join and get nulls for the right side's columns.
+    """
+    has_keys = F.lit(True)
+    for k in keys:
+        has_keys = has_keys & F.col(k).isNotNull()
+    matched = left.where(has_keys).join(right, on=list(keys), how="left")
+    rest = left.where(~has_keys)
+    for f in right.schema.fields:
+        if f.name not in keys:
+            rest = rest.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return matched.unionByName(rest.select(*matched.columns))
+
+
+def key_counts(df: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
+    """Rows per key, aggregated map-side first so a key with many copies is one row per task."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

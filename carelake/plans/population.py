@@ -220,7 +220,9 @@ def population_with_fallback(roster: DataFrame, as_of: DateLike) -> DataFrame:
 
 def patient_directory(roster: DataFrame) -> DataFrame:
     """One contact row per patient from the latest listing (period, then smallest site, then latest load)."""
-    r = roster.withColumn("patient_id", F.trim("patient_id"))
+    # exact copies collapse map-side first, so each patient's window holds only distinct listings
+    r = roster.select(F.trim("patient_id").alias("patient_id"), "period", "site_code", "loaded_at", "first_name",
+                      "second_name", "last_name", "second_last_name", "phone", "email").distinct()
     w = Window.partitionBy("patient_id").orderBy(
         F.col("period").desc(), F.col("site_code").asc_nulls_last(), F.col("loaded_at").desc())
     top = r.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")

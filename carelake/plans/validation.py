@@ -1,17 +1,18 @@
 """Load-rule checks that split a feed into clean rows and quarantined rows with reasons.
 
 Every row is checked in one pass of column expressions; the only extra work is
-a count per key for the repeat rules (a window over small groups) and
-broadcast lookups of the code dictionary.
+a count per key for the repeat rules (aggregated map-side, then joined back, so
+a key repeated on a large share of rows is split by adaptive skew handling
+rather than sorted in one task) and broadcast lookups of the code dictionary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.text import PLACEHOLDER_PATIENT, fold_key, is_digits, leading_int, upper_trim
-from carelake.operators.relational import bounded_broadcast
+from carelake.operators.relational import bounded_broadcast, key_counts
 from carelake.plans.labs import parse_line_time
 from carelake.sources.warehouse import Tables, codes
 
@@ -45,7 +46,7 @@ def check_encounters(encounters: DataFrame, codebook: DataFrame) -> DataFrame:
     pid = F.trim("patient_id")
     e = _code_flag(encounters, codebook, "site", F.col("site_code"), "_site_ok")
     e = _code_flag(e, codebook, "service", F.col("service_code"), "_svc_ok")
-    e = e.withColumn("_n", F.count("*").over(Window.partitionBy("encounter_id")))
+    e = e.join(key_counts(encounters, ["encounter_id"], "_n"), "encounter_id", "left")
     dx = upper_trim(F.col("dx_code"))
     age = leading_int(F.col("age_text"))
     rules = {
@@ -70,7 +71,8 @@ def encounter_validation(encounters: DataFrame, codebook: DataFrame) -> DataFram
 def check_roster(roster: DataFrame, codebook: DataFrame) -> DataFrame:
     pid = F.trim("patient_id")
     r = _code_flag(roster, codebook, "site", F.col("site_code"), "_site_ok")
-    r = r.withColumn("_n", F.count("*").over(Window.partitionBy("period", pid)))
+    r = r.withColumn("_pid", pid).join(
+        key_counts(roster.withColumn("_pid", pid), ["period", "_pid"], "_n"), ["period", "_pid"], "left").drop("_pid")
     rules = {
         "bad_patient": (pid == "") | ~is_digits(F.col("patient_id")),
         "bad_sex": ~F.coalesce(upper_trim(F.col("sex")).isin("F", "M"), F.lit(False)),
@@ -91,7 +93,7 @@ def roster_validation(roster: DataFrame, codebook: DataFrame) -> DataFrame:
 def check_lab_lines(lab_lines: DataFrame, codebook: DataFrame) -> DataFrame:
     ll = _code_flag(lab_lines, codebook, "lab_tariff", F.col("test_code"), "_tariff_ok")
     ll = _code_flag(ll, codebook, "site_alias", fold_key(F.col("site_text")), "_site_ok", fold=True)
-    ll = ll.withColumn("_n", F.count("*").over(Window.partitionBy("order_no", "line_no")))
+    ll = ll.join(key_counts(lab_lines, ["order_no", "line_no"], "_n"), ["order_no", "line_no"], "left")
     rules = {
         "bad_date": parse_line_time(F.col("entered_text")).isNull(),
         "no_tariff": F.col("_tariff_ok").isNull(),
