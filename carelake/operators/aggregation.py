@@ -79,9 +79,14 @@ def ratio_of_sums(num: Column, den: Column) -> Column:
 
 def partition_total(df: DataFrame, by: Sequence[str], col: str, name: str,
                     exclude: Column | None = None) -> DataFrame:
-    """Sum of ``col`` over each ``by`` partition on every row, skipping ``exclude`` rows."""
+    """Sum of ``col`` over each ``by`` group on every row, skipping ``exclude`` rows in the sum.
+
+    The sums are aggregated map-side and joined back, so a large group (a whole
+    month) is not gathered into one task as a window would.
+    """
     value = F.col(col) if exclude is None else F.when(~exclude, F.col(col))
-    return df.withColumn(name, F.sum(value).over(Window.partitionBy(*by)))
+    sums = df.groupBy(*by).agg(F.sum(value).alias(name))
+    return df.join(sums, list(by), "left")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -12,7 +12,7 @@ import re
 import unicodedata
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import DateLike, period_window, ts_lit
@@ -115,9 +115,14 @@ def drop_incomplete_columns(df: DataFrame) -> DataFrame:
 
 
 def truncate_at_blank(df: DataFrame, by: Sequence[str], order: str, is_blank: Column) -> DataFrame:
-    """Per group, keep rows before the first blank row; a group without one keeps everything."""
-    first_blank = F.min(F.when(is_blank, F.col(order))).over(Window.partitionBy(*by))
-    return df.withColumn("_cut", first_blank).where(F.col("_cut").isNull() | (F.col(order) < F.col("_cut"))).drop("_cut")
+    """Per group, keep rows before the first blank row; a group without one keeps everything.
+
+    The first blank position per group is an aggregate joined back, so a large
+    group is never sorted inside one task.
+    """
+    cut = df.groupBy(*by).agg(F.min(F.when(is_blank, F.col(order))).alias("_cut"))
+    return (df.join(cut, list(by), "left").where(F.col("_cut").isNull() | (F.col(order) < F.col("_cut")))
+            .drop("_cut"))
 
 
 def period_filter(df: DataFrame, ts: str, kind: str, as_of: DateLike, n: int = 1, overlap_days: int = 0) -> DataFrame:
