@@ -155,21 +155,19 @@ def cost_fallback(cost: Column, price: Column, code: Column, referred_codes: Seq
     return c, s
 
 
-def left_join_nonnull(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join on ``keys`` that never shuffles rows with a null key part.
-
-    Such rows cannot match, yet a shuffle join would hash all of them to one
-    partition; they bypass the join and get nulls for the right side's columns.
+def spread_null_key(key: Column, *unique: Column, kind: str = "string") -> Column:
+    """A join key whose nulls are replaced by per-row values that match nothing.
+
+    Null keys never match, yet a shuffle join hashes all of them to one
+    partition; giving each row its own non-matching value (derived from columns
+    unique to the row) spreads them evenly without a second pass over the data.
+    ``kind`` is the key's type: string keys get a value starting with a NUL
+    character, date keys a day in year 1.
     """
-    has_keys = F.lit(True)
-    for k in keys:
-        has_keys = has_keys & F.col(k).isNotNull()
-    matched = left.where(has_keys).join(right, on=list(keys), how="left")
-    rest = left.where(~has_keys)
-    for f in right.schema.fields:
-        if f.name not in keys:
-            rest = rest.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return matched.unionByName(rest.select(*matched.columns))
+    h = F.xxhash64(*unique)
+    if kind == "date":
+        return F.coalesce(key, F.date_add(F.lit("0001-01-01").cast("date"), F.pmod(h, F.lit(100_000)).cast("int")))
+    return F.coalesce(key.cast("string"), F.concat(F.lit("\u0000"), h.cast("string")))
 
 
 def key_counts(df: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:

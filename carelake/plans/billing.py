@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import DateLike, month_name_es, reporting_period
-from carelake.operators.relational import bounded_broadcast, left_join_nonnull
+from carelake.operators.relational import bounded_broadcast, spread_null_key
 from carelake.plans.encounters import site_names
 from carelake.plans.labs import clinician_status, lab_line_diagnosis, lab_line_pricing
 from carelake.plans.schedule import DEFAULT_AS_OF
@@ -53,20 +53,21 @@ def lab_billing_fact(lab_lines: DataFrame, authorizations: DataFrame, codebook:
             .groupBy("period", "_pid").agg(*[F.max(F.coalesce(F.col(f), F.lit(0))).cast("int").alias(f) for f in RISK_FLAGS]))
     seen = (encounters.select(F.trim("patient_id").alias("_pid"), reporting_period(F.col("ts")).alias("period"))
             .distinct().withColumn("seen_in_month", F.lit(1)))
-    out = lines.join(site_names(codebook), "site_code", "left")
-    # lines with an unreadable entry time have no period: they skip the period joins instead of
-    # hashing into one partition
-    out = (out.transform(lambda df: left_join_nonnull(df, pops, ["period", "site_code"]))
-           .transform(lambda df: left_join_nonnull(df, totals, ["period"]))
+    out = (lines.join(site_names(codebook), "site_code", "left")
+           .join(bounded_broadcast(pops), ["period", "site_code"], "left")
+           .join(bounded_broadcast(totals), "period", "left")
            .join(icd, "dx_code", "left")
            .join(bounded_broadcast(status), "clinician_id", "left")
            .join(bounded_broadcast(prescriber), "prescriber_id", "left")
            .join(bounded_broadcast(roles), "clinician_id", "left")
            .withColumn("month", F.month("entered_at"))
            .join(budget, "month", "left")
-           .withColumn("_pid", F.trim("patient_id"))
-           .transform(lambda df: left_join_nonnull(df, risk, ["period", "_pid"]))
-           .transform(lambda df: left_join_nonnull(df, seen, ["period", "_pid"])))
+           .withColumn("_pid", F.trim("patient_id")))
+    # patient-month attributes; lines with an unreadable entry time (no period) get a join key of
+    # their own that matches nothing, so they spread over the shuffle instead of one partition
+    patient = risk.join(seen, ["period", "_pid"], "full").withColumnRenamed("period", "_jk")
+    out = (out.withColumn("_jk", spread_null_key(F.col("period"), F.col("order_no"), F.col("line_no"), kind="date"))
+           .join(patient, ["_jk", "_pid"], "left"))
     return out.select(
         "order_no", "line_no", "patient_id", "authorization_no", "test_code", "entered_text", "entered_at", "period",
         month_name_es(F.col("entered_at")).alias("month_name"), "site_text", "site_code", "site_name",
