@@ -38,3 +38,24 @@ def test_chronic_monthly_writes_seven_tables(spark, root, scratch_dir):
     assert again == summary
     assert os.path.isdir(os.path.join(out_dir, "exports", "lost_to_follow_up")) or summary.get("lost_to_follow_up", 0) == 0
     assert DEFAULT_AS_OF.day == 15
+
+
+def test_approximate_patients_stay_within_bounds(spark, root):
+    from carelake.plans import encounters
+
+    exact = {(r.period, r.site_code): r.patients for r in encounters.active_patients_monthly_query(spark, root).collect()}
+    approx = {(r.period, r.site_code): r.approx_patients for r in encounters.approx_active_patients_query(spark, root).collect()}
+    assert set(exact) == set(approx)
+    for k, n in exact.items():
+        err = abs(approx[k] - n)
+        assert err <= 2 if n < 40 else err <= 0.05 * n, (k, n, approx[k])
+
+
+def test_validation_split_covers_every_row(spark, root, scratch_dir):
+    from carelake.plans import validation
+
+    t = Tables(spark, root)
+    checked = validation.check_encounters(t.encounters, t.codebook)
+    bad, clean = validation.write_checked(checked, os.path.join(scratch_dir, "q"), os.path.join(scratch_dir, "c"))
+    assert bad + clean == t.encounters.count()
+    assert bad == validation.encounter_validation(t.encounters, t.codebook).count()

@@ -92,3 +92,33 @@ def test_replicate_twice_adds_nothing(spark, root, scratch_dir):
     assert n > 0
     assert runs.replicate(spark, source, spec, "visit_date", target, led, DEFAULT_WEEK_OF) == 0
     assert runs.ledger(spark, led).count() == 2
+
+
+def test_dental_population_counts_from_saved_snapshots(spark, root, scratch_dir):
+    from carelake.plans import population
+
+    snaps = os.path.join(scratch_dir, "snapshots")
+    out = runs.run_dental_population(spark, root, snaps, "2024-01-01", "2024-06-15")
+    direct = population.dental_population_query(spark, root)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, direct.collect()))
+    assert spark.read.parquet(snaps).select("period").distinct().count() == 6
+    runs.run_dental_population(spark, root, snaps, "2024-06-01", "2024-06-15")
+    assert spark.read.parquet(snaps).count() == Tables(spark, root).roster.where(
+        F.col("period").between(F.lit(dt.date(2024, 1, 15)), F.lit(dt.date(2024, 6, 15)))).count()
+
+
+def test_backfill_rewrites_only_last_month(spark, root, scratch_dir):
+    # a made-up fact: two visits per month with stale populations
+    rows = [(i, dt.date(2024, m, 15), "410101", 1, 2) for i, m in enumerate((4, 4, 5, 5))]
+    fact_path = os.path.join(scratch_dir, "fact")
+    spark.createDataFrame(rows, "encounter_id long, period date, site_code string, site_population long, "
+                                "total_population long").write.partitionBy("period").parquet(fact_path)
+    april = sorted(os.listdir(os.path.join(fact_path, "period=2024-04-15")))
+    runs.run_denominator_backfill(spark, fact_path, Tables(spark, root).roster, DEFAULT_AS_OF)
+    out = spark.read.parquet(fact_path)
+    may = out.where(F.col("period") == F.lit(dt.date(2024, 5, 15))).collect()
+    site = Tables(spark, root).roster.where((F.col("period") == F.lit(dt.date(2024, 5, 15)))
+                                            & (F.col("site_code") == "410101")).select("patient_id").distinct().count()
+    assert {r.site_population for r in may} == {site}
+    assert out.count() == 4
+    assert sorted(os.listdir(os.path.join(fact_path, "period=2024-04-15"))) == april
