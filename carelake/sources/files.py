@@ -75,6 +75,18 @@ def _fold_py(name: str) -> str:
     return re.sub(r"[\s\-_]", "", name.strip().lower().translate(table))
 
 
+def explode_lines(files: DataFrame) -> DataFrame:
+    """One row per element of ``_data``, keeping the other (small) columns.
+
+    Header and period are computed before the explode and the whole-file
+    columns are gone by then, so each output row carries only its own line;
+    otherwise every line would copy the entire file (memory quadratic in the
+    file size).
+    """
+    keep = [c for c in files.columns if c != "_data"]
+    return files.select(*keep, F.explode("_data").alias("_line"))
+
+
 def roster_trailer_scan(spark: SparkSession, path: str, columns: Sequence[str], sep: str = ";",
                         encoding: str = "ISO-8859-1", trailer_lines: int = 2) -> DataFrame:
     """Stack per-site files dropping the header and exactly the last ``trailer_lines`` of each.
@@ -83,16 +95,15 @@ def roster_trailer_scan(spark: SparkSession, path: str, columns: Sequence[str],
     one that looks like a footer, and a file of only header and trailer gives
     no rows.
     """
-    files = whole_text_files(spark, path, encoding).withColumn("_lines", file_lines(F.col("text")))
+    files = whole_text_files(spark, path, encoding).select("source_file", file_lines(F.col("text")).alias("_lines"))
     n = F.size("_lines")
     data = F.slice(F.col("_lines"), 2, F.greatest(n - 1 - trailer_lines, F.lit(0)))
     header = F.transform(F.split(F.get(F.col("_lines"), 0), sep), lambda h: fold_header(h))
-    rows = files.select("source_file", header.alias("_header"), F.explode(data).alias("_line"))
+    # column positions are resolved once per file, before its lines are exploded
+    positions = [F.array_position(header, F.lit(_fold_py(c))).cast("int").alias(f"_pos{i}") for i, c in enumerate(columns)]
+    rows = explode_lines(files.select("source_file", *positions, data.alias("_data")))
     fields = F.split(F.col("_line"), sep)
-    out = rows.select("source_file", *[
-        F.get(fields, F.array_position(F.col("_header"), F.lit(_fold_py(c))).cast("int") - 1).alias(c)
-        for c in columns])
-    return out
+    return rows.select("source_file", *[F.get(fields, F.col(f"_pos{i}") - 1).alias(c) for i, c in enumerate(columns)])
 
 
 def conform_roster_deliveries(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8",
@@ -104,17 +115,20 @@ def conform_roster_deliveries(spark: SparkSession, path: str, sep: str = ";", en
     hyphens; a missing flag column gives 0 and a missing text column null. The
     period (the 15th) comes from the file name.
     """
-    files = whole_text_files(spark, path, encoding).withColumn("_lines", file_lines(F.col("text")))
+    files = whole_text_files(spark, path, encoding).select("source_file", file_lines(F.col("text")).alias("_lines"))
     header = F.transform(F.split(F.get(F.col("_lines"), 0), sep), lambda h: fold_header(h))
     data = F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
     period = F.make_date(F.regexp_extract("source_file", period_pattern, 1).cast("int"),
                          F.regexp_extract("source_file", period_pattern, 2).cast("int"), F.lit(15))
-    rows = files.select("source_file", period.alias("period"), header.alias("_header"), F.explode(data).alias("_line"))
-    fields = F.split(F.col("_line"), sep)
-    cols = {}
+    # each column's position in the file's header, found once per file before the lines are exploded
+    positions = []
     for col, names in synonyms.items():
-        pos = F.coalesce(*[F.nullif(F.array_position(F.col("_header"), F.lit(_fold_py(s))), F.lit(0)) for s in names])
-        cols[col] = F.when(pos.isNotNull(), F.get(fields, (pos - 1).cast("int")))
+        pos = F.coalesce(*[F.nullif(F.array_position(header, F.lit(_fold_py(n))), F.lit(0)) for n in names])
+        positions.append(pos.cast("int").alias(f"_pos_{col}"))
+    rows = explode_lines(files.select("source_file", period.alias("period"), *positions, data.alias("_data")))
+    fields = F.split(F.col("_line"), sep)
+    cols = {col: F.when(F.col(f"_pos_{col}").isNotNull(), F.get(fields, F.col(f"_pos_{col}") - 1))
+            for col in synonyms}
     typed = []
     for col, raw in cols.items():
         if col in ROSTER_FLAG_COLUMNS:
