@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.dates import DateLike, month_start, next_month_start, to_date, ts_lit, week_monday
+from carelake.operators.relational import bounded_broadcast
 
 
 def new_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,7 +47,7 @@ def new_rows_lookback(batch: DataFrame, target: DataFrame, keys: Sequence[Column
 def new_periods(batch: DataFrame, target: DataFrame, period: str = "period") -> DataFrame:
     """Batch rows of periods the target does not hold at all (bounded: one row per period)."""
     held = target.select(period).distinct()
-    return batch.join(F.broadcast(held), on=period, how="left_anti")
+    return batch.join(bounded_broadcast(held), on=period, how="left_anti")
 
 
 def cadence_window(cadence: str, as_of: DateLike) -> tuple[dt.date, dt.date]:
@@ -88,6 +89,7 @@ def loads_due(spark: SparkSession, ledger: DataFrame, targets: Sequence[tuple[st
         "table_name", "loaded_at")
     cond = ((wanted["table_name"] == recent["table_name"]) & (recent["loaded_at"] >= wanted["_start"])
             & (recent["loaded_at"] < wanted["_end"]))
+    # one row per listed table: bounded by the argument
     joined = F.broadcast(wanted).join(recent, cond, "left")
     out = joined.groupBy(wanted["table_name"], wanted["cadence"]).agg(F.count(recent["loaded_at"]).alias("loads"))
     return out.select("table_name", "cadence", F.col("loads").cast("bigint"), (F.col("loads") == 0).alias("due"))
@@ -111,6 +113,7 @@ def upstream_ready(spark: SparkSession, ledger: DataFrame, pairs: Sequence[tuple
     loaded = (ledger.where((F.col("loaded_at") >= ts_lit(d)) & (F.col("loaded_at") < ts_lit(d + dt.timedelta(days=1)))
                            & (F.col("row_count") > 0))
               .select("table_name").distinct().withColumn("_ok", F.lit(True)))
+    # one row per listed (report, table) pair: bounded by the argument
     j = F.broadcast(wanted).join(loaded, "table_name", "left")
     out = j.groupBy("report").agg(F.array_sort(F.collect_set(F.when(F.col("_ok").isNull(), F.col("table_name"))))
                                   .alias("missing"))
@@ -149,7 +152,7 @@ def backfill_denominators(fact: DataFrame, site_counts: DataFrame, period: DateL
     p = to_date(period)
     counts = site_counts.select("site_code", F.col("site_population").alias("_new_site"))
     total = site_counts.select(F.sum("site_population").cast("bigint")).scalar()
-    j = fact.join(F.broadcast(counts), "site_code", "left")
+    j = fact.join(bounded_broadcast(counts), "site_code", "left")
     fix = (F.col("period") == F.lit(p)) & F.col("_new_site").isNotNull() & (F.col("_new_site") != F.col("site_population"))
     out = (j.withColumn("total_population", F.when(fix, total).otherwise(F.col("total_population")))
            .withColumn("site_population", F.when(fix, F.col("_new_site")).otherwise(F.col("site_population"))))

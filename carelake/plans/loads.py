@@ -95,6 +95,7 @@ def replication_plan(spark: SparkSession, ledger: DataFrame, as_of: DateLike,
     plan = spark.createDataFrame(rows, schema)
     due = loads_due(spark, ledger, [(f.table, f.cadence or "day") for f in feeds], d).select(
         "table_name", F.col("loads").alias("loads_in_gate_window"), "due")
+    # one row per listed feed: bounded by the argument
     out = plan.join(F.broadcast(due.dropDuplicates(["table_name"])), "table_name", "left")
     return out.select("feed", "table_name", "window", "window_start", "window_end", "dedup_key", "gate", "mode",
                       "loads_in_gate_window",

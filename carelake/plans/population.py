@@ -177,7 +177,7 @@ def roster_churn(roster: DataFrame) -> DataFrame:
             .groupBy("period", "site_code").agg(F.count("*").alias("departed")))
     periods = roster.select("period").distinct()
     valid = periods.join(shifted(periods), "period", "left_semi")
-    out = cur.join(gone, ["period", "site_code"], "full").join(F.broadcast(valid), "period", "left_semi")
+    out = cur.join(gone, ["period", "site_code"], "full").join(bounded_broadcast(valid), "period", "left_semi")
     return out.select("period", "site_code",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("members", "new_members", "departed", "moved_in")])

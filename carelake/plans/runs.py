@@ -19,6 +19,7 @@ from carelake.functions.dates import (DateLike, add_months, day_start, period_of
                                       to_date, ts_lit)
 from carelake.operators.loading import (assert_unique_keys, backfill_denominators, gate_open, ledger_loads_in,
                                         merge_corrections, new_rows)
+from carelake.operators.relational import bounded_broadcast
 from carelake.plans import encounters as visit_jobs
 from carelake.plans import labs, loads, population
 from carelake.plans.deliveries import roster_history
@@ -126,7 +127,7 @@ def apply_price_corrections(spark: SparkSession, target_path: str, fixes: DataFr
     assert_unique_keys(fixes, keys)
     target = spark.read.parquet(target_path)
     touched = target.join(fixes.select(*keys).distinct(), list(keys), "left_semi").select(*partition_by).distinct()
-    affected = target.join(F.broadcast(touched), list(partition_by), "left_semi")
+    affected = target.join(bounded_broadcast(touched), list(partition_by), "left_semi")
     merged = _staged(spark, merge_corrections(affected, fixes, keys, cols))
     return replace_partitions(merged, target_path, partition_by) if not merged.isEmpty() else 0
 
