@@ -144,16 +144,19 @@ def dental_population(roster: DataFrame, first: DateLike, last: DateLike) -> Dat
 
 
 def site_sex_headcount(roster: DataFrame) -> DataFrame:
-    """Members per (period, site) split by sex; disagreeing or missing sex is unknown."""
-    s = upper_trim(F.col("sex"))
-    per = (roster.select("period", "site_code", F.trim("patient_id").alias("patient_id"), s.alias("sex"))
-           .groupBy("period", "site_code", "patient_id")
-           .agg(F.min("sex").alias("lo"), F.max("sex").alias("hi"),
-                F.count("*").alias("n"), F.count("sex").alias("n_sex")))
-    agreed = F.when((F.col("n") == F.col("n_sex")) & (F.col("lo") == F.col("hi")), F.col("lo"))
+    """Members per (period, site) split by sex; disagreeing or missing sex is unknown.
+
+    Each listing contributes one bit (F, M, other text, missing); a member whose
+    bits are exactly F or exactly M has that sex. ``bit_or`` keeps the
+    aggregation hash-based and map-side combined.
+    """
+    s_ = upper_trim(F.col("sex"))
+    bit = F.when(s_ == "F", 1).when(s_ == "M", 2).when(s_.isNotNull(), 4).otherwise(8)
+    per = (roster.select("period", "site_code", F.trim("patient_id").alias("patient_id"), bit.alias("_bit"))
+           .groupBy("period", "site_code", "patient_id").agg(F.bit_or("_bit").alias("_sexes")))
     return (per.groupBy("period", "site_code")
-            .agg(F.count_if(agreed == "F").alias("f"), F.count_if(agreed == "M").alias("m"),
-                 F.count_if(agreed.isNull() | ~agreed.isin("F", "M")).alias("unknown"))
+            .agg(F.count_if(F.col("_sexes") == 1).alias("f"), F.count_if(F.col("_sexes") == 2).alias("m"),
+                 F.count_if(~F.col("_sexes").isin(1, 2)).alias("unknown"))
             .withColumn("total", F.col("f") + F.col("m") + F.col("unknown")))
 
 
