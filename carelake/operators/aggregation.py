@@ -39,24 +39,13 @@ def flag_counts(df: DataFrame, keys: Sequence[str], entity: Sequence[str],
                 flags: dict[str, Column]) -> DataFrame:
     """Distinct entities per key satisfying each condition.
 
-    First one row per (key, entity) holding, for each flag, whether any of its
-    rows satisfies it, then sums per key (``sum_flags``). Equivalent to
-    ``COUNT(DISTINCT entity) FILTER (WHERE cond)`` per flag, without one expand
-    per distinct count. Up to 63 flags travel through the shuffle packed into
-    one 64-bit mask (``bit_or``), so the exchange carries one long per entity
-    instead of one column per flag.
+    First one row per (key, entity) with each flag as ``max`` over its rows
+    (partial aggregation collapses repeats map-side), then one pass of sums
+    (``sum_flags``). Equivalent to ``COUNT(DISTINCT entity) FILTER (WHERE
+    cond)`` per flag, without one expand per distinct count.
     """
-    names = list(flags)
-    if len(names) > 63:
-        return df.groupBy(*keys, *entity).agg(
-            *[F.max(F.when(cond, 1).otherwise(0)).alias(n) for n, cond in flags.items()])
-    mask = F.lit(0).cast("bigint")
-    for i, cond in enumerate(flags.values()):
-        mask = mask.bitwiseOR(F.when(cond, F.lit(1 << i).cast("bigint")).otherwise(F.lit(0).cast("bigint")))
-    per = df.groupBy(*keys, *entity).agg(F.bit_or(mask).alias("_mask"))
-    return per.select(*keys, *entity,
-                      *[F.shiftright(F.col("_mask"), i).bitwiseAND(F.lit(1)).cast("int").alias(n)
-                        for i, n in enumerate(names)])
+    return df.groupBy(*keys, *entity).agg(
+        *[F.max(F.when(cond, 1).otherwise(0)).alias(n) for n, cond in flags.items()])
 
 
 def sum_flags(per_entity: DataFrame, keys: Sequence[str], names: Sequence[str],
