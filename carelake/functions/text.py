@@ -109,8 +109,7 @@ def lab_censor(c: Column) -> Column:
 
 
 def strip_censor(c: Column) -> Column:
-    t = F.trim(c)
-    return F.when(F.substring(t, 1, 1).isin("<", ">"), F.trim(F.substring(t, 2, 1 << 20))).otherwise(t)
+    return F.trim(F.regexp_replace(F.trim(c), r"^[<>]\s*", ""))
 
 
 def lab_value(c: Column, precision: int = 6, scale: int = 2) -> Column:

@@ -18,11 +18,12 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
-    """Optimizer size estimate of a plan, or None when it is not available."""
+    """Optimizer size estimate of a plan, or None on a remote session, which has no access to it."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
+        plan = df._jdf.queryExecution().optimizedPlan()
+    except AttributeError:
         return None
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def bounded_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -47,8 +47,11 @@ def lab_billing_fact(lab_lines: DataFrame, authorizations: DataFrame, codebook:
     prescriber = status.select(F.col("clinician_id").alias("prescriber_id"), F.col("clinician_state").alias("prescriber_state"))
     roles = clinician_roles(payloads).select("clinician_id", F.col("role").alias("clinician_role"),
                                              F.col("role_2").alias("clinician_role_2"))
-    budget = bounded_broadcast(budget_rollup(payloads).where(F.col("cost_centre") == LAB_COST_CENTRE).select(
-        "month", F.col("net_revenue").alias("lab_net_revenue")))
+    # a budget tab holds the months of the year it was fetched in
+    years = (payloads.where(F.col("sheet") == "budget").groupBy(F.col("tab").alias("cost_centre"))
+             .agg(F.year(F.max("fetched_at")).alias("year")))
+    budget = bounded_broadcast(budget_rollup(payloads).where(F.col("cost_centre") == LAB_COST_CENTRE).join(years, "cost_centre")
+                               .select("year", "month", F.col("net_revenue").alias("lab_net_revenue")))
     risk = (roster.select("period", F.trim("patient_id").alias("_pid"), *RISK_FLAGS)
             .groupBy("period", "_pid").agg(*[F.max(F.coalesce(F.col(f), F.lit(0))).cast("int").alias(f) for f in RISK_FLAGS]))
     seen = (encounters.select(F.trim("patient_id").alias("_pid"), reporting_period(F.col("ts")).alias("period"))
@@ -60,8 +63,8 @@ def lab_billing_fact(lab_lines: DataFrame, authorizations: DataFrame, codebook:
            .join(bounded_broadcast(status), "clinician_id", "left")
            .join(bounded_broadcast(prescriber), "prescriber_id", "left")
            .join(bounded_broadcast(roles), "clinician_id", "left")
-           .withColumn("month", F.month("entered_at"))
-           .join(budget, "month", "left")
+           .withColumn("year", F.year("entered_at")).withColumn("month", F.month("entered_at"))
+           .join(budget, ["year", "month"], "left")
            .withColumn("_pid", F.trim("patient_id")))
     # patient-month attributes; lines with an unreadable entry time (no period) get a join key of
     # their own that matches nothing, so they spread over the shuffle instead of one partition

@@ -318,33 +318,30 @@ def chronic_monthly_outputs(roster: DataFrame, lab_results: DataFrame, encounter
 def run_chronic_monthly(spark: SparkSession, root: str, out_dir: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Write the month's seven tables (replacing only that period) and export the worklist.
 
-    Event tables are filtered to the year before the month and persisted once,
-    so the seven outputs share one scan of each. Returns (table, period, rows)
-    read back from what was written.
+    Each output reads the columns and months of visits and labs that it needs; the
+    worklist needs all of them for a patient's true last visit. Only the small
+    per-patient tables are shared. Returns (table, period, rows) read back from
+    what was written.
     """
     b = MonthBounds(as_of)
     t = Tables(spark, root)
-    year_ago = b.m_minus(400)
-    labs = t.lab_results.where(F.col("validated_at") >= ts_lit(year_ago)).persist()
-    visits = t.encounters.where(F.col("ts") >= ts_lit(year_ago)).persist()
     roster = t.roster.where(F.col("period").isin(F.lit(b.p), F.lit(add_months(b.p, -1)))).persist()
     outputs: dict[str, DataFrame] = {}
     try:
-        outputs = chronic_monthly_outputs(roster, labs, visits, t.admissions, t.codebook, as_of, share=True)
-        counts = []
+        outputs = chronic_monthly_outputs(roster, t.lab_results, t.encounters, t.admissions, t.codebook, as_of, share=True)
         for name in MONTHLY_TABLES:
             df = outputs[name]
             if "period" not in df.columns:
                 df = df.withColumn("period", F.lit(b.p))
-            counts.append((name, replace_partitions(df, f"{out_dir}/{name}", ["period"])))
+            replace_partitions(df, f"{out_dir}/{name}", ["period"])
         report_export(outputs["lost_to_follow_up"].withColumn("period", F.lit(b.p)),
                       f"{out_dir}/exports/lost_to_follow_up", ["period"])
     finally:
-        for df in (labs, visits, roster, *outputs.values()):
+        for df in (roster, *outputs.values()):
             df.unpersist()
     written = None
     for name in MONTHLY_TABLES:
-        part = (spark.read.parquet(f"{out_dir}/{name}").where(F.col("period") == F.lit(b.p))
+        part = (spark.read.schema("period date").parquet(f"{out_dir}/{name}").where(F.col("period") == F.lit(b.p))
                 .groupBy("period").count().select(F.lit(name).alias("table_name"), "period",
                                                   F.col("count").cast("bigint").alias("rows")))
         written = part if written is None else written.unionByName(part)

@@ -28,7 +28,11 @@ from carelake.sources.warehouse import Tables
 
 @dataclass(frozen=True)
 class FeedSpec:
-    """How one feed replicates: its target table, event-time window, key, gate and write mode."""
+    """How one feed replicates: its target table, event-time window, key, gate and write mode.
+
+    With ``memory``, a time column, keys are SQL expressions, and only target rows
+    of the month before are remembered: an older key loads again.
+    """
 
     feed: str
     table: str
@@ -37,6 +41,7 @@ class FeedSpec:
     cadence: str | None
     mode: str = "append"
     window_lag_days: int = 0
+    memory: str | None = None
 
 
 # The replicated feeds: (feed, target table, window, dedup key, gate cadence, mode).
@@ -54,8 +59,10 @@ FEEDS: tuple[FeedSpec, ...] = (
     FeedSpec("lab_results", "lab_results", "last_week", (), "week"),
     FeedSpec("dental_visits", "dental_visits", "last_week", ("visit_id",), "week"),
     FeedSpec("dental_detail", "dental_detail", "last_week", ("detail_id",), "week"),
-    FeedSpec("admissions", "admissions", "this_week", ("discharge_date", "patient_id", "event_no"), "week"),
-    FeedSpec("emergencies", "emergencies", "this_week", ("admission_date", "patient_id", "dx_code"), "week"),
+    FeedSpec("admissions", "admissions", "this_week", ("to_date(discharged_at)", "patient_id", "event_no"), "week",
+             memory="discharged_at"),
+    FeedSpec("emergencies", "emergencies", "this_week", ("to_date(admitted_at)", "patient_id", "dx_code"), "week",
+             memory="admitted_at"),
     FeedSpec("staff_active", "staff_active", "all", (), "week", "replace"),
     FeedSpec("staff_history", "staff_history", "all", (), "week", "replace"),
     FeedSpec("sick_leave", "sick_leave", "this_month", ("leave_id",), "month", window_lag_days=15),

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.dates import DateLike, add_months, age_years, next_month_start, period_of, ts_lit
+from carelake.functions.dates import DateLike, add_months, age_years, next_month_start, period_of, to_date, ts_lit
 from carelake.functions.text import full_name, upper_trim
 from carelake.operators.aggregation import ALL, flag_counts, sum_flags
 from carelake.operators.relational import bounded_broadcast
@@ -180,7 +180,14 @@ def roster_churn(roster: DataFrame) -> DataFrame:
             .groupBy("period", "site_code").agg(F.count("*").alias("departed")))
     periods = roster.select("period").distinct()
     valid = periods.join(shifted(periods), "period", "left_semi")
-    out = cur.join(gone, ["period", "site_code"], "full").join(bounded_broadcast(valid), "period", "left_semi")
+    # a site with members in either month gets a row, also if all of them moved to other sites
+    sites = x.select("period", "site_code").distinct()
+    sites = sites.union(shifted(sites)).distinct().join(bounded_broadcast(valid), "period", "left_semi")
+    site = ["period", "site_code"]
+    counts = cur.join(gone, site, "full")
+    out = sites.alias("s").join(counts.alias("c"), (F.col("s.period") == F.col("c.period"))
+                                & F.col("s.site_code").eqNullSafe(F.col("c.site_code")), "left").select("s.*", *[
+                                    f"c.{c}" for c in counts.columns if c not in site])
     return out.select("period", "site_code",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("members", "new_members", "departed", "moved_in")])
@@ -198,8 +205,7 @@ def population_projection(roster: DataFrame, as_of: DateLike, rate_percent: int
 
     The growth is integer arithmetic, so floor(n * 1.05) is exact.
     """
-    p = period_of(as_of)
-    counts = site_members(roster, F.col("period") <= F.lit(p))
+    counts = site_members(roster, F.col("period") <= F.lit(to_date(as_of)))
     latest = counts.groupBy("site_code").agg(
         F.max_by(F.struct("period", "members"), "period").alias("_l"))
     return latest.select(

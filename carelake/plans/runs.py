@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from carelake.functions.dates import (DateLike, add_months, day_start, period_of, period_window,
                                       to_date, ts_lit)
 from carelake.operators.loading import (assert_unique_keys, backfill_denominators, gate_open, ledger_loads_in,
+                                        new_rows_lookback,
                                         merge_corrections, new_rows)
 from carelake.operators.relational import bounded_broadcast
 from carelake.plans import encounters as visit_jobs
@@ -63,15 +64,23 @@ def run_dental_population(spark: SparkSession, root: str, snapshot_root: str, fi
 
 def run_encounter_fact(spark: SparkSession, root: str, sinks: Sequence[str], ledger_path: str, run_date: DateLike,
                        table: str = "encounter_fact") -> int:
-    """Daily visit fact: skip a day already loaded, append keys absent from last month, two sinks, ledger."""
+    """Daily visit fact: skip a day already loaded, append to each sink the keys it lacks from last month, ledger.
+
+    The day is logged after the last sink, and each sink is compared with its own
+    rows, so a run that stopped between two sinks is completed by running it again.
+    """
     r = to_date(run_date)
     if not ledger_loads_in(ledger(spark, ledger_path), table, r, r + dt.timedelta(days=1)).isEmpty():
         return 0
-    fact = visit_jobs.encounter_fact_query(spark, root, r)
-    target = read_or_empty(spark, sinks[0], fact.schema)
-    recent = target.where((F.col("visit_date") >= F.lit(add_months(r, -1))) & (F.col("visit_date") < F.lit(r)))
-    fresh = new_rows(fact, recent, ["visit_date", "order_no", "service_code"])
-    counts = fanout_write(fresh, [(p, "append", None) for p in sinks])
+    fact = visit_jobs.encounter_fact_query(spark, root, r).persist()
+    counts = []
+    try:
+        for path in sinks:
+            target = read_or_empty(spark, path, fact.schema)
+            recent = target.where((F.col("visit_date") >= F.lit(add_months(r, -1))) & (F.col("visit_date") < F.lit(r)))
+            counts.append(table_write(new_rows(fact, recent, ["visit_date", "order_no", "service_code"]), path))
+    finally:
+        fact.unpersist()
     append_ledger(spark, ledger_path, table, counts[0], day_start(r))
     return counts[0]
 
@@ -102,9 +111,9 @@ def run_staff_weekly_replace(spark: SparkSession, root: str, history_path: str,
 
 
 def run_result_worklist(spark: SparkSession, root: str, export_path: str, run_date: DateLike) -> int:
-    """Export the day's worklist as one delimited file per status; empty statuses write nothing."""
-    wl = labs.result_worklist_query(spark, root, run_date)
-    return report_export(wl.repartition("status"), export_path, ["status"])
+    """Export the day's worklist as one delimited file per status, in a folder of its day; empty statuses write nothing."""
+    wl = labs.result_worklist_query(spark, root, run_date).withColumn("export_date", F.lit(to_date(run_date)))
+    return report_export(wl.repartition("status"), export_path, ["export_date", "status"])
 
 
 def run_lab_value_clean(spark: SparkSession, root: str, typed_path: str, quarantine_path: str) -> tuple[int, int]:
@@ -157,7 +166,10 @@ def replicate(spark: SparkSession, source: DataFrame, spec: loads.FeedSpec, ts_c
         led = ledger(spark, ledger_path)
         if not spark.range(1).where(gate_open(led, spec.table, spec.cadence, d)).count():
             return 0
-    if spec.keys and spec.mode == "append":
+    if spec.memory and spec.mode == "append":
+        rows = new_rows_lookback(rows, read_or_empty(spark, target_path, rows.schema), [F.expr(k) for k in spec.keys],
+                                 spec.memory, add_months(d, -1), d + dt.timedelta(days=1))
+    elif spec.keys and spec.mode == "append":
         rows = new_rows(rows, read_or_empty(spark, target_path, rows.schema), list(spec.keys))
     mode = "overwrite" if spec.mode == "replace" else "append"
     n = table_write(rows, target_path, mode, skip_empty=(mode == "append"))

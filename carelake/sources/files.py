@@ -10,10 +10,13 @@ the number of files and nothing passes through the driver.
 
 from __future__ import annotations
 
+import csv
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -145,28 +148,36 @@ def conform_roster_deliveries(spark: SparkSession, path: str, sep: str = ";", en
 ARCHIVE_FIELDS = ("patient_id", "sex", "birth_date", "site_code")
 
 
+# What opening or reading a damaged, truncated, encrypted or wrongly encoded member can raise.
+ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, csv.Error, RuntimeError, EOFError, OSError, ValueError, KeyError)
+ARCHIVE_CHUNK = 10_000
+
+
+def _member_rows(zf: zipfile.ZipFile, rx: re.Pattern, fields: Sequence[str]) -> Iterator[list]:
+    for info in zf.infolist():
+        if not info.is_dir() and rx.search(info.filename):
+            with zf.open(info) as member:
+                for rec in csv.DictReader(io.TextIOWrapper(member, "utf-8-sig", newline="")):
+                    yield [info.filename, None, *[rec.get(f) for f in fields]]
+
+
 def _archive_rows(pattern: str, fields: Sequence[str]):
     rx = re.compile(pattern)
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import csv
-
         cols = ["archive", "member", "error", *fields]
         for batch in batches:
-            out = []
             for name, content in zip(batch["archive"], batch["content"]):
                 try:
-                    with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                        for info in zf.infolist():
-                            if info.is_dir() or not rx.search(info.filename):
-                                continue
-                            text = zf.read(info).decode("utf-8-sig")
-                            reader = csv.DictReader(io.StringIO(text))
-                            for rec in reader:
-                                out.append([name, info.filename, None, *[rec.get(f) for f in fields]])
-                except (zipfile.BadZipFile, EOFError, OSError, ValueError, KeyError) as exc:
-                    out.append([name, None, f"{type(exc).__name__}: {exc}", *[None] * len(fields)])
-            yield pd.DataFrame(out, columns=cols)
+                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                        # every member is read through once before the first row leaves
+                        for _ in _member_rows(zf, rx, fields):
+                            pass
+                        rows = _member_rows(zf, rx, fields)
+                        while chunk := list(islice(rows, ARCHIVE_CHUNK)):
+                            yield pd.DataFrame([[name, *row] for row in chunk], columns=cols)
+                except ARCHIVE_ERRORS as exc:
+                    yield pd.DataFrame([[name, None, f"{type(exc).__name__}: {exc}", *[None] * len(fields)]], columns=cols)
 
     return expand
 
@@ -175,7 +186,7 @@ def archive_ingest(spark: SparkSession, path: str, member_pattern: str = r"(?i)\
                    fields: Sequence[str] = ARCHIVE_FIELDS, glob: str | None = None) -> DataFrame:
     """Rows of every member file matching ``member_pattern`` in every zip archive under ``path``.
 
-    Unreadable archives (truncated, not a zip) yield one row with ``error`` set
+    Unreadable archives (truncated, damaged, encrypted, not a zip) yield one row with ``error`` set
     and no data; ``readable_rows`` and ``unreadable_archives`` split them.
     """
     reader = spark.read.format("binaryFile")

@@ -88,14 +88,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def report_export(df: DataFrame, path: str, by: Sequence[str] | None = None, sep: str = ";") -> int:
     """Write a worklist as delimited text with a header, one folder per ``by`` value.
 
-    Values with no rows produce no folder, so empty worklists are skipped.
+    Only the folders of values that occur are replaced, whatever the session's
+    overwrite mode; values with no rows produce no folder, so empty worklists are
+    skipped.
     """
     if df.isEmpty():
         return 0
     observed, obs = _observed(df, f"export-{uuid.uuid4().hex}")
     writer = observed.write.mode("overwrite").option("header", True).option("sep", sep)
     if by:
-        writer = writer.partitionBy(*by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*by)
     writer.csv(path)
     return int(obs.get.get("rows", 0))
 

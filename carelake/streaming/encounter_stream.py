@@ -52,7 +52,9 @@ def append_new_keys(batch: DataFrame, memory: DataFrame) -> DataFrame:
             & (F.col("m.ts") >= F.col("r.loaded_at") - F.expr(MEMORY)))
     fresh = r.join(m, cond, "left_anti")
     # exact copies already appended never load twice
-    return fresh.join(memory.select(*RECORD_COLUMNS), list(RECORD_COLUMNS), "left_anti").select(*RECORD_COLUMNS)
+    f, old = fresh.alias("f"), memory.select(*RECORD_COLUMNS).alias("old")
+    same = [F.col(f"f.{c}").eqNullSafe(F.col(f"old.{c}")) for c in RECORD_COLUMNS]
+    return f.join(old, same, "left_anti").select(*RECORD_COLUMNS)
 
 
 def observed_rows(df: DataFrame) -> tuple[DataFrame, Observation]:

@@ -54,7 +54,8 @@ def test_worklist_export_per_status(spark, root, scratch_dir):
     wl = labs.result_worklist_query(spark, root, dt.date(2023, 7, 4))
     assert n == wl.count()
     statuses = {r.status for r in wl.select("status").distinct().collect()}
-    assert {d.split("=", 1)[1] for d in os.listdir(out) if d.startswith("status=")} == statuses
+    day = os.path.join(out, "export_date=2023-07-04")
+    assert {d.split("=", 1)[1] for d in os.listdir(day) if d.startswith("status=")} == statuses
     assert runs.run_result_worklist(spark, root, os.path.join(scratch_dir, "none"), dt.date(2023, 7, 5)) == 0
 
 
