@@ -133,6 +133,12 @@ def parse_amount_money(c: Column) -> Column:
                       F.lit(0).cast("decimal(18,2)"))
 
 
+def whole_number(c: Column, tail: str) -> Column:
+    """Text read as a whole number once the pattern ``tail`` is dropped from its end; anything else is 0."""
+    t = F.regexp_replace(F.trim(c), tail, "")
+    return F.coalesce(F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint")), F.lit(0).cast("bigint"))
+
+
 def parse_percent(c: Column) -> Column:
     """Scores like ``85%``, ``72,5%``, ``90 %`` or ``0.95`` as fractions."""
     t = F.regexp_replace(c, r"\s", "")

@@ -1,4 +1,4 @@
-"""The daily wide lab billing fact.
+"""The daily wide lab billing fact, and reports on billed lines.
 
 Every distinct billed line is priced and costed, then enriched with its
 diagnosis and prescriber, site and populations of its month, the ordering
@@ -12,15 +12,22 @@ visits, is one row), and dimensions are broadcast after a size check.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.dates import DateLike, month_name_es, reporting_period
+from carelake.functions.dates import DateLike, month_name_es, period_window, reporting_period, ts_lit
+from carelake.functions.text import fold_key
+from carelake.operators.aggregation import sort_report, union_tagged, with_totals
 from carelake.operators.relational import bounded_broadcast, spread_null_key
 from carelake.plans.encounters import site_names
-from carelake.plans.labs import clinician_status, lab_line_diagnosis, lab_line_pricing
-from carelake.plans.schedule import DEFAULT_AS_OF
+from carelake.plans.labs import clinician_status, lab_line_diagnosis, lab_line_pricing, parse_line_time
+from carelake.plans.schedule import DEFAULT_AS_OF, DEFAULT_WEEK_OF
 from carelake.plans.sheets import budget_rollup, clinician_roles
+from carelake.session import shared_dir
+from carelake.sources.sinks import report_export
 from carelake.sources.warehouse import Tables, codes
 
 LAB_COST_CENTRE = "LABORATORIO CLINICO"
@@ -88,7 +95,67 @@ def lab_billing_fact(lab_lines: DataFrame, authorizations: DataFrame, codebook:
         F.coalesce("seen_in_month", F.lit(0)).cast("int").alias("seen_in_month"))
 
 
+def lab_turnover_by_site(lab_lines: DataFrame, codebook: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Billed lines with their price and cost per month and site, with an ALL row per month."""
+    lines = lab_line_pricing(lab_lines, codebook, payloads).withColumn("period", reporting_period(F.col("entered_at")))
+    aggs = [F.count("*").alias("lines"), F.sum("price").cast("decimal(18,2)").alias("turnover"),
+            F.sum("cost").cast("decimal(18,2)").alias("cost")]
+    return with_totals(lines, ["period", "site_code"], "site_code", aggs).select("period", "site_code", "lines", "turnover", "cost")
+
+
+def lab_billing_reconciliation(lab_lines: DataFrame, lab_results: DataFrame, codebook: DataFrame,
+                               payloads: DataFrame) -> DataFrame:
+    """Orders billed without any result, and orders with results that were never billed."""
+    unanswered = lab_lines.join(lab_results.select("order_no"), "order_no", "left_anti")
+    billed = (lab_line_pricing(unanswered, codebook, payloads).groupBy("order_no")
+              .agg(F.min(F.trim("patient_id")).alias("patient_id"), F.count_distinct("test_code").alias("tests"),
+                   F.sum("price").cast("decimal(18,2)").alias("amount")))
+    unbilled = (lab_results.join(lab_lines.select("order_no"), "order_no", "left_anti").groupBy("order_no")
+                .agg(F.min(F.trim("patient_id")).alias("patient_id"), F.count_distinct(fold_key(F.col("test"))).alias("tests"),
+                     F.lit(None).cast("decimal(18,2)").alias("amount")))
+    return union_tagged({"no_result": billed, "not_billed": unbilled}, "gap").select(
+        "order_no", "gap", "patient_id", "tests", "amount")
+
+
+def lab_weekly_prices(lab_lines: DataFrame, codebook: DataFrame, payloads: DataFrame, as_of: DateLike) -> DataFrame:
+    """Priced lines entered from Sunday to Saturday of the week before ``as_of``, in order of entry."""
+    entered = parse_line_time(F.col("entered_text"))
+    first, end = period_window("last_week", as_of)
+    week = lab_lines.where((entered >= ts_lit(first)) & (entered < ts_lit(end)))
+    return sort_report(lab_line_pricing(week, codebook, payloads).drop("age"), ["entered_at", "order_no", "line_no"])
+
+
+def export_weekly_prices(prices: DataFrame, folder: str, as_of: DateLike) -> str | None:
+    """Write a week's priced lines as delimited text in a folder named by its first and last day.
+
+    Its part files are in the order of the rows. A week without lines writes
+    nothing, and the exports of other weeks stay. Returns the folder written.
+    """
+    first, end = period_window("last_week", as_of)
+    path = f"{folder}/lab_prices_{first}_{end - dt.timedelta(days=1)}"
+    return path if report_export(prices, path) else None
+
+
 def lab_billing_fact_query(spark: SparkSession, root: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return lab_billing_fact(t.lab_lines, t.authorizations, t.codebook, t.staff, t.roster, t.encounters,
                             t.sheet_payloads, as_of)
+
+
+def lab_turnover_by_site_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return lab_turnover_by_site(t.lab_lines, t.codebook, t.sheet_payloads)
+
+
+def lab_billing_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return lab_billing_reconciliation(t.lab_lines, t.lab_results, t.codebook, t.sheet_payloads)
+
+
+def lab_weekly_price_export_query(spark: SparkSession, root: str, as_of: DateLike = DEFAULT_WEEK_OF,
+                                  folder: str | None = None) -> DataFrame:
+    """Export last week's priced lines to ``folder`` (default: a fresh shared one) and return them."""
+    t = Tables(spark, root)
+    prices = lab_weekly_prices(t.lab_lines, t.codebook, t.sheet_payloads, as_of)
+    export_weekly_prices(prices, folder or shared_dir(spark, "lab_prices", uuid.uuid4().hex), as_of)
+    return prices

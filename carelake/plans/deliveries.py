@@ -9,9 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.dates import DateLike, to_date
+from carelake.operators.cleaning import SENTINELS, drop_incomplete_columns
 from carelake.sources import files
 
 TRAILER_COLUMNS = ("patient_id", "first_name", "last_name", "sex", "birth_date", "site_code")
+# Columns of the header-less monthly delivery, in the order of the file.
+DELIMITED_COLUMNS = {"patient_id": "string", "doc_type": "string", "first_name": "string", "last_name": "string",
+                     "sex": "string", "birth_date": "date", "age": "int", "site_code": "string", "address": "string",
+                     "sw_diabetes": "int", "sw_hypertension": "int"}
 WORKBOOK_COLUMNS = ("patient_id", "sex", "birth_date", "site_code")
 
 
@@ -27,6 +33,26 @@ def roster_trailer_rows(spark: SparkSession, path: str) -> DataFrame:
                       birth.alias("birth_date"), _text("site_code"), "source_file")
 
 
+def roster_text_rows(spark: SparkSession, path: str, markers: DataFrame, as_of: DateLike) -> DataFrame:
+    """Typed rows of the month's ``;``-separated delivery, with insulin users marked from a list.
+
+    Missing-value words become 0 in numbers and null in texts and dates; other
+    text is kept as delivered. Columns of the marker list with gaps are ignored.
+    """
+    raw = files.delimited_scan(spark, path, ", ".join(f"{c} string" for c in DELIMITED_COLUMNS), header=False)
+
+    def typed(name: str, kind: str) -> Column:
+        value = F.when(~F.col(name).isin(*SENTINELS), F.col(name))
+        if kind == "string":
+            return value.alias(name)
+        return (F.coalesce(value.try_cast("int"), F.lit(0)) if kind == "int" else value.try_cast(kind)).alias(name)
+
+    rows = raw.select(*[typed(name, kind) for name, kind in DELIMITED_COLUMNS.items()])
+    marked = drop_incomplete_columns(markers).select("patient_id").distinct().withColumn("insulin", F.lit(1))
+    return rows.join(marked, "patient_id", "left").select(
+        *DELIMITED_COLUMNS, F.coalesce("insulin", F.lit(0)).alias("insulin"), F.lit(to_date(as_of)).alias("load_date"))
+
+
 def roster_history(spark: SparkSession, path: str) -> DataFrame:
     """Typed roster history from monthly delivery files with drifting headers."""
     return files.conform_roster_deliveries(spark, path)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.dates import DateLike, age_years, month_start, next_month_start, period_of
+from carelake.functions.dates import DateLike, age_years, month_start, next_month_start, period_of, reporting_period
 from carelake.functions.text import clock_seconds, clock_text, is_junk_patient, split_part, upper_trim
 from carelake.operators.relational import bounded_broadcast, latest_staff_row
 from carelake.plans.schedule import DEFAULT_AS_OF
@@ -54,6 +54,19 @@ def dental_activity(dental_visits: DataFrame, roster: DataFrame, payloads: DataF
                       F.coalesce("site_population", F.lit(0)).cast("bigint").alias("site_population"))
 
 
+def dental_hours_utilisation(dental_visits: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Procedures per clinic hour of every dentist and month with either."""
+    procedures = (dental_visits.distinct().where(~is_junk_patient(F.col("patient_id")))
+                  .groupBy(reporting_period(F.col("visit_date")).alias("period"), F.trim("clinician_id").alias("clinician_id"))
+                  .agg(F.count("*").alias("procedures")))
+    listed = (dental_hours(payloads).where((F.col("clinician_id") != "") & F.col("hours").isNotNull()
+                                           & F.col("month").between(1, 12) & F.col("year").between(1, 9999))
+              .select(F.make_date("year", "month", F.lit(15)).alias("period"), "clinician_id", "hours"))
+    out = procedures.join(listed, ["period", "clinician_id"], "full")
+    return out.select("period", "clinician_id", F.coalesce("procedures", F.lit(0)).cast("bigint").alias("procedures"), "hours",
+                      F.try_divide(F.coalesce("procedures", F.lit(0)).cast("double"), F.col("hours")).alias("per_hour"))
+
+
 def dental_controlled(dental_visits: DataFrame, staff: DataFrame, month: DateLike, lookback_days: int = 60) -> DataFrame:
     """Patients with a controlled-plaque visit this month and their distinct visit days in the window."""
     m, n = month_start(month), next_month_start(month)
@@ -91,3 +104,7 @@ def dental_controlled_query(spark: SparkSession, root: str, month: DateLike = DE
     t = Tables(spark, root)
     return dental_controlled(t.dental_visits, t.staff, month)
 
+
+def dental_hours_utilisation_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return dental_hours_utilisation(t.dental_visits, t.sheet_payloads)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carelake.functions.dates import (DateLike, add_months, age_years, day_start, month_start,
                                       next_month_start, period_of, reporting_period, to_date, ts_lit)
 from carelake.functions.text import PLACEHOLDER_PATIENT, is_digits, leading_int, upper_trim
-from carelake.operators.aggregation import ALL
+from carelake.operators.aggregation import ALL, with_totals
 from carelake.operators.relational import bounded_broadcast, latest_staff_row, one_per_key, staff_status
 from carelake.plans.clinical import RESEND_ORDER, programme_visits, service_dictionary, visit_type_of
 from carelake.plans.schedule import DEFAULT_AS_OF, DEFAULT_RUN_DATE
@@ -236,6 +236,27 @@ def identified_visits(encounters: DataFrame) -> DataFrame:
                     F.to_date("ts").alias("day")))
 
 
+def referral_totals(authorizations: DataFrame, codebook: DataFrame, obstetric: str = OBSTETRIC_SPECIALTY) -> DataFrame:
+    """Specialist referrals per month, site and specialty with an ALL row; obstetric patients once a month.
+
+    A service printed again under the same authorisation counts once in each month, by its earliest row.
+    """
+    svc = service_dictionary(codebook).where(F.col("visit_type") == "referral").select(
+        "service_code", F.col("programme").alias("specialty"))
+    site = [F.col("site_code").isNull().alias("no_site"), F.col("site_code")]  # an unknown site comes last in a tie
+    refs = (authorizations.join(svc, "service_code").withColumn("period", reporting_period(F.col("printed_at")))
+            .groupBy("period", "authorization_no", "service_code", "specialty")
+            .agg(F.min(F.struct("printed_at", "patient_id", *site)).alias("r"))
+            .select("period", "authorization_no", "service_code", "specialty", "r.*"))
+    patients = (refs.where(F.col("specialty") == obstetric).groupBy("period", "specialty", "patient_id")
+                .agg(F.min(F.struct("printed_at", "authorization_no", "service_code", "site_code")).alias("r")))
+    counted = refs.select("period", "site_code", "specialty", F.lit(1).alias("referral"), F.lit(0).alias("patient")).unionByName(
+        patients.select("period", "r.site_code", "specialty", F.lit(0).alias("referral"), F.lit(1).alias("patient")))
+    aggs = [F.sum("referral").alias("referrals"), F.sum("patient").alias("obstetric_patients")]
+    return with_totals(counted, ["period", "site_code", "specialty"], "site_code", aggs).select(
+        "period", "site_code", "specialty", "referrals", "obstetric_patients")
+
+
 def active_patients_monthly(encounters: DataFrame) -> DataFrame:
     """Distinct patients and patient-days per month and site, plus ALL per month."""
     v = identified_visits(encounters).distinct()
@@ -306,6 +327,11 @@ def specialty_referrals_query(spark: SparkSession, root: str, month: DateLike =
     return specialty_referrals(t.authorizations, t.roster, t.staff, t.codebook, month)
 
 
+def referral_totals_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return referral_totals(t.authorizations, t.codebook)
+
+
 def active_patients_monthly_query(spark: SparkSession, root: str) -> DataFrame:
     return active_patients_monthly(Tables(spark, root).encounters)
 

@@ -63,6 +63,15 @@ def default_params() -> dict[str, dict[str, object]]:
         "population_history": {},
         "encounter_rule_counts": {},
         "unparseable_payloads": {},
+        "referral_totals": {},
+        "dental_hours_utilisation": {},
+        "lab_turnover_by_site": dict(priced=load_sql("lab_line_pricing")),
+        "lab_billing_reconciliation": dict(priced=load_sql("lab_line_pricing")),
+        "lab_weekly_price_export": dict(priced=load_sql("lab_line_pricing"), **week),
+        "patient_event_history": {},
+        "payment_invoice_reconciliation": {},
+        "queue_waiting_times": {},
+        "sick_leave_costs": {},
         "upstream_ready": dict(pairs=values(REPORT_UPSTREAMS), day=run, day_next=run + dt.timedelta(days=1)),
         "lab_results_weekly_load": week,
         "staff_weekly_replace": week,

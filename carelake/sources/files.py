@@ -43,10 +43,10 @@ ACCENTS_LOWER = "áéíóúüñàèìòù"
 PLAIN_LOWER = "aeiouunaeiou"
 
 
-def delimited_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ";",
+def delimited_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None, sep: str = ";",
                    encoding: str = "UTF-8", header: bool = True) -> DataFrame:
-    """Delimited text with a declared schema (all strings when none is given)."""
-    reader = spark.read.option("sep", sep).option("encoding", encoding).option("header", header).option("mode", "PERMISSIVE")
+    """Delimited text with a declared schema (all strings when none is given); a quote within quotes is doubled."""
+    reader = spark.read.option("sep", sep).option("encoding", encoding).option("escape", '"').option("header", header).option("mode", "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

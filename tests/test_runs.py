@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators.loading import DuplicateCorrectionKeys
-from carelake.plans import labs, loads, runs
+from carelake.plans import billing, labs, loads, runs
 from carelake.plans.schedule import DEFAULT_AS_OF, DEFAULT_RUN_DATE, DEFAULT_WEEK_OF
 from carelake.sources.warehouse import Tables
 
@@ -123,3 +123,12 @@ def test_backfill_rewrites_only_last_month(spark, root, scratch_dir):
     assert {r.site_population for r in may} == {site}
     assert out.count() == 4
     assert sorted(os.listdir(os.path.join(fact_path, "period=2024-04-15"))) == april
+
+
+def test_weekly_price_export_writes_no_folder_for_a_week_without_lines(spark, root, scratch_dir):
+    billing.lab_weekly_price_export_query(spark, root, "2024-06-12", scratch_dir)
+    rows = billing.lab_weekly_price_export_query(spark, root, "2024-06-19", scratch_dir)
+    billing.lab_weekly_price_export_query(spark, root, "2030-01-01", scratch_dir)
+    assert sorted(os.listdir(scratch_dir)) == ["lab_prices_2024-06-02_2024-06-08", "lab_prices_2024-06-09_2024-06-15"]
+    written = spark.read.option("header", True).option("sep", ";").csv(f"{scratch_dir}/lab_prices_2024-06-09_2024-06-15")
+    assert written.count() == rows.count() > 0
