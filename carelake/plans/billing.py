@@ -23,7 +23,8 @@ from carelake.functions.text import fold_key
 from carelake.operators.aggregation import sort_report, union_tagged, with_totals
 from carelake.operators.relational import bounded_broadcast, spread_null_key
 from carelake.plans.encounters import site_names
-from carelake.plans.labs import clinician_status, lab_line_diagnosis, lab_line_pricing, parse_line_time
+from carelake.plans.labs import (diagnosed_lines, distinct_lines, lab_line_pricing, parse_line_time, priced_lines,
+                                 staff_profile)
 from carelake.plans.schedule import DEFAULT_AS_OF, DEFAULT_WEEK_OF
 from carelake.plans.sheets import budget_rollup, clinician_roles
 from carelake.session import shared_dir
@@ -36,19 +37,15 @@ RISK_FLAGS = ("sw_diabetes", "sw_hypertension", "sw_chronic", "sw_renal", "sw_pr
 
 def lab_billing_fact(lab_lines: DataFrame, authorizations: DataFrame, codebook: DataFrame, staff: DataFrame,
                      roster: DataFrame, encounters: DataFrame, payloads: DataFrame, as_of: DateLike) -> DataFrame:
-    priced = lab_line_pricing(lab_lines, codebook, payloads)
-    dx = lab_line_diagnosis(lab_lines, authorizations, codebook)
-    raw = lab_lines.dropDuplicates(["order_no", "line_no"]).select(
-        "order_no", "line_no", "authorization_no", "clinician_id", "site_text", "age_text", "dx_text", "entered_text")
-    lines = (priced.join(dx, ["order_no", "line_no"], "inner").join(raw, ["order_no", "line_no"], "inner")
-             .withColumn("period", reporting_period(F.col("entered_at"))))
+    lines = diagnosed_lines(priced_lines(distinct_lines(lab_lines), codebook, payloads), authorizations, codebook)
+    lines = lines.withColumn("period", reporting_period(F.col("entered_at")))
     pops = (roster.groupBy("period", "site_code")
             .agg(F.count_distinct("patient_id").cast("bigint").alias("site_population")))
     totals = roster.groupBy("period").agg(F.count_distinct("patient_id").cast("bigint").alias("total_population"))
     icd = bounded_broadcast(codes(codebook, "icd10").select(
         F.col("code").alias("dx_code"), F.col("category").alias("condition_group"),
         F.col("subcategory").alias("dx_chapter")).dropDuplicates(["dx_code"]))
-    status = clinician_status(encounters, lab_lines, authorizations, staff, as_of).select(
+    status = staff_profile(staff, as_of).select(
         "clinician_id", F.col("state").alias("clinician_state"), F.col("job").alias("clinician_job"),
         F.col("site_code").alias("clinician_site"), "tenure_months", "tenure_flag")
     prescriber = status.select(F.col("clinician_id").alias("prescriber_id"), F.col("clinician_state").alias("prescriber_state"))

@@ -9,6 +9,13 @@ from carelake.plans.schedule import DEFAULT_AS_OF, DEFAULT_RUN_DATE
 from carelake.sources.warehouse import Tables
 
 
+def test_billing_fact_reads_each_large_feed_once(spark, root):
+    plan = billing.lab_billing_fact_query(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation [" in line]
+    for column in ("entered_text", "encounter_id", "printed_at"):
+        assert sum(column in line for line in scans) == 1, column
+
+
 def test_billing_fact_keeps_one_row_per_line(spark, root):
     fact = billing.lab_billing_fact_query(spark, root)
     lines = Tables(spark, root).lab_lines.select("order_no", "line_no").distinct().count()
