@@ -192,11 +192,11 @@ def blocks(node: Node) -> list[str]:
 
 
 def main_text(page: str) -> str:
-    return "\n".join(blocks(article(parse(page))))
+    return "\n\n".join(blocks(article(parse(page))))
 
 
 def extract_main_text(pages: DataFrame, source: str = "html") -> DataFrame:
-    """Append ``text`` (the article's blocks, one a line) and ``n_chars`` to each row, without the html.
+    """Append ``text`` (the article's blocks with an empty line between them) and ``n_chars`` to each row, without the html.
 
     A null or empty page has an empty text. Columns of those two names are replaced.
     """

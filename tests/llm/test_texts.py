@@ -67,7 +67,7 @@ of <b>a text</b> that is long enough to be seen as prose<p>Second &lt;one&gt;<br
 
 
 def test_main_text_of_a_page():
-    assert html_text.main_text(PAGE).split("\n") == [
+    assert html_text.main_text(PAGE).split("\n\n") == [
         "Head & line", "First part of a text that is long enough to be seen as prose",
         "Second <one> goes on, with more words in it than a menu has"]
 
