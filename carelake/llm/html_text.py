@@ -26,60 +26,45 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "strike strong sub sup time tt u var wbr".split())
 # Elements that end an open element of the same group.
 CLOSES = {name: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for name in group}
-CONTAINERS = frozenset("ul ol dl table select div article section body".split())
+CLOSES |= dict.fromkeys(("h1", "h2", "h3", "h4", "h5", "h6"), ("h1", "h2", "h3", "h4", "h5", "h6", "p"))
+CONTAINERS = frozenset("ul ol dl table select div article section body form main aside nav header footer".split())
+HEAD = frozenset("base link meta".split())
 ASIDE = frozenset("nav footer aside form button select menu dialog head".split())
 # Words in a class, id or role that mark what isn't the article.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
                         "form header login menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted "
                         "related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# A side element stays if all that is outside it has less than this share of the densest subtree's density sum.
+LEAST_OUTSIDE = 0.1
 
 
 @dataclass(eq=False)
 class Node:
     name: str
     parent: Node | None = None
+    attrs: str = ""
     parts: list = field(default_factory=list)  # texts and nodes in page order
+    own: int = 0  # characters outside the nodes below
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
+    linked: bool = False
     density: float = 0.0
-
-
-def _is_aside(name: str, attrs: str, node: Node) -> bool:
-    if name in ASIDE:
-        return True
-    inside = node
-    while name == "header" and inside and inside.name not in ("article", "main"):
-        inside = inside.parent
-    if name == "header" and not inside:
-        return True
-    if name in ("body", "html", "article", "main") or "=" not in attrs:
-        return False
-    names = " ".join(a or b or c for a, b, c in NAMED.findall(attrs)).lower()
-    return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    total: float = 0.0  # densities of the parts
 
 
 def parse(page: str) -> Node:
-    """Tree of a page without the elements that never hold the article."""
+    """Tree of a whole page; end tags that may be left out are implied."""
     root = node = Node("html")
-    skipped = 0  # depth inside an element that is left out
-    skipping = ""
     at = 0
     for m in TAG.finditer(page):
-        if not skipped and m.start() > at:
+        if m.start() > at:
             node.parts.append(page[at:m.start()])
         at = m.end()
         name = (m["name"] or "").lower()
         if not name:
             continue
-        if skipped:
-            if name == skipping:
-                skipped += -1 if m["end"] else 1
-            elif skipping == "head" and name == "body":
-                skipped = 0
-            if skipped or m["end"]:
-                continue
         if m["end"]:
             open_ = node
             while open_ and open_.name != name:
@@ -87,27 +72,23 @@ def parse(page: str) -> Node:
             if open_ and open_.parent:
                 node = open_.parent
             continue
+        if node.name == "head" and name not in HEAD:
+            node = node.parent
         if name in EMPTY:
             node.parts.append(" " if name == "br" else Node(name, node))
             node.tags += name == "br"
             continue
-        if name not in INLINE:
-            ends = ("p",) if name not in CLOSES else CLOSES[name]
+        if name not in INLINE or name == "a":
+            ends = ("a",) if name == "a" else CLOSES.get(name, ("p",))
             open_ = node
             while open_.parent and open_.name not in ends and open_.name not in CONTAINERS:
                 open_ = open_.parent
             if open_.parent and open_.name in ends:
                 node = open_.parent
-        if _is_aside(name, m["attrs"], node):
-            skipped, skipping = 1, name
-            if name not in INLINE:
-                node.parts.append(Node(name, node))
-            continue
-        child = Node(name, node)
+        child = Node(name, node, m["attrs"])
         node.parts.append(child)
         node = child
-    if not skipped:
-        node.parts.append(page[at:])
+    node.parts.append(page[at:])
     return root
 
 
@@ -120,38 +101,149 @@ def _in_order(root: Node) -> list[Node]:
     return order
 
 
-def measure(root: Node) -> list[Node]:
-    """Set the composite density of every node; returns all nodes, parents first."""
-    order = _in_order(root)
+def _density(chars: int, tags: int, link_chars: int, link_tags: int, scale: float) -> float:
+    if not chars:
+        return 0.0
+    t, lc, lt = max(tags, 1), max(link_chars, 1), max(link_tags, 1)
+    base = math.log(chars / max(chars - link_chars, 1) * link_chars + scale * chars + math.e)
+    return chars / t * max(0.0, math.log(max(chars / lc * t / lt, 1.0)) / math.log(max(base, 1.0 + 1e-9) + 1))
+
+
+def measure(order: list[Node], apart: set[Node]) -> None:
+    """Set the composite density of every node, parents first, and the sum over its parts.
+
+    Text right below a node counts as a part too, so that an article without
+    paragraph tags is found. What is inside a link has no density. Nodes in
+    ``apart`` are measured like pages of their own.
+    """
+    root = order[0]
+    for node in order:
+        own = tags = 0
+        for part in node.parts:
+            if isinstance(part, str):
+                own += len(part.strip())
+                tags += part == " "
+        node.own = node.chars = own
+        node.tags = tags
+        node.linked = bool(node.parent and node.parent.linked) or (node.name == "a" and "href" in node.attrs.lower())
+        node.link_chars, node.link_tags = (own, int(node.name == "a")) if node.linked else (0, 0)
     for node in reversed(order):
-        node.chars += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
-        if node.name == "a":
-            node.link_chars, node.link_tags = node.chars, node.link_tags + 1
-        if node.parent:
-            up = node.parent
-            up.chars += node.chars
-            up.tags += node.tags + 1
-            up.link_chars += node.link_chars
-            up.link_tags += node.link_tags
-    body = root
-    scale = body.link_chars / max(body.chars, 1)
+        if up := node.parent:
+            if node not in apart:
+                up.chars += node.chars
+                up.tags += node.tags + 1
+                up.link_chars += node.link_chars
+                up.link_tags += node.link_tags
+            elif node.name not in INLINE:
+                up.tags += 1
+    scale = root.link_chars / max(root.chars, 1)
+    for node in order:
+        node.density = node.total = 0.0
+        if node.chars and not node.linked:
+            node.density = _density(node.chars, node.tags, node.link_chars, node.link_tags, scale)
+            node.total = _density(node.own, 0, 0, 0, scale)
+            if node.parent and node not in apart:
+                node.parent.total += node.density
+
+
+def _is_aside(node: Node, in_article: bool) -> bool:
+    """Whether the name, class, id or role of an element says that it's beside the article; an article's own header isn't."""
+    if node.name in ASIDE or (node.name == "header" and not in_article):
+        return True
+    if node.name in ("body", "html", "article", "main", "h1") or "=" not in node.attrs:
+        return False
+    names = {w for a, b, c in NAMED.findall(node.attrs) for w in re.split(r"[^a-z]+", (a or b or c).lower())}
+    return not ASIDE_NAMES.isdisjoint(names - {"header"} if in_article else names)
+
+
+def _way_up(node: Node | None) -> list[Node]:
+    """A node and all that it is in, from the inside out."""
+    way = []
+    while node:
+        way.append(node)
+        node = node.parent
+    return way
+
+
+def _heading(order: list[Node], best: Node, asides: set[Node]) -> Node | None:
+    """The main heading of the densest subtree: inside it, else the last one before it.
+
+    A heading that is a link or in a side element other than a header is another one's.
+    """
+    before, past = None, False
+    inside, hidden = {best}, set()
     for node in order:
-        c, t, lc, lt = node.chars, max(node.tags, 1), max(node.link_chars, 1), max(node.link_tags, 1)
-        if c:
-            base = math.log(c / max(c - node.link_chars, 1) * node.link_chars + scale * c + math.e)
-            node.density = c / t * max(0.0, math.log(max(c / lc * t / lt, 1.0)) / math.log(max(base, 1.0 + 1e-9) + 1))
+        past |= node is best
+        if node.parent in inside:
+            inside.add(node)
+        if node.parent in hidden or (node in asides and "header" not in f"{node.name} {node.attrs}".lower()):
+            hidden.add(node)
+        if node.name == "h1" and node.density:
+            if node in inside:
+                return node
+            if not past and node not in hidden:
+                before = node
+    return before
+
+
+def drop_asides(root: Node) -> list[Node]:
+    """Remove the side elements that hold neither the article nor its heading; returns the nodes left, measured.
+
+    The article is the densest subtree outside all side elements. If there is next
+    to nothing outside (a form round the whole page, a class that only mentions a
+    sidebar), it is looked for inside them: in as few as it takes, and rather where
+    a main heading is. Elements like nav and footer never have it, and what is
+    outside an article element with text doesn't either.
+    """
+    order = _in_order(root)
+    in_article: dict[Node | None, bool] = {None: False}
+    asides: set[Node] = set()
+    zone = {root: root}  # innermost side element round each node
+    depth = {root: 0}
+    never = set()  # side elements that can't have the article
+    for node in order:
+        inside = in_article[node] = in_article[node.parent] or node.name in ("article", "main")
+        if node is not root:
+            zone[node] = zone[node.parent]
+            if _is_aside(node, inside):
+                asides.add(node)
+                depth[node] = depth[zone[node]] + 1
+                if zone[node] in never or node.name in ASIDE - {"form"} or node.name == "header":
+                    never.add(node)
+                zone[node] = node
+    measure(order, asides)
+    best: dict[Node, Node] = {}
+    headed = set()
+    for node in order:
+        area = zone[node]
+        if area not in best or node.total > best[area].total:
+            best[area] = node
+        if node.name in ("h1", "article", "main") and node.density:
+            headed.add(area)
+    if any(n.name == "article" and n.density and zone[n] is root for n in order):
+        never.update(z for z in asides if not in_article[z])
+    best = {z: n for z, n in best.items() if z not in never}
+    enough = LEAST_OUTSIDE * max(n.total for n in best.values())
+    area = min((z for z, n in best.items() if n.total >= enough), key=lambda z: (depth[z], z not in headed, -best[z].total))
+    kept = asides.intersection(_way_up(best[area]) + _way_up(_heading(order, best[area], asides)))
+    asides -= kept
+    for node in {n.parent for n in asides}:
+        # an empty element keeps the blocks beside it apart
+        node.parts = [p if isinstance(p, str) or p not in asides else "" if p.name in INLINE else Node(p.name, node) for p in node.parts]
+    order = _in_order(root)
+    if kept:
+        measure(order, set())
     return order
 
 
-def article(root: Node) -> Node:
+def article(order: list[Node]) -> Node:
     """The subtree with the article.
 
     From the node with the largest density sum, go up as long as the parent is at
     least as dense as the thinnest node on the way to the body, so that headings
     and short paragraphs beside it stay; an article element ends the way.
     """
-    order = measure(root)
-    best = max(order, key=lambda n: sum(p.density for p in n.parts if isinstance(p, Node)))
+    best = max(order, key=lambda n: n.total)
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
@@ -192,7 +284,7 @@ def blocks(node: Node) -> list[str]:
 
 
 def main_text(page: str) -> str:
-    return "\n\n".join(blocks(article(parse(page))))
+    return "\n\n".join(blocks(article(drop_asides(parse(page)))))
 
 
 def extract_main_text(pages: DataFrame, source: str = "html") -> DataFrame:

@@ -72,6 +72,24 @@ def test_main_text_of_a_page():
         "Second <one> goes on, with more words in it than a menu has"]
 
 
+LONG = "A sentence of an article made up for the test, with enough words in it to look like prose."
+
+
+@pytest.mark.parametrize("page", [
+    '<p class="notice">Note<p>{0}<p>{0}',
+    '<article><ul><li class="share">Share</ul><p>{0}<p>{0}</article>',
+    '<nav><a href="/">Home</a></nav><div class="content has-sidebar"><p>{0}</p><p>{0}</p></div><footer>Foot</footer>',
+    '<form><nav><a href="/">Home</a></nav><div><p>{0}</p><p>{0}</p></div></form>',
+    '<div><p>{0}</p><p>{0}</p></div><div class="comments"><p>{0} First!</p><p>{0} Second!</p><p>{0} Third!</p></div>'])
+def test_main_text_survives_side_elements(page):
+    assert html_text.main_text(f"<body>{page.format(LONG)}</body>").split("\n\n") == [LONG, LONG]
+
+
+def test_main_text_keeps_the_header_of_an_article():
+    page = f'<body><article><header class="entry-header"><h1>Head</h1></header><p>{LONG}</p></article></body>'
+    assert html_text.main_text(page) == f"Head\n\n{LONG}"
+
+
 def test_main_text_of_odd_pages(spark):
     pages = ["", None, "no tags at all", "<p>open", "<", "<div " * 2000, "<div>" * 3000 + "deep" + "</div>" * 10, "<!-- open", "</p></p>x", "<a b='>c"]
     df = spark.createDataFrame([(i, p, "clash") for i, p in enumerate(pages)], "page_id long, html string, text string")
