@@ -236,26 +236,47 @@ def drop_asides(root: Node) -> list[Node]:
     return order
 
 
-def article(order: list[Node]) -> Node:
-    """The subtree with the article.
+def article(order: list[Node]) -> list[Node]:
+    """The subtrees with the article, in page order.
 
-    From the node with the largest density sum, go up as long as the parent is at
-    least as dense as the thinnest node on the way to the body, so that headings
-    and short paragraphs beside it stay; an article element ends the way.
+    An article element round the densest subtree is taken whole. Otherwise the
+    thinnest node on the way from the densest subtree up to the body (or main
+    element) gives the least density, and each node there that reaches it adds its
+    own densest subtree. The main heading belongs to the article wherever it stands.
     """
-    best = max(order, key=lambda n: n.total)
-    path = [best]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    named = [n for n in path if n.name in ("article", "main")]
-    if named:
-        return named[0]
-    threshold = min(n.density for n in path)
-    for node in path[1:]:
-        if node.density < threshold:
-            break
-        best = node
-    return best
+    root = order[0]
+    at = {node: i for i, node in enumerate(order)}
+    densest: dict[Node, Node] = {}
+    for node in reversed(order):
+        if node.name not in INLINE:
+            below = [densest[p] for p in node.parts if isinstance(p, Node) and p in densest]
+            densest[node] = max([node, *below], key=lambda n: n.total)
+    best = densest[root]
+    way = _way_up(best)
+    marked = {n for n in way if n.name == "article"}
+    if marked:
+        marked = {next(n for n in way if n in marked)}
+    else:
+        top = next((n for n in way if n.name in ("main", "body")), root)
+        least = min(n.density for n in way[:max(way.index(top), 1)])
+        if best is top:
+            # paragraphs right below the body: only the containers among them have to be dense
+            top.parts = [p for p in top.parts if isinstance(p, str) or p.name not in CONTAINERS or p.density >= least]
+            marked = {top}
+        else:
+            rest = [top]
+            while rest:
+                node = rest.pop()
+                if node in marked:
+                    continue
+                if node is not top and node.density >= least:
+                    marked.add(densest[node])
+                if node not in marked:
+                    rest += [p for p in node.parts if isinstance(p, Node) and p in densest]
+    heading = _heading(order, best, set())
+    if heading and marked.isdisjoint(_way_up(heading)):
+        marked.add(heading)
+    return sorted(marked, key=at.__getitem__)
 
 
 def blocks(node: Node) -> list[str]:
@@ -284,7 +305,7 @@ def blocks(node: Node) -> list[str]:
 
 
 def main_text(page: str) -> str:
-    return "\n\n".join(blocks(article(drop_asides(parse(page)))))
+    return "\n\n".join(text for node in article(drop_asides(parse(page))) for text in blocks(node))
 
 
 def extract_main_text(pages: DataFrame, source: str = "html") -> DataFrame:

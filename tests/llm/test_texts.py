@@ -75,6 +75,14 @@ def test_main_text_of_a_page():
 LONG = "A sentence of an article made up for the test, with enough words in it to look like prose."
 
 
+def test_main_text_without_article_element_leaves_out_plain_boilerplate():
+    links = '<div><ul><li><a href="/1">One link</a><li><a href="/2">Another link</a></ul></div>'
+    teaser = '<div><p>Teaser <a href="/3">read more of it</a></p></div>'
+    page = f"<body>{links}<div><h1>Head</h1><div><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div></div>{teaser}{links}</body>"
+    assert html_text.main_text(page).split("\n\n") == ["Head", LONG, "Short.", LONG]
+    assert html_text.main_text(f"<body><h1>Head</h1><p>{LONG}<p>Short.<p>{LONG}</p>{links}{teaser}").split("\n\n") == ["Head", LONG, "Short.", LONG]
+
+
 @pytest.mark.parametrize("page", [
     '<p class="notice">Note<p>{0}<p>{0}',
     '<article><ul><li class="share">Share</ul><p>{0}<p>{0}</article>',
