@@ -192,16 +192,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """One row of each near-duplicate group: the one whose doc_id names the group.
+    """One row of each near-duplicate group: one with its smallest doc_id, or any if it has none.
 
-    Rows that share this doc_id are one document; one of them stays.
+    Rows are told apart by a number of their own, so different texts that share a
+    doc_id or have none all stay.
     """
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    first = staged(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"), "first")
-    repeated = first.groupBy("doc_id").count().where("count > 1").limit(1).count() > 0
-    keys = (first.distinct() if repeated else first).withColumnRenamed("doc_id", "_first")
-    kept = docs.join(keys, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    key = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
+    groups = near_duplicate_groups(rows.select(key.alias("_key"), "text"), shingle, max_bits, "_key")
+    first = groups.where(F.col("_key._row") == F.col("component_id._row")).select("_key._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def near_duplicate_groups_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -68,6 +68,12 @@ def test_dedup_of_odd_rows(odd_docs, no_docs):
     assert simhash_dedup.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_dedup_keeps_different_texts_with_the_same_or_no_id(spark):
+    rows = [(key, " ".join(f"{key}{n}x{i}" for i in range(40)), None, None, None) for key in (None, 1) for n in range(4)] * 2
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert sorted(r.text for r in kept) == sorted({r[1] for r in rows})
+
+
 def test_mix_meets_targets_in_whole_copies(plain_docs, odd_docs, no_docs):
     sizes = {r.doc_id: (r.source, len(WORD.findall(r.text))) for r in plain_docs.collect()}
     rows = source_mix.mix_sources(plain_docs).collect()
