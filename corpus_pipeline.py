@@ -27,8 +27,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled documents are in."""
-    found = identify_languages(docs.select(*COLUMNS), fit_language_net(docs))
+    """Documents in one of the languages that the labelled documents are in; without labels, all that have letters."""
+    net = fit_language_net(docs)
+    if net is None:
+        return docs.select(*COLUMNS).where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs.select(*COLUMNS), net)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*COLUMNS)
 
 

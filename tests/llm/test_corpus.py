@@ -146,6 +146,11 @@ def test_fingerprints_of_edited_texts(spark, odd_docs, tmp_path):
     assert rows[6].fingerprint == rows[7].fingerprint and rows[6].near_next == 1.0
 
 
+def test_language_stage_keeps_texts_when_no_row_has_a_label(spark, plain_docs):
+    docs = plain_docs.withColumn("lang", F.lit(None).cast("string")).withColumn("text", F.when(F.col("doc_id") == 0, "?! 1").otherwise(F.col("text")))
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == plain_docs.count() - 1
+
+
 def test_pipeline_keeps_clean_documents_once(spark, plain_docs, odd_docs, no_docs, tmp_path):
     docs = plain_docs.unionByName(plain_docs.limit(5).withColumn("doc_id", F.col("doc_id") + 1000)).unionByName(odd_docs)
     for name, stage in corpus_pipeline.STAGES:
