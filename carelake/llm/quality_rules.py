@@ -2,26 +2,18 @@
 
 The characters of a text by class and its share of very common words are compared
 with the same shares over all texts of each language, by Jensen-Shannon distance.
-A text that is far from every language is rejected. Short texts say little, so
-they are compared only from a length on.
+The languages and their common words are those of the texts themselves. A text
+that is far from every language is rejected. Short texts say little, so they are
+compared only from a length on, and so does a language with few texts.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.common import WORD_PATTERN, staged, table
 
-# The most common words of each language.
-COMMON_WORDS = {
-    "en": "the of and to in a is that for it as was with be by on not he this are or from at which an",
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus",
-    "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se ce il",
-    "es": "de la que el en y a los del se las por un para con no una su al lo como más pero sus le",
-}
 # Patterns for the characters outside each class. Blanks are a class too, and so are
 # all other characters.
 OUTSIDE = {"upper": r"\P{Lu}+", "point": r"[^.,;:'()\-]+", "symbol": r"[^#*$%&|<>]+"}
@@ -34,6 +26,31 @@ CLASS_GUARD_CHARS = 200
 CLASS_DISTANCE = 0.3
 WORD_GUARD_WORDS = 100
 WORD_DISTANCE = 0.3
+# Common words of each language, and the texts that a language needs to be compared with.
+N_COMMON = 26
+LEAST_TEXTS = 20
+# Stands in the list of a language with fewer words; no word is a blank.
+NO_WORD = " "
+
+
+def _plain(word: Column) -> Column:
+    """A word as it is counted: in lower case, without points and commas at its end."""
+    return F.lower(F.rtrim(word, F.lit(".,")))
+
+
+def common_words(docs: DataFrame) -> dict[str, dict[str, int]]:
+    """The most frequent words over all texts of each language that has enough of them, with their counts."""
+    texts = docs.where("lang is not null and text is not null")
+    langs = [r["lang"] for r in texts.groupBy("lang").count().where(F.col("count") >= LEAST_TEXTS).collect()]
+    if not langs:
+        return {}
+    words = texts.where(F.col("lang").isin(langs)).select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0))).alias("word"))
+    counts = words.groupBy("lang", _plain(F.col("word")).alias("word")).agg(F.count("*").alias("n")).where("word <> ''")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    out: dict[str, dict[str, int]] = {}
+    for r in counts.withColumn("place", place).where(F.col("place") <= N_COMMON).orderBy("lang", "place").collect():
+        out.setdefault(r["lang"], {})[r["word"]] = r["n"]
+    return out
 
 
 def _repeated_words(df: DataFrame) -> DataFrame:
@@ -55,21 +72,21 @@ def _repeated_words(df: DataFrame) -> DataFrame:
     return df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("_hashes", "_sorted", "_starts")
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, common: dict[str, dict[str, int]]) -> DataFrame:
     """Counts of each row's text: words, symbols, repeats, character classes and common words.
 
-    ``classes`` follows ``OUTSIDE`` and ends with blanks and the rest; ``common`` has a count for
-    each of ``COMMON_WORDS`` in turn. A null text counts as empty.
+    ``classes`` follows ``OUTSIDE`` and ends with blanks and the rest; ``common`` has ``N_COMMON``
+    counts for each language of the argument in turn. A null text counts as empty.
     """
     text = F.coalesce("text", F.lit(""))
     df = docs.withColumn("_text", text).withColumn("_words", F.regexp_extract_all("_text", F.lit(WORD_PATTERN), F.lit(0)))
     df = df.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda line: line.rlike(WORD_PATTERN)))
-    every = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
-    df = df.withColumn("_common", F.filter(F.transform("_words", lambda w: F.lower(F.rtrim(w, F.lit(".,")))), lambda w: w.isin(every)))
+    lists = [w for words in common.values() for w in [*words, *[NO_WORD] * (N_COMMON - len(words))]]
+    every = sorted({NO_WORD, *lists})
+    df = df.withColumn("_common", F.filter(F.transform("_words", _plain), lambda w: w.isin(every)))
     df = _repeated_words(df)
     known = F.array(*[F.length(F.regexp_replace("_text", pattern, "")) for pattern in OUTSIDE.values()])
     tally = lambda w: F.size("_common") - F.size(F.array_remove("_common", w))
-    lists = [w for words in COMMON_WORDS.values() for w in words.split()]
     df = df.withColumn("_known", known).withColumn("_tally", F.map_from_arrays(F.array_distinct("_common"), F.transform(F.array_distinct("_common"), tally)))
     word_chars = F.length(F.array_join("_words", ""))
     rest = word_chars - F.aggregate("_known", F.lit(0), lambda total, x: total + x)
@@ -78,28 +95,23 @@ def measure(docs: DataFrame) -> DataFrame:
         F.get(F.col("_known"), F.lit(len(OUTSIDE) - 1)).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
         F.concat("_known", F.array(F.length("_text") - word_chars, rest)).alias("classes"),
-        F.when(F.size("_tally") == 0, F.array_repeat(F.lit(0), len(lists))).otherwise(
-            F.transform(F.lit(lists), lambda w: F.coalesce(F.element_at("_tally", w), F.lit(0)))).alias("common"))
+        F.when(F.size("_tally") == 0, F.array_repeat(F.lit(0), len(lists) or 1)).otherwise(
+            F.transform(F.lit(lists or [NO_WORD]), lambda w: F.coalesce(F.element_at("_tally", w), F.lit(0)))).alias("common"))
 
 
-def language_references(measured: DataFrame, lang: str = "lang") -> list[tuple[list[float], list[float]]]:
+def language_references(measured: DataFrame, common: dict[str, dict[str, int]]) -> dict[str, tuple[list[float], list[float]]]:
     """Shares of character classes and of its common words over all texts of each language."""
-    width = N_CLASSES
-    sizes = [len(words.split()) for words in COMMON_WORDS.values()]
-    sums = [F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(width)]
-    sums += [F.sum(F.get("common", F.lit(i))).alias(f"w{i}") for i in range(sum(sizes))]
-    rows = {r[lang]: r for r in measured.where(F.col(lang).isin(list(COMMON_WORDS))).groupBy(lang).agg(*sums, F.sum("n_words").alias("n")).collect()}
-    out = []
-    for k, name in enumerate(COMMON_WORDS):
-        row = rows.get(name)
-        if row and row["n"]:
-            chars = [row[f"c{i}"] for i in range(width)]
-            own = [row[f"w{i}"] / row["n"] if sum(sizes[:k]) <= i < sum(sizes[:k + 1]) else 0.0 for i in range(sum(sizes))]
-            out.append(([c / sum(chars) for c in chars], own))
+    sums = [F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(N_CLASSES)]
+    rows = {r["lang"]: r for r in measured.where(F.col("lang").isin(list(common))).groupBy("lang").agg(*sums, F.sum("n_words").alias("n")).collect()}
+    out = {}
+    for lang, words in common.items():
+        chars = [rows[lang][f"c{i}"] for i in range(N_CLASSES)]
+        own = [n / rows[lang]["n"] for n in words.values()]
+        out[lang] = [c / sum(chars) for c in chars], own + [0.0] * (N_COMMON - len(own))
     return out
 
 
-def _divergence(shares: Column, reference: list[float]) -> Column:
+def _divergence(shares: Column, reference: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) of two histograms given as arrays of shares."""
 
     def term(p: Column, q: Column) -> Column:
@@ -107,49 +119,48 @@ def _divergence(shares: Column, reference: list[float]) -> Column:
         part = lambda x: F.when(x > 0, x * F.log2(x / middle)).otherwise(0.0)
         return (part(p) + part(q)) / 2
 
-    terms = F.zip_with(shares, F.lit(reference), term)
+    terms = F.zip_with(shares, reference, term)
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda total, x: total + x)))
 
 
-def judge(measured: DataFrame, references: list[tuple[list[float], list[float]]]) -> DataFrame:
+def judge(measured: DataFrame, references: dict[str, tuple[list[float], list[float]]]) -> DataFrame:
     """Append ``base_failed``, the distances to the nearest language and ``kept``.
 
     A text fails the base rules with fewer than ten words or over a fifth of them
-    in repeated windows. Without any reference only the base rules count.
+    in repeated windows. Only the base rules count for a text whose language is
+    not given or has no reference.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     n_chars = F.aggregate("classes", F.lit(0), lambda total, x: total + x)
     df = measured.withColumn("base_failed", failed).withColumn("_chars", n_chars)
     df = df.withColumn("_classes", F.transform("classes", lambda x: x / F.greatest(F.col("_chars"), F.lit(1))))
-    parts, at = [], 0
-    for words in COMMON_WORDS.values():
-        parts.append((at, len(words.split())))
-        at += parts[-1][1]
-    distances = []
-    for chars, own in references:
-        start, size = next(p for p in parts if any(own[p[0]:p[0] + p[1]])) if any(own) else parts[0]
-        shares = F.transform(F.slice("common", start + 1, size), lambda x: x / F.greatest(F.col("n_words"), F.lit(1)))
-        rest = lambda a: F.concat(a, F.array(F.greatest(F.lit(0.0), 1 - F.aggregate(a, F.lit(0.0), lambda total, x: total + x))))
-        reference = own[start:start + size]
-        distances.append((_divergence(F.col("_classes"), chars), _divergence(rest(shares), [*reference, max(0.0, 1 - sum(reference))])))
-    nearest = lambda k: reduce(lambda a, b: F.least(a, b), [d[k] for d in distances]) if distances else F.lit(0.0)
+    rest = lambda a: F.concat(a, F.array(F.greatest(F.lit(0.0), 1 - F.aggregate(a, F.lit(0.0), lambda total, x: total + x))))
+    distances = [(F.lit(0.0), F.lit(0.0))]
+    if references:
+        shares = lambda k: F.transform(F.slice("common", k * N_COMMON + 1, N_COMMON), lambda x: x / F.greatest(F.col("n_words"), F.lit(1)))
+        distances = [(_divergence(F.col("_classes"), F.lit(chars)), _divergence(rest(shares(k)), F.lit([*own, max(0.0, 1 - sum(own))])))
+                     for k, (chars, own) in enumerate(references.values())]
+    nearest = lambda k: F.array_min(F.array(*[d[k] for d in distances]))
     df = df.withColumn("class_distance", nearest(0)).withColumn("word_distance", nearest(1))
     like = (F.col("_chars") < CLASS_GUARD_CHARS) | (F.col("class_distance") <= CLASS_DISTANCE)
     like &= (F.col("n_words") < WORD_GUARD_WORDS) | (F.col("word_distance") <= WORD_DISTANCE)
+    like |= ~F.coalesce(F.col("lang").isin(list(references)), F.lit(False))
     return df.withColumn("kept", ~F.col("base_failed") & like).drop("_chars", "_classes", "classes", "common")
 
 
 def apply_quality_rules(docs: DataFrame, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Counts, distances and verdicts of every row of ``docs`` (text, lang), beside its ``carried`` columns.
 
-    Texts are read once; their counts are written to shared storage, and serve both
-    for the references of the languages and for the verdicts. A null text counts as
+    Texts are read twice: for the common words of each language, and for the counts.
+    These are written to shared storage, and serve both for the references of the
+    languages and for the verdicts. A null text counts as
     empty and fails. Repeated rows are judged alike; no rows give no rows. Other
     columns are ignored.
     """
-    measured = measure(docs.select(*dict.fromkeys([*carried, "text", "lang"])))
+    common = common_words(docs)
+    measured = measure(docs.select(*dict.fromkeys([*carried, "text", "lang"])), common)
     measured = staged(measured.drop(*({"text"} - {*carried})), "measured")
-    return judge(measured, language_references(measured)).drop(*({"lang"} - {*carried}))
+    return judge(measured, language_references(measured, common)).drop(*({"lang"} - {*carried}))
 
 
 def quality_rules_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def test_quality_measures_equal_plain_counts(plain_docs, odd_docs, no_docs):
         return (len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(repeated))
 
     twice = plain_docs.limit(20).withColumn("text", F.concat("text", F.lit("\n#|"), "text", F.lit("\n"), "text"))
-    for r in quality_rules.measure(odd_docs.unionByName(twice).unionByName(plain_docs.limit(20))).collect():
+    for r in quality_rules.measure(odd_docs.unionByName(twice).unionByName(plain_docs.limit(20)), {}).collect():
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == plain(r.text)
     judged = quality_rules.apply_quality_rules(odd_docs).collect()
     assert len(judged) == 12 and not any(r.kept for r in judged if r.n_words < 10)
@@ -115,6 +115,14 @@ def test_quality_rules_reject_what_no_language_looks_like(spark, plain_docs):
     assert not rows[1000].base_failed and not rows[1000].kept
 
 
+def test_quality_rules_keep_clean_texts_of_any_language(spark, plain_docs):
+    words = "kissa ja koira on se ei että hän oli mutta kuin niin myös talo piha lapsi".split()
+    text = lambda n: " ".join(random.Random(n).choices(words, k=150))  # made up for the test
+    rows = [(2000 + n, text(n), "fi" if n < 40 else None if n < 45 else "et", "a", None) for n in range(50)]
+    judged = quality_rules.apply_quality_rules(plain_docs.unionByName(spark.createDataFrame(rows, DOCUMENTS))).where("doc_id >= 2000")
+    assert judged.where("kept or base_failed").count() == 50 and judged.where("kept").count() >= 45
+
+
 def test_sketches_estimate_sets(spark):
     text = lambda lo, hi: " ".join(f"w{i}" for i in range(lo, hi))
     df = spark.createDataFrame([(text(0, 1000), text(500, 1500)), ("a b", "a b"), ("", None), (text(0, 50), text(25, 50))], "a string, b string")
