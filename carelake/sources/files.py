@@ -1,8 +1,7 @@
 """File ingestion: delimited text, per-site roster files, drifting deliveries, archives, workbooks.
 
-Text files are read whole with the ``binaryFile`` source and decoded in the
-JVM (``decode``), so the exact line order of each file is known without
-relying on task ordering; splitting lines and fields are array expressions.
+Text files are read line by line in blocks, so a large one is shared among
+tasks; each line gets its number in the file from the lines counted per block.
 Archives and workbooks need Python's ``zipfile`` and XML parsing; they run in
 ``mapInPandas`` on the executors, one file per task, so the work scales with
 the number of files and nothing passes through the driver.
@@ -20,7 +19,7 @@ from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,20 +51,25 @@ def delimited_scan(spark: SparkSession, path: str, schema: T.StructType | str |
     return reader.csv(path)
 
 
-def whole_text_files(spark: SparkSession, path: str, encoding: str = "UTF-8", glob: str | None = None) -> DataFrame:
-    """One row per file: ``source_file`` (the file name) and ``text`` decoded in the JVM."""
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(path)
-    return df.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("source_file"),
-                     F.decode(F.col("content"), encoding).alias("text"))
+def numbered_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
+    """Lines of every file, and its header.
 
-
-def file_lines(text: Column) -> Column:
-    """Lines of a file's text; a single final line break does not start an empty line."""
-    body = F.regexp_replace(text, r"\r?\n$", "")
-    return F.split(body, r"\r?\n")
+    The first has ``_path``, ``_line``, ``_no`` (0 for the header) and ``_n`` (lines of the file),
+    the second ``_path``, ``source_file`` (the file name) and ``_header``. The encoding must write
+    a line break as the one byte that ASCII has for it.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), "value")
+    # ids grow by one from line to line of a block
+    blocks = raw.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
+    file = Window.partitionBy("_path")
+    before = F.sum("_lines").over(file.orderBy("_block")) - F.col("_lines")
+    blocks = blocks.select("_path", "_block", (before - F.col("_first")).alias("_shift"), F.sum("_lines").over(file).alias("_n"))
+    line = F.regexp_replace(F.decode(F.col("value").cast("binary"), encoding), r"\r$", "")
+    lines = raw.join(F.broadcast(blocks), ["_path", "_block"]).select("_path", line.alias("_line"), (F.col("_id") + F.col("_shift")).alias("_no"), "_n")
+    headers = lines.where("_no = 0").select("_path", F.regexp_extract("_path", r"([^/]+)$", 1).alias("source_file"), F.col("_line").alias("_header"))
+    return lines, headers
 
 
 def fold_header(c: Column) -> Column:
@@ -78,18 +82,6 @@ def _fold_py(name: str) -> str:
     return re.sub(r"[\s\-_]", "", name.strip().lower().translate(table))
 
 
-def explode_lines(files: DataFrame) -> DataFrame:
-    """One row per element of ``_data``, keeping the other (small) columns.
-
-    Header and period are computed before the explode and the whole-file
-    columns are gone by then, so each output row carries only its own line;
-    otherwise every line would copy the entire file (memory quadratic in the
-    file size).
-    """
-    keep = [c for c in files.columns if c != "_data"]
-    return files.select(*keep, F.explode("_data").alias("_line"))
-
-
 def roster_trailer_scan(spark: SparkSession, path: str, columns: Sequence[str], sep: str = ";",
                         encoding: str = "ISO-8859-1", trailer_lines: int = 2) -> DataFrame:
     """Stack per-site files dropping the header and exactly the last ``trailer_lines`` of each.
@@ -98,13 +90,12 @@ def roster_trailer_scan(spark: SparkSession, path: str, columns: Sequence[str],
     one that looks like a footer, and a file of only header and trailer gives
     no rows.
     """
-    files = whole_text_files(spark, path, encoding).select("source_file", file_lines(F.col("text")).alias("_lines"))
-    n = F.size("_lines")
-    data = F.slice(F.col("_lines"), 2, F.greatest(n - 1 - trailer_lines, F.lit(0)))
-    header = F.transform(F.split(F.get(F.col("_lines"), 0), sep), lambda h: fold_header(h))
-    # column positions are resolved once per file, before its lines are exploded
+    lines, headers = numbered_lines(spark, path, encoding)
+    header = F.transform(F.split("_header", sep), lambda h: fold_header(h))
+    # column positions are resolved once per file
     positions = [F.array_position(header, F.lit(_fold_py(c))).cast("int").alias(f"_pos{i}") for i, c in enumerate(columns)]
-    rows = explode_lines(files.select("source_file", *positions, data.alias("_data")))
+    data = lines.where((F.col("_no") > 0) & (F.col("_no") < F.col("_n") - trailer_lines))
+    rows = data.join(F.broadcast(headers.select("_path", "source_file", *positions)), "_path")
     fields = F.split(F.col("_line"), sep)
     return rows.select("source_file", *[F.get(fields, F.col(f"_pos{i}") - 1).alias(c) for i, c in enumerate(columns)])
 
@@ -118,17 +109,17 @@ def conform_roster_deliveries(spark: SparkSession, path: str, sep: str = ";", en
     hyphens; a missing flag column gives 0 and a missing text column null. The
     period (the 15th) comes from the file name.
     """
-    files = whole_text_files(spark, path, encoding).select("source_file", file_lines(F.col("text")).alias("_lines"))
-    header = F.transform(F.split(F.get(F.col("_lines"), 0), sep), lambda h: fold_header(h))
-    data = F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
+    lines, headers = numbered_lines(spark, path, encoding)
+    header = F.transform(F.split("_header", sep), lambda h: fold_header(h))
     period = F.make_date(F.regexp_extract("source_file", period_pattern, 1).cast("int"),
                          F.regexp_extract("source_file", period_pattern, 2).cast("int"), F.lit(15))
-    # each column's position in the file's header, found once per file before the lines are exploded
+    # each column's position in the file's header, found once per file
     positions = []
     for col, names in synonyms.items():
         pos = F.coalesce(*[F.nullif(F.array_position(header, F.lit(_fold_py(n))), F.lit(0)) for n in names])
         positions.append(pos.cast("int").alias(f"_pos_{col}"))
-    rows = explode_lines(files.select("source_file", period.alias("period"), *positions, data.alias("_data")))
+    found = headers.select("_path", "source_file", period.alias("period"), *positions)
+    rows = lines.where("_no > 0").join(F.broadcast(found), "_path")
     fields = F.split(F.col("_line"), sep)
     cols = {col: F.when(F.col(f"_pos_{col}").isNotNull(), F.get(fields, F.col(f"_pos_{col}") - 1))
             for col in synonyms}

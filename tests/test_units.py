@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carelake.functions import dates, text
 from carelake.operators import aggregation, cleaning, loading, relational
 from carelake.plans import chronic, deliveries, sheets
+from carelake.sources import files
 from carelake.sources import sheets as sheet_source
 
 
@@ -184,3 +185,21 @@ def test_code_mapping(spark):
     assert one(spark, cleaning.map_codes(F.col("x"), m), value="Z") is None
     assert one(spark, cleaning.map_codes(F.col("x"), m, keep_unknown=True), value="Z") == "Z"
     assert cleaning.header_name("Año-Nacimiento ") == "ano_nacimiento"
+
+
+def test_large_delivery_files_are_read_by_several_tasks(spark, tmp_path):
+    """Blocks of 1 kB stand for those of a large file; the names are made up."""
+    header, names = "patient_id;first_name", [f"{i};Ñusta {i}" for i in range(500)]
+    for site in "ab":
+        (tmp_path / f"{site}.txt").write_bytes("\r\n".join([header, *names, "TOTAL;500", " " * 40, ""]).encode("latin-1"))
+    (tmp_path / "none.txt").write_bytes(f"{header}\nTOTAL;0\n \n".encode("latin-1"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, "1000")
+        rows = files.roster_trailer_scan(spark, str(tmp_path), ["first_name", "patient_id"])
+        assert rows.rdd.getNumPartitions() > 3
+        assert sorted((r.source_file, f"{r.patient_id};{r.first_name}") for r in rows.collect()) == sorted((f"{s}.txt", n) for s in "ab" for n in names)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
