@@ -1,9 +1,8 @@
-"""The day's visit extract from the operational database, split into parallel key ranges.
+"""The day's visit extract from the operational database, read in parallel key ranges.
 
 ``day_extract`` is the job against a live database (``jdbc_scan`` then
-``jdbc_write``). ``day_extract_ranges`` states the same extract over the
-warehouse copy of the feed: the day's rows tagged with the key range each
-would be read in, so the split can be checked for balance and completeness.
+``jdbc_write``). ``day_rows`` is the same extract from the warehouse copy of
+the feed.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.dates import DateLike, to_date, ts_lit
 from carelake.plans.schedule import DEFAULT_RUN_DATE
-from carelake.sources.jdbc import jdbc_bounds, jdbc_scan, jdbc_write, range_id
+from carelake.sources.jdbc import jdbc_bounds, jdbc_scan, jdbc_write
 from carelake.sources.warehouse import Tables
 
 EXTRACT_COLUMNS = ("encounter_id", "ts", "order_no", "site_code", "patient_id", "clinician_id", "service_code",
@@ -41,14 +40,12 @@ def day_extract(spark: SparkSession, source_url: str, source_table: str, target_
     return rows.count()
 
 
-def day_extract_ranges(encounters: DataFrame, run_date: DateLike, ranges: int = 16) -> DataFrame:
-    """The day's rows with the index of the key range that reads each of them."""
+def day_rows(encounters: DataFrame, run_date: DateLike) -> DataFrame:
+    """The day's rows of the warehouse copy."""
     d = to_date(run_date)
-    day = encounters.where((F.col("loaded_at") >= ts_lit(d)) & (F.col("loaded_at") < ts_lit(d + dt.timedelta(days=1))))
-    bounds = day.agg(F.min("encounter_id").alias("lo"), F.max("encounter_id").alias("hi")).first()
-    lo, hi = (bounds["lo"], bounds["hi"]) if bounds["lo"] is not None else (0, 0)
-    return day.select(*EXTRACT_COLUMNS, range_id(F.col("encounter_id"), int(lo), int(hi), ranges).alias("range_id"))
+    day = (F.col("loaded_at") >= ts_lit(d)) & (F.col("loaded_at") < ts_lit(d + dt.timedelta(days=1)))
+    return encounters.where(day).select(*EXTRACT_COLUMNS)
 
 
 def operational_db_extract_query(spark: SparkSession, root: str, run_date: DateLike = DEFAULT_RUN_DATE) -> DataFrame:
-    return day_extract_ranges(Tables(spark, root).encounters, run_date)
+    return day_rows(Tables(spark, root).encounters, run_date)

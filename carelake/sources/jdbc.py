@@ -2,56 +2,23 @@
 
 A day's extract is read as ``numPartitions`` disjoint ranges of a numeric key,
 each range one task and one query, so the extract parallelises across
-executors instead of pulling one result set through one connection. The
-ranges follow Spark's JDBC partitioning: the first range also takes nulls and
-keys below the lower bound, the last keys above the upper bound.
+executors instead of pulling one result set through one connection. Spark
+makes the ranges from the bounds of the key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 WRITE_BATCH_ROWS = 20_000
 
 
-def range_bounds(lower: int, upper: int, n: int) -> list[int]:
-    """The n - 1 inner boundaries splitting ``[lower, upper]`` into ``n`` ranges of equal stride."""
-    if n <= 1 or upper <= lower:
-        return []
-    stride = (upper - lower) / n
-    return [int(lower + stride * i) for i in range(1, n)]
-
-
-def range_predicates(column: str, lower: int, upper: int, n: int) -> list[str]:
-    """SQL predicates of the ranges; together they cover every row exactly once."""
-    b = range_bounds(lower, upper, n)
-    if not b:
-        return ["1 = 1"]
-    preds = [f"{column} < {b[0]} OR {column} IS NULL"]
-    preds += [f"{column} >= {lo} AND {column} < {hi}" for lo, hi in zip(b, b[1:])]
-    preds.append(f"{column} >= {b[-1]}")
-    return preds
-
-
-def range_id(col: Column, lower: int, upper: int, n: int) -> Column:
-    """Index of the range a key falls in, matching ``range_predicates``."""
-    b = range_bounds(lower, upper, n)
-    out = F.lit(0)
-    for i, bound in enumerate(b, start=1):
-        out = F.when(col >= bound, i).otherwise(out)
-    return F.when(col.isNull(), 0).otherwise(out).cast("int")
-
-
 def jdbc_scan(spark: SparkSession, url: str, query: str, partition_column: str, lower: int, upper: int,
               num_partitions: int, properties: dict[str, str] | None = None, fetch_size: int = 10_000) -> DataFrame:
     """Read a SQL result in parallel ranges of ``partition_column``."""
     props = {"fetchsize": str(fetch_size), **(properties or {})}
-    return spark.read.jdbc(url, f"({query}) extract", predicates=range_predicates(partition_column, lower, upper,
-                                                                                   num_partitions),
-                           properties=props)
+    return spark.read.jdbc(url, f"({query}) extract", column=partition_column, lowerBound=lower, upperBound=upper,
+                           numPartitions=num_partitions, properties=props)
 
 
 def jdbc_bounds(spark: SparkSession, url: str, query: str, column: str,
@@ -68,8 +35,3 @@ def jdbc_write(df: DataFrame, url: str, table: str, mode: str = "append", batch_
     out = df.coalesce(num_partitions) if num_partitions else df
     (out.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", batch_rows)
      .options(**(properties or {})).mode(mode).save())
-
-
-def partition_sizes(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Row counts per range, to check how even a split is."""
-    return df.groupBy(*by).count()

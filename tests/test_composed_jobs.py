@@ -1,11 +1,13 @@
 """Jobs without a reference statement: invariants that must hold."""
 
 import os
+from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
 from carelake.plans import billing, chronic, extract
 from carelake.plans.schedule import DEFAULT_AS_OF, DEFAULT_RUN_DATE
+from carelake.sources import jdbc
 from carelake.sources.warehouse import Tables
 
 
@@ -26,12 +28,19 @@ def test_billing_fact_keeps_one_row_per_line(spark, root):
     assert bad.count() == 0
 
 
-def test_extract_ranges_cover_the_day_once(spark, root):
+def test_extract_is_the_day_s_rows(spark, root):
     out = extract.operational_db_extract_query(spark, root)
     t = Tables(spark, root).encounters
-    day = t.where(F.to_date("loaded_at") == F.lit(DEFAULT_RUN_DATE))
-    assert out.count() == day.count()
-    assert out.where(F.col("range_id").isNull() | (F.col("range_id") < 0) | (F.col("range_id") > 15)).count() == 0
+    day = t.where(F.to_date("loaded_at") == F.lit(DEFAULT_RUN_DATE)).select(*extract.EXTRACT_COLUMNS)
+    assert out.columns == day.columns and out.count() == day.count() > 0
+    assert out.exceptAll(day).count() == 0
+
+
+def test_database_reads_leave_the_ranges_to_spark():
+    reader = Mock()
+    jdbc.jdbc_scan(reader, "jdbc:x", "SELECT 1", "encounter_id", 5, 90, 4)
+    given = reader.read.jdbc.call_args.kwargs
+    assert (given["column"], given["lowerBound"], given["upperBound"], given["numPartitions"]) == ("encounter_id", 5, 90, 4)
 
 
 def test_chronic_monthly_writes_seven_tables(spark, root, scratch_dir):
