@@ -29,8 +29,8 @@ SCALE = 1_000_000
 # A phrase is part of a longer one if that has this percentage of its occurrences.
 ABSORBED_PERCENT = 50
 # Bytes of text that are counted together before Spark adds up the counts.
-CHUNK = 8 << 20
-# Size of the table of found phrases that every task gets: fixed, whatever is found.
+CHUNK = 2 << 20
+# Size of the table of found phrases of all lengths that every task gets: fixed, whatever is found.
 FILTER_BITS = 1 << 28
 FILTER_BLOCK = 1 << 20
 _END = b"."  # ends a piece; never inside a word
@@ -132,8 +132,8 @@ def _is_in(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def _found_table(hashes: DataFrame) -> np.ndarray:
-    """Table of all hashes, as bits. Its size is fixed, so it can be sent to every task."""
+def _add_found(found: np.ndarray, hashes: DataFrame) -> None:
+    """Add all hashes to the table of found phrases. Its size is fixed, so it can be sent to every task."""
     spots = hashes.select(F.explode(F.array(*_spots(F.col("hash")))).alias("spot")).distinct()
 
     def block(rows):
@@ -142,11 +142,9 @@ def _found_table(hashes: DataFrame) -> np.ndarray:
         return rows[["block"]].head(1).assign(bits=np.packbits(bits, bitorder="little").tobytes())
 
     blocks = spots.withColumn("block", (F.col("spot") / FILTER_BLOCK).cast("int")).groupBy("block").applyInPandas(block, "block int, bits binary")
-    found = np.zeros(FILTER_BITS // 8, np.uint8)
     for r in blocks.toLocalIterator():
         at = r["block"] * FILTER_BLOCK // 8
-        found[at:at + FILTER_BLOCK // 8] = np.frombuffer(r["bits"], np.uint8)
-    return found
+        found[at:at + FILTER_BLOCK // 8] |= np.frombuffer(r["bits"], np.uint8)
 
 
 def _mined(texts: DataFrame, length: int, least: int, shards: int, found) -> DataFrame:
@@ -165,8 +163,8 @@ def _mined(texts: DataFrame, length: int, least: int, shards: int, found) -> Dat
     return counts.groupBy("shard", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash")
 
 
-def _counted(texts: DataFrame, tables: dict) -> DataFrame:
-    """(lang, words, phrase, n) over the whole corpus: all words, and the phrases in the table of their length.
+def _counted(texts: DataFrame, longest: int, found) -> DataFrame:
+    """(lang, words, phrase, n) over the whole corpus: all words, and the longer phrases that are in the table.
 
     The row with 0 words has the number of all words of its language.
     """
@@ -180,8 +178,8 @@ def _counted(texts: DataFrame, tables: dict) -> DataFrame:
                     phrases = Phrases(chunk)
                     words = phrases.words
                     yield _rows(lang, 0, [b""], [np.count_nonzero(phrases.ids)])
-                    for length in (1, *tables):
-                        first, counts = phrases.count(phrases.places(length, tables[length].value if length > 1 else None), length)
+                    for length in range(1, longest + 1):
+                        first, counts = phrases.count(phrases.places(length, found.value), length)
                         yield _rows(lang, length, [b" ".join(words[i:i + length]) for i in first.tolist()], counts)
 
     counts = texts.mapInArrow(run, "lang string, words int, phrase string, n bigint")
@@ -206,11 +204,11 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, s
     ignored; no rows give no rows.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    context, tables = docs.sparkSession.sparkContext, {}
+    found, sent = np.zeros(FILTER_BITS // 8, np.uint8), None
     for length in range(2, longest + 1):
-        mined = _mined(texts, length, math.ceil(least / shards), shards, tables.get(length - 1))
-        tables[length] = context.broadcast(_found_table(mined))
-    return staged(_counted(texts, tables).where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
+        _add_found(found, _mined(texts, length, math.ceil(least / shards), shards, sent))
+        sent = docs.sparkSession.sparkContext.broadcast(found)
+    return staged(_counted(texts, longest, sent).where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
 
 
 def _inner_phrases(words: int, length: int) -> list[Column]:
