@@ -6,6 +6,9 @@ is the encoding of the pair's bytes. So one pass over the bytes can follow every
 token that may still be under way; once all of them agree on what came before,
 those tokens are final and are emitted. The sets of tokens under way are the
 states of a deterministic transducer, built only as texts ask for them.
+
+Texts repeat most of their words, so a batch of texts is first taken apart into
+its different words, and each of these goes through the transducer once.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ from __future__ import annotations
 import base64
 import codecs
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +32,14 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _BLANK = r"\t-\r \x85\xa0  -     　"
 SPLIT_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_BLANK}\p{{L}}\p{{N}}]+"
                  rf"|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
-# Entries after which a worker's tables start afresh; this bounds memory, not results.
-MAX_STATES = 300_000
-MAX_PIECES = 350_000
-MAX_UNITS = 150_000
+# Moves and words that a worker keeps; they bound memory, not results.
+MAX_MOVES = 300_000
+MAX_WORDS = 300_000
+MAX_PAIRS = 600_000
+# Undecided steps after which the transducer looks for tokens to emit, and rows and bytes handled at once.
+LOOKAHEAD = 64
+SLICE_ROWS = 2000
+DECODED_AT_ONCE = 1 << 16
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -39,15 +47,32 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
 
 
 class MergeTable:
-    """What the ranks say about single tokens and neighbouring pairs of tokens."""
+    """What the ranks say about single tokens and neighbouring pairs of tokens.
+
+    The tokens' bytes form a trie with its root at node 0: ``after`` leads from a
+    node and a byte to the next node, ``ends`` has the token that ends at a node.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.pieces = {rank: piece for piece, rank in ranks.items()}
-        self.open = {piece[:n] for piece in ranks for n in range(1, len(piece))}
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._edges: dict[tuple[int, int], list[int]] = {}
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[int, bool] = {}
+        self.after: dict[int, int] = {}
+        self.ends: list[int] = [-1]
+        self.open = bytearray(1)
+        for piece, rank in ranks.items():
+            node = 0
+            for byte in piece:
+                self.open[node] = 1
+                step = node << 8 | byte
+                node = self.after.get(step, 0)
+                if not node:
+                    node = self.after[step] = len(self.ends)
+                    self.ends.append(-1)
+                    self.open.append(0)
+            self.ends[node] = rank
 
     def halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens that merge into this one; None for a byte or a token no merge reaches."""
@@ -72,91 +97,122 @@ class MergeTable:
             self._edges[token, side] = [*(self.edge(halves[side], side) if halves else []), token]
         return self._edges[token, side]
 
-    def stays_apart(self, left: int, right: int) -> bool:
+    def follows(self, before: int, token: int) -> bool:
+        """Whether merging can end in ``token`` right after the token ``before`` (-1: at the start)."""
+        pair = (before + 1) << 32 | token
+        known = self._pairs.get(pair)
+        if known is None:
+            known = self.reachable(token) and (before < 0 or self._stay_apart(before, token))
+            if len(self._pairs) >= MAX_PAIRS:
+                self._pairs = _newer_half(self._pairs)
+            self._pairs[pair] = known
+        return known
+
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens ends in just these two tokens.
 
         Both ends grow in the order of ranks. The border falls if at some moment
         the tokens beside it merge before either of them grows.
         """
-        known = self._pairs.get((left, right))
-        if known is None:
-            a, b = self.edge(left, 1), self.edge(right, 0)
-            i = j = 0
-            never = len(self.ranks)
-            while True:
-                grows_left = a[i + 1] if i + 1 < len(a) else never
-                grows_right = b[j + 1] if j + 1 < len(b) else never
-                across = self.ranks.get(self.pieces[a[i]] + self.pieces[b[j]], never)
-                if across < grows_left and across <= grows_right and across < never:
-                    known = False
-                    break
-                if grows_left == grows_right == never:
-                    known = True
-                    break
-                if grows_left <= grows_right:
-                    i += 1
-                else:
-                    j += 1
-            if len(self._pairs) >= 4 * MAX_STATES:
-                self._pairs.clear()
-            self._pairs[left, right] = known
-        return known
+        a, b = self.edge(left, 1), self.edge(right, 0)
+        i = j = 0
+        never = len(self.ranks)
+        while True:
+            grows_left = a[i + 1] if i + 1 < len(a) else never
+            grows_right = b[j + 1] if j + 1 < len(b) else never
+            across = self.ranks.get(self.pieces[a[i]] + self.pieces[b[j]], never)
+            if across < grows_left and across <= grows_right and across < never:
+                return False
+            if grows_left == grows_right == never:
+                return True
+            if grows_left <= grows_right:
+                i += 1
+            else:
+                j += 1
+
+
+def _newer_half(known: dict) -> dict:
+    return dict(islice(known.items(), len(known) // 2, None))
 
 
 class Transducer:
     """Deterministic transducer from bytes to tokens, with states made on demand.
 
-    A state stands for the tokens under way: for each its bytes so far, the token
-    before it, and the tokens decided on that path but not on all paths. It is
-    kept as a dict from the next byte to the next state and the tokens emitted;
-    under ``PATHS`` it holds what it stands for.
+    A state stands for the tokens under way: for each the trie node of its bytes so
+    far and the token before it. A move says from which path each path of the new
+    state comes, and which token it ends. Tokens are read off backwards once all
+    paths come from one. Each such pair is one number (``HIGH`` separates its halves,
+    the token plus 1 is below), which keeps Python's garbage collector out of the tables.
     """
 
-    PATHS = -1
-    START = ((b"", -1, ()),)
+    HIGH = 32
+    LOW = (1 << HIGH) - 1
 
     def __init__(self, merges: MergeTable):
         self.merges = merges
         self._reset()
 
     def _reset(self) -> None:
-        self.start: dict = {self.PATHS: self.START}
-        self.states = {self.START: self.start}
-
-    def _move(self, state: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
-        merges, paths = self.merges, []
-        for begun, before, pending in state[self.PATHS]:
-            grown = begun + bytes((byte,))
-            if grown in merges.open:
-                paths.append((grown, before, pending))
-            token = merges.ranks.get(grown)
-            if token is not None and merges.reachable(token) and (before < 0 or merges.stays_apart(before, token)):
-                paths.append((b"", token, (*pending, token)))
-        agreed = 0
-        first = paths[0][2]
-        while agreed < len(first) and all(p[2][agreed:agreed + 1] == first[agreed:agreed + 1] for p in paths):
-            agreed += 1
-        key = tuple((begun, before, pending[agreed:]) for begun, before, pending in paths)
-        state[byte] = self.states.setdefault(key, {self.PATHS: key}), first[:agreed]
-        return state[byte]
+        self.paths: list[tuple[int, ...]] = [(0,)]
+        self.states = {self.paths[0]: 0}
+        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+
+    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        merges = self.merges
+        after, ends, open_ = merges.after, merges.ends, merges.open
+        paths, back, ended = [], [], -1
+        for i, path in enumerate(self.paths[state]):
+            node = after.get(path >> self.HIGH << 8 | byte)
+            if node is None:
+                continue
+            before = path & self.LOW
+            if open_[node]:
+                paths.append(node << self.HIGH | before)
+                back.append(i << self.HIGH)
+            # only one token can end here, whatever follows
+            if ended < 0 and ends[node] >= 0 and merges.follows(before - 1, ends[node]):
+                ended = i << self.HIGH | ends[node] + 1
+        paths.append(ended & self.LOW)
+        back.append(ended)
+        key = tuple(paths)
+        new = self.states.setdefault(key, len(self.paths))
+        if new == len(self.paths):
+            self.paths.append(key)
+        move = self.moves[state << 8 | byte] = new, tuple(back)
+        return move
+
+    def _tokens(self, steps: list[tuple[int, ...]], path: int) -> list[int]:
+        out = []
+        for back in reversed(steps):
+            move = back[path]
+            path = move >> self.HIGH
+            if token := move & self.LOW:
+                out.append(token - 1)
+        return out[::-1]
 
     def encode(self, piece: bytes) -> list[int]:
         """Tokens of one piece of the split pattern."""
         whole = self.merges.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) > MAX_STATES:
+        if len(self.moves) > MAX_MOVES:
             self._reset()
         out: list[int] = []
-        state = self.start
+        steps: list[tuple[int, ...]] = []
+        state, known = 0, self.moves.get
         for byte in piece:
-            state, emitted = state.get(byte) or self._move(state, byte)
-            if emitted:
-                out += emitted
-        for begun, _, pending in state[self.PATHS]:
-            if not begun:
-                out += pending
-        return out
+            state, back = known(state << 8 | byte) or self._move(state, byte)
+            if len(steps) >= LOOKAHEAD and len({move >> self.HIGH for move in back}) == 1:
+                out += self._tokens(steps, back[0] >> self.HIGH)
+                steps.clear()
+            steps.append(back)
+        return out + self._tokens(steps, -1)
+
+
+def _gathered(starts: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` with the given starts and lengths, one after the other."""
+    upto = np.cumsum(lengths)
+    return values[np.repeat(starts - upto + lengths, lengths) + np.arange(upto[-1] if len(upto) else 0)]
 
 
 class ByteBpe:
@@ -166,41 +222,48 @@ class ByteBpe:
         self.merges = MergeTable(parse_ranks(rank_data))
         self.transducer = Transducer(self.merges)
         self.split = regex.compile(SPLIT_PATTERN)
-        self.apart = regex.compile(rf"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
-        self.run = regex.compile(rf"[{_BLANK}] ")
-        self.units: dict[str, list[int]] = {}
-        self.pieces: dict[str, list[int]] = {}
-
-    def _piece(self, piece: str) -> list[int]:
-        if len(self.pieces) >= MAX_PIECES:
-            self.pieces.clear()
-        ids = self.pieces[piece] = self.transducer.encode(piece.encode())
-        return ids
+        self.words: dict[str, tuple[int, ...]] = {}  # tokens of a space and the word
+        pieces = [self.merges.pieces.get(i, b"") for i in range(max(self.merges.pieces) + 1)]
+        self.lengths = np.array(list(map(len, pieces)))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a text."""
+        return [token for piece in self.split.findall(text) for token in self.transducer.encode(piece.encode())]
 
-    def _unit(self, unit: str) -> list[int]:
-        if len(self.units) >= MAX_UNITS:
-            self.units.clear()
-        known = self.pieces.get
-        parts = [known(p) or self._piece(p) for p in self.split.findall(unit)]
-        ids = self.units[unit] = parts[0] if len(parts) == 1 else list(chain.from_iterable(parts))
+    def _word(self, word: str) -> tuple[int, ...]:
+        ids = self.words[word] = tuple(self.encode(" " + word))
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text.
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """Token ids of each text.
 
-        No match of the split pattern runs from a character into white space after
-        it, so a text falls apart there into units that are encoded once each.
+        The split pattern never joins a character with a space after it, so texts
+        are cut before their spaces and each different word is encoded once. Only
+        where a space stands amid white space could a piece run across it; such
+        texts are encoded by themselves.
         """
-        if self.run.search(text):
-            units = self.apart.findall(text)
-        else:
-            head, *rest = text.split(" ")
-            units = [head, *[" " + word for word in rest]] if head else [" " + word for word in rest]
-        known, unit = self.units.get, self._unit
-        return [token for u in units for token in (known(u) or unit(u))]
-
-    def decode_bytes(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.merges.pieces.__getitem__, ids))
+        amid = pc.match_substring_regex(texts, f"[{_BLANK}] (?:[{_BLANK}]|$)")
+        cut = pc.split_pattern(pc.if_else(amid, "", texts), " ")
+        heads = cut.offsets.to_numpy()[:-1]
+        words = cut.flatten().dictionary_encode()
+        if len(self.words) >= MAX_WORDS:
+            self.words = _newer_half(self.words)
+        known, encode = self.words.get, self._word
+        different = words.dictionary.to_pylist()
+        ids = [known(w) or encode(w) for w in different]
+        # the first word of a text has no space before it
+        first = [self.encode(different[i]) for i in words.indices.to_numpy()[heads].tolist()]
+        ids += first
+        which = words.indices.to_numpy().astype(np.int64)
+        which[heads] = len(different) + np.arange(len(first))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum())
+        tokens = _gathered((np.cumsum(lengths) - lengths)[which], lengths[which], flat)
+        ends = np.cumsum(np.append(0, lengths[which]))[cut.offsets.to_numpy()]
+        return [np.array(self.encode(texts[i].as_py()), np.int32) if alone else tokens[ends[i]:ends[i + 1]]
+                for i, alone in enumerate(amid.to_pylist())]
 
     def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
         """Characters as soon as their last byte has come; broken bytes become U+FFFD."""
@@ -211,6 +274,12 @@ class ByteBpe:
         if text := decoder.decode(b"", True):
             yield text
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of many tokens, decoded as a stream of blocks of bytes."""
+        decoder = codecs.getincrementaldecoder("utf-8")("replace")
+        blocks = (ids[at:at + DECODED_AT_ONCE] for at in range(0, len(ids), DECODED_AT_ONCE))
+        return "".join(decoder.decode(_gathered(self.starts[b], self.lengths[b], self.bytes).tobytes()) for b in blocks) + decoder.decode(b"", True)
+
 
 _codecs: dict[int, ByteBpe] = {}
 
@@ -225,7 +294,7 @@ def _codec(rank_data: bytes) -> ByteBpe:
 
 
 def encode_and_decode(docs: DataFrame, rank_file: str | None = None, text: str = "text") -> DataFrame:
-    """Append ``ids`` (token ids) and ``decoded`` (the bytes that the ids give back) to each row.
+    """Append ``ids`` (token ids) and ``decoded`` (the text that the ids give back) to each row.
 
     A null or empty text has no ids. Every text is encoded whole. Columns of
     ``docs`` with one of the two names are replaced. Rows are independent, so
@@ -239,19 +308,15 @@ def encode_and_decode(docs: DataFrame, rank_file: str | None = None, text: str =
 
     def encode(batches):
         codec = _codec(ranks.value)
-        for batch in batches:
-            lengths, ids, decoded = [0], [], []
-            for value in batch.column(text):
-                tokens = codec.encode(value.as_py() or "")
-                lengths.append(len(tokens))
-                ids.append(np.array(tokens, np.int32))
-                decoded.append(codec.decode_bytes(tokens))
-            flat = pa.array(np.concatenate(ids) if ids else np.array([], np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), flat)
-            columns = [batch.column(c) for c in kept]
-            yield pa.RecordBatch.from_arrays([*columns, lists, pa.array(decoded, pa.binary())], [*kept, "ids", "decoded"])
-
-    return docs.mapInArrow(encode, schema_with(docs.select(*kept), "ids array<int>, decoded binary"))
+        for whole in batches:
+            for at in range(0, whole.num_rows, SLICE_ROWS):
+                batch = whole.slice(at, SLICE_ROWS)
+                ids = codec.encode_all(pc.fill_null(batch.column(text), ""))
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
+                decoded = pa.array(map(codec.decode, ids), pa.string())
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists, decoded], [*kept, "ids", "decoded"])
+
+    return docs.mapInArrow(encode, schema_with(docs.select(*kept), "ids array<int>, decoded string"))
 
 
 def token_digests_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -27,10 +28,10 @@ def test_bpe_equals_a_plain_encoder_and_decodes_back(codec):
     letters = [*map(chr, range(0x180)), "\x85", " ", " ", "　", "漢", "\U0001f600", "́", "½", "​", "\x1c"]
     texts = ["".join(rng.choices(letters, k=rng.randint(0, 50))) for _ in range(3000)]
     texts += ["".join(rng.choices(" \n\ta's9!", k=rng.randint(0, 30))) for _ in range(3000)] + ["a" * n for n in range(200)]
-    for text in texts:
-        ids = bpe.encode(text)
-        assert ids == own.encode_ordinary(text)
-        assert bpe.decode_bytes(ids) == text.encode() and "".join(bpe.decode_stream(ids)) == text
+    texts += ["".join(rng.choices("abcdeinrstou", k=rng.randint(60, 400))) for _ in range(300)]
+    for text, ids in zip(texts, bpe.encode_all(pa.array(texts)), strict=True):
+        assert ids.tolist() == bpe.encode(text) == own.encode_ordinary(text)
+        assert bpe.decode(ids) == "".join(bpe.decode_stream(ids.tolist())) == text
 
 
 def test_streaming_decoder_waits_for_whole_characters(codec):
@@ -43,7 +44,7 @@ def test_streaming_decoder_waits_for_whole_characters(codec):
 def test_bpe_on_odd_rows(odd_docs, no_docs, codec):
     rows = byte_bpe.encode_and_decode(odd_docs.withColumn("ids", F.lit("clash"))).collect()
     assert len(rows) == 12
-    assert all(bytes(r.decoded) == (r.text or "").encode() and r.ids == codec[1].encode_ordinary(r.text or "") for r in rows)
+    assert all(r.decoded == (r.text or "") and r.ids == codec[1].encode_ordinary(r.text or "") for r in rows)
     assert byte_bpe.encode_and_decode(no_docs).count() == 0
 
 
