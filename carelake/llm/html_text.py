@@ -31,11 +31,22 @@ CONTAINERS = frozenset("ul ol dl table select div article section body form main
 HEAD = frozenset("base link meta".split())
 ASIDE = frozenset("nav footer aside form button select menu dialog head".split())
 # Words in a class, id or role that mark what isn't the article.
-ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
-                        "form header login menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted "
-                        "related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-# A side element stays if all that is outside it has less than this share of the densest subtree's density sum.
+ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies discussion disqus "
+                        "footer form header login menu modal nav navbar navigation newsletter notice notices pagination popup promo "
+                        "promoted related replies reply respond responses share sharing sidebar social sponsor sponsored subscribe "
+                        "toolbar widget".split())
+# Those of them that never hold the article, however much text is in them.
+OTHERS_NAMES = frozenset("ad ads advert adverts advertisement comment comments disqus discussion notice notices promo promoted replies reply "
+                         "respond responses share sharing social sponsor sponsored".split())
+READER_NAMES = frozenset("comment comments disqus replies reply respond responses".split())
+# Words that make a class name tell how a page is laid out or set up, as in has-sidebar or comments-open.
+STATE_WORDS = frozenset("closed disabled enabled fixed free has hidden no off on open with without".split())
+# A form or a named layout element may be wrapped round the whole page. It stays if all that is outside
+# such elements has less than this share of the densest subtree's density sum.
 LEAST_OUTSIDE = 0.1
+# A block is prose if it is at least this share as long as the page's longest one, and a list of links from this share of links on.
+PROSE_SHARE = 0.25
+LINK_SHARE = 0.8
 
 
 @dataclass(eq=False)
@@ -146,13 +157,23 @@ def measure(order: list[Node], apart: set[Node]) -> None:
                 node.parent.total += node.density
 
 
+def _names(node: Node) -> set[str]:
+    """The words in the class, id and role of an element, without names that tell a state."""
+    if "=" not in node.attrs:
+        return set()
+    names = (set(re.findall("[a-z]+", name)) for a, b, c in NAMED.findall(node.attrs) for name in (a or b or c).lower().split())
+    return {word for words in names if STATE_WORDS.isdisjoint(words) for word in words}
+
+
 def _is_aside(node: Node, in_article: bool) -> bool:
     """Whether the name, class, id or role of an element says that it's beside the article; an article's own header isn't."""
     if node.name in ASIDE or (node.name == "header" and not in_article):
         return True
-    if node.name in ("body", "html", "article", "main", "h1") or "=" not in node.attrs:
+    if node.name in ("body", "html", "main", "h1"):
         return False
-    names = {w for a, b, c in NAMED.findall(node.attrs) for w in re.split(r"[^a-z]+", (a or b or c).lower())}
+    names = _names(node)
+    if node.name == "article":
+        return not READER_NAMES.isdisjoint(names)
     return not ASIDE_NAMES.isdisjoint(names - {"header"} if in_article else names)
 
 
@@ -190,9 +211,9 @@ def drop_asides(root: Node) -> list[Node]:
     """Remove the side elements that hold neither the article nor its heading; returns the nodes left, measured.
 
     The article is the densest subtree outside all side elements. If there is next
-    to nothing outside (a form round the whole page, a class that only mentions a
-    sidebar), it is looked for inside them: in as few as it takes, and rather where
-    a main heading is. Elements like nav and footer never have it, and what is
+    to nothing outside (a form round the whole page), it is looked for inside them:
+    in as few as it takes, and rather where a main heading is. Elements like nav and
+    footer, comments, adverts, notices and share boxes never have it, and what is
     outside an article element with text doesn't either.
     """
     order = _in_order(root)
@@ -208,7 +229,8 @@ def drop_asides(root: Node) -> list[Node]:
             if _is_aside(node, inside):
                 asides.add(node)
                 depth[node] = depth[zone[node]] + 1
-                if zone[node] in never or node.name in ASIDE - {"form"} or node.name == "header":
+                if (zone[node] in never or node.name in ASIDE - {"form"} or node.name in ("header", "article")
+                        or not OTHERS_NAMES.isdisjoint(_names(node))):
                     never.add(node)
                 zone[node] = node
     measure(order, asides)
@@ -236,13 +258,34 @@ def drop_asides(root: Node) -> list[Node]:
     return order
 
 
+def _home(heading: Node, order: list[Node]) -> Node:
+    """The smallest element round a heading that has prose too and is more than one section."""
+    long = PROSE_SHARE * max(n.own for n in order if not n.linked)
+    prose = {n for n in order if n.own >= long and not n.linked and n is not heading}
+    for node in prose.copy():
+        prose.update(_way_up(node))
+    return next((n for n in _way_up(heading)[1:] if n in prose and n.name != "section"), order[0])
+
+
+def _without_link_lists(node: Node) -> None:
+    rest = [node]
+    while rest:
+        node = rest.pop()
+        below = [p for p in node.parts if isinstance(p, Node)]
+        lists = {p for p in below if p.name in CONTAINERS and p.link_tags > 1 and p.link_chars >= LINK_SHARE * p.chars}
+        node.parts = [p for p in node.parts if p not in lists] if lists else node.parts
+        rest += [p for p in below if p not in lists]
+
+
 def article(order: list[Node]) -> list[Node]:
     """The subtrees with the article, in page order.
 
-    An article element round the densest subtree is taken whole. Otherwise the
-    thinnest node on the way from the densest subtree up to the body (or main
-    element) gives the least density, and each node there that reaches it adds its
-    own densest subtree. The main heading belongs to the article wherever it stands.
+    An article element round the densest subtree is taken whole. Otherwise all
+    sections of the main element are, or of the smallest one with both the main
+    heading and prose, but for lists of links. If only the body is left, the
+    thinnest node on the way from the densest subtree up to it gives the least
+    density, and each node there that reaches it adds its own densest subtree. The
+    main heading belongs to the article wherever it stands.
     """
     root = order[0]
     at = {node: i for i, node in enumerate(order)}
@@ -254,8 +297,13 @@ def article(order: list[Node]) -> list[Node]:
     best = densest[root]
     way = _way_up(best)
     marked = {n for n in way if n.name == "article"}
+    heading = _heading(order, best, set())
+    home = next((n for n in way if n.name == "main"), None) or (_home(heading, order) if heading else root)
     if marked:
         marked = {next(n for n in way if n in marked)}
+    elif home.name not in ("body", "html"):
+        _without_link_lists(home)
+        marked = {home}
     else:
         top = next((n for n in way if n.name in ("main", "body")), root)
         least = min(n.density for n in way[:max(way.index(top), 1)])
@@ -273,7 +321,6 @@ def article(order: list[Node]) -> list[Node]:
                     marked.add(densest[node])
                 if node not in marked:
                     rest += [p for p in node.parts if isinstance(p, Node) and p in densest]
-    heading = _heading(order, best, set())
     if heading and marked.isdisjoint(_way_up(heading)):
         marked.add(heading)
     return sorted(marked, key=at.__getitem__)

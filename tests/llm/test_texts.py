@@ -94,6 +94,25 @@ def test_main_text_survives_side_elements(page):
     assert html_text.main_text(f"<body>{page.format(LONG)}</body>").split("\n\n") == [LONG, LONG]
 
 
+@pytest.mark.parametrize("n", [1, 9, 10, 50])
+@pytest.mark.parametrize("page", [
+    "<main><h1>Head</h1><p>{0}</p></main><section class='comments'>{1}</section>",
+    "<main><h1>Head</h1><p>{0}</p><div id='comments-list'>{1}</div></main>",
+    "<article class='post comments-open'><h1>Head</h1><p>{0}</p><div class='comments'>{1}</div></article>",
+    "<article><h1>Head</h1><p>{0}</p></article><article class='comment-body'>{1}</article>",
+    "<div><h1>Head</h1><p>{0}</p></div><div class='voices'>{1}</div>",
+    "<div class='page has-comments'><h1>Head</h1><p>{0}</p><ul class='replies'><li>{1}</ul></div>"])
+def test_main_text_never_has_reader_comments(page, n):
+    replies = f"<p>{LONG} So says a reader, in this comment made up for the test.</p>" * n
+    assert html_text.main_text(f"<body>{page.format(LONG, replies)}</body>") == f"Head\n\n{LONG}"
+
+
+@pytest.mark.parametrize("tag", ["main", "div", "article"])
+def test_main_text_keeps_short_sections(tag):
+    page = f"<{tag}><section><h1>Head</h1><p>{LONG}</p><p>{LONG}</p></section><section><h2>Last</h2><p>Short.</p></section></{tag}>"
+    assert html_text.main_text(f"<body><nav>Menu</nav>{page}</body>").split("\n\n") == ["Head", LONG, LONG, "Last", "Short."]
+
+
 def test_main_text_keeps_the_header_of_an_article():
     page = f'<body><article><header class="entry-header"><h1>Head</h1></header><p>{LONG}</p></article></body>'
     assert html_text.main_text(page) == f"Head\n\n{LONG}"
