@@ -33,12 +33,12 @@ _BLANK = r"\t-\r \x85\xa0  -     　"
 SPLIT_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_BLANK}\p{{L}}\p{{N}}]+"
                  rf"|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
 # Moves and words that a worker keeps; they bound memory, not results.
-MAX_MOVES = 300_000
-MAX_WORDS = 300_000
-MAX_PAIRS = 600_000
+MAX_MOVES = 150_000
+MAX_WORDS = 150_000
+MAX_PAIRS = 200_000
 # Undecided steps after which the transducer looks for tokens to emit, and rows and bytes handled at once.
 LOOKAHEAD = 64
-SLICE_ROWS = 2000
+SLICE_ROWS = 500
 DECODED_AT_ONCE = 1 << 16
 
 
