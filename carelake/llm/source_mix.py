@@ -117,9 +117,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share
 
 
 def take_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float = TOTAL_SHARE) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken (rows of one doc_id equally often)."""
-    copies = mix_sources(docs, weights, total_share).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    """The mix itself: each row of ``docs`` as often as it is taken.
+
+    Rows are told apart by a number of their own, so ids may repeat or be null.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    copies = mix_sources(rows.select(F.col("_row").alias("doc_id"), "source", "text"), weights, total_share)
+    taken = rows.join(copies.where("copies > 0").select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies")), "_row")
     return taken.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
 
 

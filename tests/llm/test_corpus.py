@@ -92,6 +92,13 @@ def test_mix_meets_targets_in_whole_copies(plain_docs, odd_docs, no_docs):
     assert source_mix.take_mix(no_docs).columns == no_docs.columns
 
 
+def test_taken_mix_meets_targets_without_ids(plain_docs):
+    docs = plain_docs.withColumn("doc_id", F.when(F.col("doc_id") % 3 == 0, F.col("doc_id")))
+    words = F.sum(F.regexp_count("text", F.lit(WORD.pattern))).alias("n")
+    have, taken = ({r.source: r.n for r in df.groupBy("source").agg(words).collect()} for df in (docs, source_mix.take_mix(docs)))
+    assert [taken[s] / have[s] for s in sorted(have)] == pytest.approx([2, 2 / 3, 4 / 3, 2], rel=0.03)
+
+
 def test_quality_measures_equal_plain_counts(plain_docs, odd_docs, no_docs):
     def plain(text):
         text = text or ""
