@@ -48,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its very text."""
     done = encode_and_decode(docs.select("doc_id", "source", "text"))
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return done.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("round_trip"))
 
 
