@@ -53,6 +53,12 @@ def total_population(roster: DataFrame, period: DateLike) -> Column:
             .select(F.count_distinct("patient_id").cast("bigint")).scalar())
 
 
+def summed_population(roster: DataFrame, period: DateLike) -> Column:
+    """Sum of the sites' populations at a period, as a scalar subquery: a member of two sites counts twice."""
+    per_site = roster.where(F.col("period") == F.lit(period_of(period))).groupBy("site_code").agg(F.count_distinct("patient_id").alias("n"))
+    return F.coalesce(per_site.select(F.sum("n").cast("bigint")).scalar(), F.lit(0).cast("bigint"))
+
+
 def site_names(codebook: DataFrame) -> DataFrame:
     return bounded_broadcast(one_per_key(codes(codebook, "site").select(
         F.col("code").alias("site_code"), F.col("label").alias("site_name")), ["site_code"], [F.col("site_name")]))
@@ -81,7 +87,7 @@ def encounter_fact(encounters: DataFrame, roster: DataFrame, staff: DataFrame, c
         "encounter_id", "visit_date", "ts", "order_no", F.lit(p).alias("period"), "site_code", "site_name",
         "patient_id", "clinician_id", "service_code", "dx_code", "visit_type",
         F.coalesce("site_population", F.lit(0)).cast("bigint").alias("site_population"),
-        total_population(roster, p).alias("total_population"),
+        summed_population(roster, p).alias("total_population"),
         "clinician_site",
         F.coalesce("clinician_job", F.lit("EXTERNAL")).alias("clinician_job"))
 

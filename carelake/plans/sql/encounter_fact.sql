@@ -18,7 +18,7 @@ st AS (
 SELECT b.encounter_id, b.visit_date, b.ts, b.order_no, DATE '{period}' AS period, b.site_code, sites.label AS site_name,
   b.patient_id, b.clinician_id, b.service_code, b.dx_code, coalesce(svc.category, 'other') AS visit_type,
   CAST(coalesce(pop.n, 0) AS BIGINT) AS site_population,
-  CAST((SELECT count(DISTINCT patient_id) FROM roster WHERE period = DATE '{period}') AS BIGINT) AS total_population,
+  CAST(coalesce((SELECT sum(n) FROM pop), 0) AS BIGINT) AS total_population,
   st.site_code AS clinician_site, coalesce(st.job, 'EXTERNAL') AS clinician_job
 FROM b
 LEFT JOIN svc ON svc.code = b.service_code

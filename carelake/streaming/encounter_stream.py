@@ -4,14 +4,14 @@ A visit record is identified by (date of ``ts``, ``order_no``, ``service_code``)
 A record is skipped when the same key already arrived earlier (strictly earlier
 ``loaded_at``) with a visit time within the month before this record's load
 time; a key last seen longer ago loads again. Exact repeats of a record are
-appended once. The rule compares each record only with earlier arrivals, so
-the final table does not depend on how arrivals are grouped into micro-batches:
-stopping and restarting the stream, or running it as one batch, gives the same
-table.
-
-Each micro-batch writes its rows to ``<target>/batch_id=<n>`` with overwrite,
-and its ledger row likewise, so a retried batch replaces its own output and
-never duplicates it. Progress lives in the checkpoint folder.
+appended once. Records arrive in the order of ``loaded_at``.
+
+Each micro-batch writes three folders, with overwrite, so a retried batch
+replaces its own output: the appended rows, a ledger row, and the keys of all
+arrivals with their visit times, appended or skipped. Later batches look keys up
+there and repeats among the rows of the same load time. So the final table
+doesn't depend on how arrivals are grouped into micro-batches. Progress lives in
+the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -19,42 +19,56 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
+from carelake.functions.dates import ts_lit
 from carelake.sources.sinks import LEDGER_SCHEMA
 
-KEY_COLUMNS = ("order_no", "service_code")
+# Columns of the loaded table that readers get; every delivered column is stored.
 RECORD_COLUMNS = ("encounter_id", "ts", "order_no", "site_code", "patient_id", "service_code", "dx_code", "loaded_at")
-RECORD_SCHEMA = T.StructType([
-    T.StructField("encounter_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("order_no", T.StringType()), T.StructField("site_code", T.StringType()),
-    T.StructField("patient_id", T.StringType()), T.StructField("service_code", T.StringType()),
-    T.StructField("dx_code", T.StringType()), T.StructField("loaded_at", T.TimestampNTZType()),
-])
+RECORD_SCHEMA = (
+    T.StructType().add("encounter_id", "long").add("ts", "timestamp_ntz").add("order_no", "string").add("site_code", "string")
+    .add("patient_id", "string").add("sex", "string").add("age_text", "string").add("clinician_id", "string")
+    .add("clinician_name", "string").add("service_code", "string").add("service_name", "string").add("dx_code", "string")
+    .add("dx_name", "string").add("observation_hours", "double").add("loaded_at", "timestamp_ntz"))
+KEY = ("visit_date", "order_no", "service_code")
+ARRIVAL_SCHEMA = (T.StructType().add("visit_date", "date").add("order_no", "string").add("service_code", "string")
+                  .add("loaded_at", "timestamp_ntz").add("ts", "timestamp_ntz"))
 MEMORY = "INTERVAL 1 MONTH"
+LONGEST_MONTH = dt.timedelta(days=31)
+
+
+def arrivals(records: DataFrame) -> DataFrame:
+    """One row for each key and load time, with its latest visit time."""
+    return records.groupBy(F.to_date("ts").alias("visit_date"), "order_no", "service_code", "loaded_at").agg(F.max("ts").alias("ts"))
+
+
+def loads_to_append(seen: DataFrame) -> DataFrame:
+    """The (key, loaded_at) of ``seen`` arrivals that no earlier arrival of the key keeps out.
+
+    A key has one row for each time that it was loaded, so no group is large.
+    """
+    before = Window.partitionBy(*KEY).orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    last = seen.groupBy(*KEY, "loaded_at").agg(F.max("ts").alias("ts")).withColumn("_before", F.max("ts").over(before))
+    return last.where(F.coalesce(F.col("_before") < F.col("loaded_at") - F.expr(MEMORY), F.lit(True))).select(*KEY, "loaded_at")
 
 
-def append_new_keys(batch: DataFrame, memory: DataFrame) -> DataFrame:
-    """Rows of ``batch`` to append given ``memory`` (rows appended before, possibly empty).
+def append_new_keys(batch: DataFrame, seen: DataFrame | None = None, appended: DataFrame | None = None) -> DataFrame:
+    """Rows of ``batch`` to append, given the arrivals ``seen`` and the records ``appended`` before.
 
-    Earlier arrivals inside the batch count as memory too, so one call over a
-    whole table equals any sequence of calls over its load-ordered slices.
+    Earlier arrivals inside the batch count too, so one call over a whole table
+    equals any sequence of calls over its load-ordered slices.
     """
-    b = batch.select(*RECORD_COLUMNS).distinct()
-    seen = memory.select(*RECORD_COLUMNS).unionByName(b)
-    r, m = b.alias("r"), seen.alias("m")
-    cond = ((F.to_date(F.col("r.ts")) == F.to_date(F.col("m.ts")))
-            & (F.col("r.order_no") == F.col("m.order_no")) & (F.col("r.service_code") == F.col("m.service_code"))
-            & (F.col("m.loaded_at") < F.col("r.loaded_at"))
-            & (F.col("m.ts") >= F.col("r.loaded_at") - F.expr(MEMORY)))
-    fresh = r.join(m, cond, "left_anti")
-    # exact copies already appended never load twice
-    f, old = fresh.alias("f"), memory.select(*RECORD_COLUMNS).alias("old")
-    same = [F.col(f"f.{c}").eqNullSafe(F.col(f"old.{c}")) for c in RECORD_COLUMNS]
-    return f.join(old, same, "left_anti").select(*RECORD_COLUMNS)
+    known = arrivals(batch) if seen is None else arrivals(batch).unionByName(seen)
+    rows = batch.distinct().withColumn("visit_date", F.to_date("ts"))
+    fresh = rows.join(loads_to_append(known), [*KEY, "loaded_at"], "left_semi").select(*batch.columns)
+    if appended is None:
+        return fresh
+    f, old = fresh.alias("f"), appended.select(*batch.columns).alias("old")
+    return f.join(old, [F.col(f"f.{c}").eqNullSafe(F.col(f"old.{c}")) for c in batch.columns], "left_anti")
 
 
 def observed_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -62,17 +76,18 @@ def observed_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _before(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What earlier batches wrote below ``path``."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    return rows.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def batch_writer(spark: SparkSession, target_path: str, ledger_path: str, table_name: str = "encounters"):
-    """The ``foreachBatch`` function: dedupe against the key memory, write the batch, log it."""
-    target_schema = T.StructType(RECORD_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    ledger_schema = T.StructType(LEDGER_SCHEMA.fields)
+    """The ``foreachBatch`` function: keep what is new, remember all keys, log the batch."""
+    memory_path = f"{target_path}_arrivals"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -80,13 +95,12 @@ def batch_writer(spark: SparkSession, target_path: str, ledger_path: str, table_
             lo, at = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
             if lo is None:
                 return
-            since = lo - dt.timedelta(days=31)
-            memory = (_read(spark, target_path, target_schema)
-                      .where((F.col("batch_id") < batch_id) & (F.col("ts") >= F.lit(since).cast("timestamp_ntz"))))
-            fresh, obs = observed_rows(append_new_keys(batch, memory))
+            seen = _before(spark, memory_path, ARRIVAL_SCHEMA, batch_id).where(F.col("ts") >= ts_lit(lo - LONGEST_MONTH))
+            appended = _before(spark, target_path, RECORD_SCHEMA, batch_id).where(F.col("loaded_at") >= ts_lit(lo))
+            fresh, obs = observed_rows(append_new_keys(batch, seen, appended))
             fresh.write.mode("overwrite").parquet(f"{target_path}/batch_id={batch_id}")
-            n = obs.get.get("rows", 0)
-            row = spark.createDataFrame([(int(batch_id), table_name, at, int(n))], ledger_schema)
+            arrivals(batch).write.mode("overwrite").parquet(f"{memory_path}/batch_id={batch_id}")
+            row = spark.createDataFrame([(int(batch_id), table_name, at, int(obs.get.get("rows", 0)))], LEDGER_SCHEMA)
             row.coalesce(1).write.mode("overwrite").parquet(f"{ledger_path}/batch_id={batch_id}")
         finally:
             batch.unpersist()

@@ -14,7 +14,8 @@ from carelake.sources import files
 from carelake.sources import sheets as sheet_source
 from carelake.sources.sinks import report_export
 from carelake.sources.warehouse import Tables
-from carelake.streaming.encounter_stream import RECORD_SCHEMA, append_new_keys
+from carelake.plans.encounters import summed_population
+from carelake.streaming import encounter_stream
 
 ROSTER = "period date, site_code string, patient_id string"
 MAY, JUNE = dt.date(2024, 5, 15), dt.date(2024, 6, 15)
@@ -48,11 +49,33 @@ def test_roles_are_read_by_column_name(spark):
     assert [(r.clinician_id, r.role, r.role_2) for r in sheets.clinician_roles(df).collect()] == [("7", "MEDICO", None)]
 
 
-def test_copy_with_nulls_in_a_later_batch_is_not_appended_again(spark):
-    at = dt.datetime(2024, 1, 2, 3)
-    df = spark.createDataFrame([(1, at, "o", None, "p", "s", None, at)], RECORD_SCHEMA)
-    assert append_new_keys(df, df.limit(0)).count() == 1
-    assert append_new_keys(df, df).count() == 0
+def visit(ts, loaded_at, n=1, **more):
+    at = dt.datetime.fromisoformat
+    values = {"encounter_id": n, "ts": at(ts), "order_no": "o", "service_code": "s", "loaded_at": at(loaded_at), **more}
+    return tuple(values.get(name) for name in encounter_stream.RECORD_SCHEMA.names)
+
+
+LATE = visit("2024-01-02T03:00", "2024-03-09T01:00")
+VISITS = [
+    LATE, LATE, visit("2024-01-02T03:00", "2024-03-09T01:00", sex="F"),  # copies, and a row that differs in another column
+    visit("2024-05-01T08:00", "2024-05-02T01:00", 2, order_no="p"),
+    visit("2024-05-01T07:00", "2024-05-20T01:00", 3, order_no="p"),  # kept out by the first
+    visit("2024-05-01T09:00", "2024-06-01T08:30", 4, order_no="p"),  # kept out by neither the first nor the second
+    visit("2024-05-01T23:00", "2024-06-01T08:40", 5, order_no="p"),  # kept out by the one before it
+    visit("2024-05-01T01:00", "2024-06-01T22:00", 6, order_no="p"),  # kept out by a row that was itself kept out
+    visit("2024-05-01T01:00", "2024-06-02T00:00", 7, order_no="p"),
+]
+
+
+@pytest.mark.parametrize("ends", [[9], [1, 2, 9], [1, 3, 4, 5, 6, 7, 8, 9], [5, 8, 9], [2, 6, 9]])
+def test_loaded_visits_do_not_depend_on_batches(spark, scratch_dir, ends):
+    write = encounter_stream.batch_writer(spark, f"{scratch_dir}/target", f"{scratch_dir}/ledger")
+    for n, (lo, hi) in enumerate(zip([0, *ends], ends)):
+        batch = spark.createDataFrame(VISITS[lo:hi], encounter_stream.RECORD_SCHEMA)
+        write(batch, n)
+        write(batch, n)  # a repeated batch replaces its own rows
+    rows = encounter_stream.loaded_table(spark, f"{scratch_dir}/target").collect()
+    assert sorted(r.encounter_id for r in rows) == [1, 1, 2, 4, 7]
 
 
 def test_broadcast_hint_follows_the_size(spark, root):
@@ -153,3 +176,10 @@ def test_censored_results_keep_their_whole_text(spark):
 
     df = spark.createDataFrame([("> 14.00",), (" <5",), ("<" + "9" * 1_100_000,), ("7",)], "t string")
     assert [r.n for r in df.select(F.length(strip_censor(F.col("t"))).alias("n")).collect()] == [5, 1, 1_100_000, 1]
+
+
+def test_member_of_two_sites_counts_twice_in_the_total(spark):
+    day = dt.date(2024, 5, 15)
+    roster = spark.createDataFrame([(day, "1", "a"), (day, "1", "b"), (day, "2", "a"), (day, "2", "a")], "period date, patient_id string, site_code string")
+    total = spark.range(1).select(summed_population(roster, day), summed_population(roster, dt.date(2020, 1, 1))).first()
+    assert tuple(total) == (3, 0)
