@@ -24,9 +24,14 @@ from carelake.operators.relational import bounded_broadcast
 def new_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Batch rows whose key is not in the target; repeats inside the batch survive.
 
-    A null key part never matches, so such rows always load.
+    The target is first thinned out to keys of the batch: by a broadcast of those if
+    they are few, else by the Bloom filter that Spark makes of them at run time. So only
+    target rows that may match are shuffled. A null key part never matches, so such
+    rows always load.
     """
-    return batch.join(target.select(*keys), on=list(keys), how="left_anti")
+    wanted = bounded_broadcast(batch.select(*keys).distinct())
+    known = target.select(*keys).join(wanted, on=list(keys), how="left_semi")
+    return batch.join(known, on=list(keys), how="left_anti")
 
 
 def new_rows_lookback(batch: DataFrame, target: DataFrame, keys: Sequence[Column | str],

@@ -11,6 +11,7 @@ subqueries evaluated once.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from carelake.operators.aggregation import ALL, with_totals
 from carelake.operators.relational import bounded_broadcast, latest_staff_row, one_per_key, staff_status
 from carelake.plans.clinical import RESEND_ORDER, programme_visits, service_dictionary, visit_type_of
 from carelake.plans.schedule import DEFAULT_AS_OF, DEFAULT_RUN_DATE
+from carelake.session import shared_dir
 from carelake.sources.warehouse import Tables, codes
 
 # Sites left out of the visit demographics (their populations are reported apart).
@@ -288,6 +290,25 @@ def approx_active_patients(encounters: DataFrame, rsd: float = 0.01) -> DataFram
                       "approx_patients")
 
 
+def monthly_patient_sketches(encounters: DataFrame, precision: int = 15) -> DataFrame:
+    """(period, site_code, patients): a HyperLogLog sketch of each month's patients at each site.
+
+    Sketches merge, so any months and sites can be counted from them without the
+    visits. With 15 bits of precision estimates are off by about half a percent.
+    """
+    return identified_visits(encounters).groupBy("period", "site_code").agg(F.hll_sketch_agg("patient_id", precision).alias("patients"))
+
+
+def patients_past_year(sketches: DataFrame, first: dt.date, last: dt.date, months: int = 12) -> DataFrame:
+    """Approximate distinct patients in the ``months`` up to each period from ``first`` to ``last``, per site and ``ALL``."""
+    later = F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
+    counted = sketches.select("site_code", "patients", F.col("period").alias("_month"), later.alias("_later")).select(
+        "site_code", "patients", F.add_months("_month", F.col("_later")).alias("period")).where(F.col("period").between(F.lit(first), F.lit(last)))
+    out = counted.groupingSets([["period", "site_code"], ["period"]], "period", "site_code").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("approx_patients"), F.grouping("site_code").alias("_g"))
+    return out.select("period", F.when(F.col("_g") == 1, F.lit(ALL)).otherwise(F.col("site_code")).alias("site_code"), "approx_patients")
+
+
 def encounter_high_water_mark(encounters: DataFrame) -> DataFrame:
     """Latest visit and load time per site (null site its own group), plus ALL."""
     out = encounters.withColumn("_k", F.lit(1)).groupingSets([["_k", "site_code"], ["_k"]], "_k", "site_code").agg(
@@ -348,3 +369,14 @@ def approx_active_patients_query(spark: SparkSession, root: str) -> DataFrame:
 
 def encounter_high_water_mark_query(spark: SparkSession, root: str) -> DataFrame:
     return encounter_high_water_mark(Tables(spark, root).encounters)
+
+
+def patients_past_year_query(spark: SparkSession, root: str) -> DataFrame:
+    """Store the monthly sketches, then count every year up to a month from them."""
+    visits = Tables(spark, root).encounters
+    path = shared_dir(spark, "patient_sketches", uuid.uuid4().hex)
+    monthly_patient_sketches(visits).write.parquet(path)
+    first, last = visits.agg(F.min("ts"), F.max("ts")).first()
+    if first is None:
+        first = last = DEFAULT_AS_OF
+    return patients_past_year(spark.read.parquet(path), period_of(first), period_of(last))

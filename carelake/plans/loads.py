@@ -21,11 +21,16 @@ from carelake.functions.dates import (DateLike, add_months, last_week_sunday, pe
 from carelake.functions.text import blank_to_null, clock_text, upper_trim
 from carelake.operators.loading import (gate_open, load_summary, loads_due, new_periods, new_rows, new_rows_lookback,
                                         upstream_ready)
+from carelake.operators.relational import bounded_broadcast
 from carelake.plans.schedule import DEFAULT_AS_OF, DEFAULT_RUN_DATE, DEFAULT_WEEK_OF
 from carelake.sources.sinks import append_ledger, replace_partitions, table_write
 from carelake.sources.warehouse import Tables
 
 
+# Columns of the replicated visit table.
+VISIT_COLUMNS = ("encounter_id", "ts", "order_no", "site_code", "patient_id", "clinician_id", "service_code", "dx_code", "loaded_at")
+
+
 @dataclass(frozen=True)
 class FeedSpec:
     """How one feed replicates: its target table, event-time window, key, gate and write mode.
@@ -152,8 +157,25 @@ def roster_monthly_load(roster: DataFrame, ledger: DataFrame, as_of: DateLike) -
 def daily_new_encounters(batch: DataFrame, target: DataFrame) -> DataFrame:
     """Tonight's visit rows whose encounter_id the target lacks; repeats in the batch kept."""
     out = new_rows(batch, target, ["encounter_id"])
-    return out.select("encounter_id", "ts", "order_no", "site_code", "patient_id", "clinician_id", "service_code",
-                      "dx_code", "loaded_at")
+    return out.select(*VISIT_COLUMNS)
+
+
+def missed_encounters(source: DataFrame, target: DataFrame, as_of: DateLike) -> DataFrame:
+    """Visit rows that the target missed, going back for each site to the last day that it has a load of.
+
+    A row is left out if its encounter_id was loaded on an earlier day, into the
+    target or among the missed rows; repeats within a day are kept. Late visits
+    count by their load day. A site that the target lacks is taken from its first row on.
+    """
+    day = F.to_date("loaded_at")
+    marks = target.groupBy("site_code").agg(F.max(day).alias("mark")).withColumnRenamed("site_code", "_site")
+    rows = source.withColumn("_day", day).where(F.col("_day") <= F.lit(to_date(as_of)))
+    behind = rows.join(bounded_broadcast(marks), F.col("site_code").eqNullSafe(F.col("_site")), "left").where(
+        F.coalesce(F.col("_day") > F.col("mark"), F.lit(True))).drop("_site", "mark")
+    wanted = bounded_broadcast(behind.select("encounter_id").distinct())
+    known = target.select("encounter_id", day.alias("_day")).join(wanted, "encounter_id", "left_semi")
+    first = known.unionByName(behind.select("encounter_id", "_day")).groupBy("encounter_id").agg(F.min("_day").alias("_day"))
+    return behind.join(first, ["encounter_id", "_day"], "left_semi").select(*VISIT_COLUMNS)
 
 
 def weekly_new_admissions(admissions: DataFrame, target: DataFrame, ledger: DataFrame, as_of: DateLike,

@@ -143,6 +143,32 @@ def dental_population(roster: DataFrame, first: DateLike, last: DateLike) -> Dat
     return out.select("period", "site_code", *flags)
 
 
+def population_by_age(roster: DataFrame) -> DataFrame:
+    """Members per month, site, sex and year of age, each with the running total up to that age.
+
+    Any age band is the difference of two running totals (``members_between``). A
+    member whose listings at a site disagree counts with the highest age, and as F
+    before M before U (unknown). ``ALL`` rows sum over sexes and over sites, so a member of
+    two sites counts twice there. Members without a usable birth date have a null age.
+    """
+    sex = F.upper(F.trim("sex"))
+    born = F.when(F.col("birth_date") <= F.col("period"), age_years(F.col("birth_date"), F.col("period")))
+    members = roster.groupBy("period", "site_code", F.trim("patient_id").alias("patient_id")).agg(
+        F.max(born).alias("age"), F.min(F.when(sex.isin("F", "M"), sex).otherwise("U")).alias("sex"))
+    counts = members.groupBy("period", "site_code", "sex", "age").agg(F.count("*").alias("members"))
+    both = F.array(F.col("site_code"), F.lit(ALL)), F.array(F.col("sex"), F.lit(ALL))
+    totals = (counts.withColumn("site_code", F.explode(both[0])).withColumn("sex", F.explode(both[1]))
+              .groupBy("period", "site_code", "sex", "age").agg(F.sum("members").alias("members")))
+    upto = F.sum("members").over(Window.partitionBy("period", "site_code", "sex", F.col("age").isNull()).orderBy("age"))
+    return totals.select("period", "site_code", "sex", "age", "members", F.when(F.col("age").isNotNull(), upto).alias("up_to_age"))
+
+
+def members_between(lowest: int, highest: int | None) -> Column:
+    """Aggregate over ``population_by_age`` rows of one site and sex: members aged ``lowest`` to ``highest``, from two running totals."""
+    upto = lambda age: F.coalesce(F.max(F.when(F.lit(True) if age is None else F.col("age") <= age, F.col("up_to_age"))), F.lit(0))
+    return upto(highest) - upto(lowest - 1)
+
+
 def site_sex_headcount(roster: DataFrame) -> DataFrame:
     """Members per (period, site) split by sex; disagreeing or missing sex is unknown.
 
@@ -330,3 +356,7 @@ def patient_directory_query(spark: SparkSession, root: str) -> DataFrame:
 def family_planning_cohort_query(spark: SparkSession, root: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return family_planning_cohort(t.roster, t.encounters, t.codebook, as_of)
+
+
+def population_by_age_query(spark: SparkSession, root: str) -> DataFrame:
+    return population_by_age(Tables(spark, root).roster)

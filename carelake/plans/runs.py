@@ -141,6 +141,16 @@ def apply_price_corrections(spark: SparkSession, target_path: str, fixes: DataFr
     return replace_partitions(merged, target_path, partition_by) if not merged.isEmpty() else 0
 
 
+def run_catch_up(spark: SparkSession, source: DataFrame, target_path: str, ledger_path: str, as_of: DateLike) -> DataFrame:
+    """Append the visit rows that the target missed since each site's last load, log them and return them.
+
+    Running it again finds nothing more to add.
+    """
+    missed = _staged(spark, loads.missed_encounters(source, spark.read.parquet(target_path), as_of))
+    append_ledger(spark, ledger_path, "encounters", table_write(missed, target_path), day_start(as_of))
+    return missed
+
+
 def run_denominator_backfill(spark: SparkSession, fact_path: str, roster: DataFrame, as_of: DateLike) -> int:
     """Correct last month's populations in a fact partitioned by period, rewriting only that period."""
     last = add_months(period_of(as_of), -1)

@@ -71,6 +71,8 @@ def default_params() -> dict[str, dict[str, object]]:
         "patient_event_history": {},
         "payment_invoice_reconciliation": {},
         "queue_waiting_times": {},
+        "population_by_age": {},
+        "department_feeds_load": {},
         "sick_leave_costs": {},
         "upstream_ready": dict(pairs=values(REPORT_UPSTREAMS), day=run, day_next=run + dt.timedelta(days=1)),
         "lab_results_weekly_load": week,
