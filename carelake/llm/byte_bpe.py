@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
@@ -33,12 +35,12 @@ _BLANK = r"\t-\r \x85\xa0  -     　"
 SPLIT_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_BLANK}\p{{L}}\p{{N}}]+"
                  rf"|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
 # Moves and words that a worker keeps; they bound memory, not results.
-MAX_MOVES = 150_000
-MAX_WORDS = 150_000
+MAX_MOVES = 250_000
+MAX_WORDS = 200_000
 MAX_PAIRS = 200_000
 # Undecided steps after which the transducer looks for tokens to emit, and rows and bytes handled at once.
 LOOKAHEAD = 64
-SLICE_ROWS = 500
+SLICE_ROWS = 1000
 DECODED_AT_ONCE = 1 << 16
 
 
@@ -155,9 +157,10 @@ class Transducer:
     def _reset(self) -> None:
         self.paths: list[tuple[int, ...]] = [(0,)]
         self.states = {self.paths[0]: 0}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.moves: dict[int, tuple[int, tuple[int, ...], int]] = {}
+        self.backs = array("q")  # what the moves' paths come from, end to end
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...], int]:
         merges = self.merges
         after, ends, open_ = merges.after, merges.ends, merges.open
         paths, back, ended = [], [], -1
@@ -178,7 +181,8 @@ class Transducer:
         new = self.states.setdefault(key, len(self.paths))
         if new == len(self.paths):
             self.paths.append(key)
-        move = self.moves[state << 8 | byte] = new, tuple(back)
+        self.backs.extend(back)
+        move = self.moves[state << 8 | byte] = new, tuple(back), len(self.backs)
         return move
 
     def _tokens(self, steps: list[tuple[int, ...]], path: int) -> list[int]:
@@ -201,13 +205,46 @@ class Transducer:
         steps: list[tuple[int, ...]] = []
         state, known = 0, self.moves.get
         for byte in piece:
-            state, back = known(state << 8 | byte) or self._move(state, byte)
+            state, back, _ = known(state << 8 | byte) or self._move(state, byte)
             if len(steps) >= LOOKAHEAD and len({move >> self.HIGH for move in back}) == 1:
                 out += self._tokens(steps, back[0] >> self.HIGH)
                 steps.clear()
             steps.append(back)
         return out + self._tokens(steps, -1)
 
+    def encode_short(self, pieces: list[bytes]) -> list[list[int]]:
+        """Tokens of many pieces of at most ``LOOKAHEAD`` bytes, which all take their n-th step at once."""
+        if len(self.moves) > MAX_MOVES:
+            self._reset()
+        pieces_in_order = sorted(range(len(pieces)), key=lambda i: -len(pieces[i]))
+        texts = [pieces[i] for i in pieces_in_order]
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        starts = np.cumsum(lengths) - lengths
+        data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
+        state, known, ends = np.zeros(len(texts), np.int64), self.moves.get, []
+        for k in range(lengths[0] if len(texts) else 0):
+            on = np.count_nonzero(lengths > k)  # the longest pieces come first
+            keys, which = np.unique(state[:on] << 8 | data[starts[:on] + k], return_inverse=True)
+            moves = [known(key) or self._move(key >> 8, key & 255) for key in keys.tolist()]
+            state[:on] = np.array([m[0] for m in moves])[which]
+            # where the paths of each piece's move start and end in ``backs``
+            ends.append((np.array([m[2] - len(m[1]) for m in moves])[which], np.array([m[2] for m in moves])[which]))
+        backs = np.array(self.backs, np.int64)
+        path, found = np.zeros(len(texts), np.int64), []
+        for k in reversed(range(len(ends))):
+            first, end = ends[k]
+            last_step = lengths[:len(first)] == k + 1
+            move = backs[np.where(last_step, end - 1, first + path[:len(first)])]
+            path[:len(first)] = move >> self.HIGH
+            token = move & self.LOW
+            ended = np.flatnonzero(token)
+            found.append((ended, token[ended] - 1))
+        out: list[list[int]] = [[] for _ in pieces]
+        for places, tokens in reversed(found):
+            for i, token in zip(places.tolist(), tokens.tolist(), strict=True):
+                out[pieces_in_order[i]].append(token)
+        return out
+
 
 def _gathered(starts: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The stretches of ``values`` with the given starts and lengths, one after the other."""
@@ -223,6 +260,7 @@ class ByteBpe:
         self.transducer = Transducer(self.merges)
         self.split = regex.compile(SPLIT_PATTERN)
         self.words: dict[str, tuple[int, ...]] = {}  # tokens of a space and the word
+        self.pieces: dict[str, tuple[int, ...]] = {}
         pieces = [self.merges.pieces.get(i, b"") for i in range(max(self.merges.pieces) + 1)]
         self.lengths = np.array(list(map(len, pieces)))
         self.starts = np.cumsum(self.lengths) - self.lengths
@@ -232,9 +270,23 @@ class ByteBpe:
         """Token ids of a text."""
         return [token for piece in self.split.findall(text) for token in self.transducer.encode(piece.encode())]
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        ids = self.words[word] = tuple(self.encode(" " + word))
-        return ids
+    def _learn(self, words: list[str]) -> None:
+        """Add the tokens of a space and each of the words to ``words``."""
+        if len(self.words) >= MAX_WORDS:
+            self.words = _newer_half(self.words)
+        if len(self.pieces) >= MAX_WORDS:
+            self.pieces = _newer_half(self.pieces)
+        split = [self.split.findall(" " + word) for word in words]
+        new = list({piece for pieces in split for piece in pieces if piece not in self.pieces})
+        raw, ranks = [piece.encode() for piece in new], self.merges.ranks
+        short = [i for i, piece in enumerate(raw) if len(piece) <= LOOKAHEAD and piece not in ranks]
+        self.pieces.update(zip((new[i] for i in short), map(tuple, self.transducer.encode_short([raw[i] for i in short])), strict=True))
+        known = self.pieces
+        for text, piece in zip(new, raw, strict=True):
+            if text not in known:
+                known[text] = tuple(self.transducer.encode(piece))
+        for word, pieces in zip(words, split, strict=True):
+            self.words[word] = known[pieces[0]] if len(pieces) == 1 else tuple(chain.from_iterable(map(known.__getitem__, pieces)))
 
     def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
         """Token ids of each text.
@@ -248,11 +300,12 @@ class ByteBpe:
         cut = pc.split_pattern(pc.if_else(amid, "", texts), " ")
         heads = cut.offsets.to_numpy()[:-1]
         words = cut.flatten().dictionary_encode()
-        if len(self.words) >= MAX_WORDS:
-            self.words = _newer_half(self.words)
-        known, encode = self.words.get, self._word
         different = words.dictionary.to_pylist()
-        ids = [known(w) or encode(w) for w in different]
+        ids = list(map(self.words.get, different))
+        new = [i for i, known in enumerate(ids) if known is None]
+        self._learn([different[i] for i in new])
+        for i in new:
+            ids[i] = self.words[different[i]]
         # the first word of a text has no space before it
         first = [self.encode(different[i]) for i in words.indices.to_numpy()[heads].tolist()]
         ids += first
@@ -315,6 +368,7 @@ def encode_and_decode(docs: DataFrame, rank_file: str | None = None, text: str =
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
                 decoded = pa.array(map(codec.decode, ids), pa.string())
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists, decoded], [*kept, "ids", "decoded"])
+                gc.freeze()  # the tables have no cycles to look for
 
     return docs.mapInArrow(encode, schema_with(docs.select(*kept), "ids array<int>, decoded string"))
 
