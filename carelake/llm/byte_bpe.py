@@ -185,6 +185,15 @@ class Transducer:
         move = self.moves[state << 8 | byte] = new, tuple(back), len(self.backs)
         return move
 
+    def _end(self, state: int, byte: int) -> int:
+        """The path and token that end a piece with this byte; needs no new state."""
+        merges = self.merges
+        for i, path in enumerate(self.paths[state]):
+            node = merges.after.get(path >> self.HIGH << 8 | byte)
+            if node is not None and merges.ends[node] >= 0 and merges.follows((path & self.LOW) - 1, merges.ends[node]):
+                return i << self.HIGH | merges.ends[node] + 1
+        raise ValueError("the rank file lacks a single byte")
+
     def _tokens(self, steps: list[tuple[int, ...]], path: int) -> list[int]:
         out = []
         for back in reversed(steps):
@@ -221,21 +230,24 @@ class Transducer:
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         starts = np.cumsum(lengths) - lengths
         data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
-        state, known, ends = np.zeros(len(texts), np.int64), self.moves.get, []
+        state, last, known, begins = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64), self.moves.get, []
         for k in range(lengths[0] if len(texts) else 0):
-            on = np.count_nonzero(lengths > k)  # the longest pieces come first
-            keys, which = np.unique(state[:on] << 8 | data[starts[:on] + k], return_inverse=True)
-            moves = [known(key) or self._move(key >> 8, key & 255) for key in keys.tolist()]
-            state[:on] = np.array([m[0] for m in moves])[which]
-            # where the paths of each piece's move start and end in ``backs``
-            ends.append((np.array([m[2] - len(m[1]) for m in moves])[which], np.array([m[2] for m in moves])[which]))
+            # the longest pieces come first: some go on after this byte, some end with it
+            on, here = np.count_nonzero(lengths > k + 1), np.count_nonzero(lengths > k)
+            keys, which = np.unique(state[:here] << 8 | data[starts[:here] + k], return_inverse=True)
+            goes_on = np.zeros(len(keys), bool)
+            goes_on[which[:on]] = True
+            moves = [known(key) or (self._move(key >> 8, key & 255) if more else None) for key, more in zip(keys.tolist(), goes_on.tolist(), strict=True)]
+            ended = np.array([m[1][-1] if m else self._end(key >> 8, key & 255) for key, m in zip(keys.tolist(), moves, strict=True)], np.int64)
+            last[on:here] = ended[which[on:]]
+            state[:on] = np.array([m[0] if m else 0 for m in moves], np.int64)[which[:on]]
+            begins.append(np.array([m[2] - len(m[1]) if m else 0 for m in moves], np.int64)[which[:on]])
         backs = np.array(self.backs, np.int64)
         path, found = np.zeros(len(texts), np.int64), []
-        for k in reversed(range(len(ends))):
-            first, end = ends[k]
-            last_step = lengths[:len(first)] == k + 1
-            move = backs[np.where(last_step, end - 1, first + path[:len(first)])]
-            path[:len(first)] = move >> self.HIGH
+        for k in reversed(range(len(begins))):
+            on, here = len(begins[k]), np.count_nonzero(lengths > k)
+            move = np.concatenate([backs[begins[k] + path[:on]], last[on:here]])
+            path[:here] = move >> self.HIGH
             token = move & self.LOW
             ended = np.flatnonzero(token)
             found.append((ended, token[ended] - 1))
@@ -272,8 +284,6 @@ class ByteBpe:
 
     def _learn(self, words: list[str]) -> None:
         """Add the tokens of a space and each of the words to ``words``."""
-        if len(self.words) >= MAX_WORDS:
-            self.words = _newer_half(self.words)
         if len(self.pieces) >= MAX_WORDS:
             self.pieces = _newer_half(self.pieces)
         split = [self.split.findall(" " + word) for word in words]
@@ -303,6 +313,8 @@ class ByteBpe:
         different = words.dictionary.to_pylist()
         ids = list(map(self.words.get, different))
         new = [i for i, known in enumerate(ids) if known is None]
+        if len(self.words) >= MAX_WORDS:  # keep the words in use
+            self.words = _newer_half(self.words) | {w: known for w, known in zip(different, ids, strict=True) if known}
         self._learn([different[i] for i in new])
         for i in new:
             ids[i] = self.words[different[i]]
