@@ -10,6 +10,7 @@ none, and running it again goes on with what the ledger lacks.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,8 @@ from carelake.sources.sinks import LEDGER_SCHEMA
 from carelake.sources.warehouse import Tables
 
 MONEY = "decimal(18,2)"
+# Targets that are loaded side by side; each has its own folders.
+AT_ONCE = 4
 RUN_LEDGER = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("run", T.StringType())])
 
 
@@ -84,17 +87,17 @@ DEPARTMENT_FEEDS = (
 )
 
 
-def run_ledger(spark: SparkSession, warehouse: str) -> DataFrame:
-    """All finished loads: the usual ledger columns and the run that wrote each."""
+def run_ledger(spark: SparkSession, warehouse: str, target: str = "*") -> DataFrame:
+    """The finished loads of a target, or of all: the usual ledger columns and the run that wrote each."""
     try:
-        return spark.read.schema(RUN_LEDGER).parquet(f"{warehouse}/ledger")
+        return spark.read.schema(RUN_LEDGER).parquet(f"{warehouse}/ledger/{target}")
     except AnalysisException:
         return spark.createDataFrame([], RUN_LEDGER)
 
 
 def loaded_feed(spark: SparkSession, warehouse: str, target: str) -> DataFrame | None:
     """The rows of a target's finished loads; None before its first one."""
-    runs = [r["run"] for r in run_ledger(spark, warehouse).where(F.col("table_name") == target).select("run").distinct().collect()]
+    runs = [r["run"] for r in run_ledger(spark, warehouse, target).select("run").distinct().collect()]
     if not runs:
         return None
     return spark.read.option("basePath", f"{warehouse}/{target}").parquet(*[f"{warehouse}/{target}/run={run}" for run in runs]).drop("run")
@@ -110,7 +113,7 @@ def load_feed(tables: Tables, feed: DepartmentFeed, warehouse: str, until: DateL
     rows = feed.rows(tables).withColumn("load_day", feed.load_day())
     if until is not None:
         rows = rows.where(F.col("load_day") <= F.lit(to_date(until)))
-    done = run_ledger(spark, warehouse).where(F.col("table_name") == feed.target).select(F.to_date("loaded_at").alias("load_day"))
+    done = run_ledger(spark, warehouse, feed.target).select(F.to_date("loaded_at").alias("load_day"))
     pending = rows.join(bounded_broadcast(done), "load_day", "left_anti")
     fresh = pending
     if feed.key:
@@ -131,13 +134,14 @@ def load_feed(tables: Tables, feed: DepartmentFeed, warehouse: str, until: DateL
     finished = loads.collect()  # one row a day
     if finished:
         # a single file appears at once, and with it all loads of the run
-        spark.createDataFrame(finished, RUN_LEDGER).coalesce(1).write.mode("append").parquet(f"{warehouse}/ledger")
+        spark.createDataFrame(finished, RUN_LEDGER).coalesce(1).write.mode("append").parquet(f"{warehouse}/ledger/{feed.target}")
     return sum(r["row_count"] for r in finished)
 
 
 def load_departments(tables: Tables, warehouse: str, until: DateLike | None = None) -> int:
-    """Bring every department's target up to date; repeating it adds nothing."""
-    return sum(load_feed(tables, feed, warehouse, until) for feed in DEPARTMENT_FEEDS)
+    """Bring every department's target up to date, a few at a time; repeating it adds nothing."""
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        return sum(pool.map(lambda feed: load_feed(tables, feed, warehouse, until), DEPARTMENT_FEEDS))
 
 
 def department_records(spark: SparkSession, warehouse: str) -> DataFrame:
