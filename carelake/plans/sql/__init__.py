@@ -74,6 +74,9 @@ def default_params() -> dict[str, dict[str, object]]:
         "population_by_age": {},
         "department_feeds_load": {},
         "sick_leave_costs": {},
+        "appointment_attendance": {},
+        "care_gaps": dict(period=p, start=back(365), end=nxt),
+        "hospital_readmissions": {},
         "upstream_ready": dict(pairs=values(REPORT_UPSTREAMS), day=run, day_next=run + dt.timedelta(days=1)),
         "lab_results_weekly_load": week,
         "staff_weekly_replace": week,
