@@ -6,12 +6,15 @@ the parsing itself lives in ``carelake.sources.files``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import DateLike, to_date
 from carelake.operators.cleaning import SENTINELS, drop_incomplete_columns
 from carelake.sources import files
+from carelake.sources.sinks import replace_partitions
 
 TRAILER_COLUMNS = ("patient_id", "first_name", "last_name", "sex", "birth_date", "site_code")
 # Columns of the header-less monthly delivery, in the order of the file.
@@ -58,6 +61,17 @@ def roster_history(spark: SparkSession, path: str) -> DataFrame:
     return files.conform_roster_deliveries(spark, path)
 
 
+def store_deliveries(spark: SparkSession, deliveries: dict[DateLike, str], history_path: str) -> int:
+    """Append monthly deliveries, given by period, to the roster history; one that comes again replaces its period."""
+    rows = reduce(DataFrame.unionByName, [files.roster_delivery(spark, path, period) for period, path in deliveries.items()])
+    return replace_partitions(rows, history_path, ["period"])
+
+
+def roster_extra_columns(history: DataFrame) -> DataFrame:
+    """Delivered values that the history has no column of its own for, one row each."""
+    return history.select("period", "patient_id", F.explode("extra").alias("column_name", "value"))
+
+
 def roster_archive_rows(spark: SparkSession, path: str, member_pattern: str = r"(?i)\.csv$") -> DataFrame:
     """Member-file rows of every readable roster archive."""
     rows = files.readable_rows(files.archive_ingest(spark, path, member_pattern))

@@ -24,6 +24,9 @@ RISK_DAYS = 90
 DEFAULT_RISK_AS_OF = dt.date(2024, 3, 15)
 # Admissions are loaded up to some weeks late; a training month must be over for this long.
 LOAD_LAG_DAYS = 30
+TRAINING_MONTHS = 4
+# Holds back features that say little, which would mostly add noise to the scores.
+RIDGE = 0.01
 CONDITIONS = ("sw_diabetes", "sw_hypertension", "sw_renal", "sw_copd", "sw_home_care", "sw_prenatal")
 AGE_BANDS = (5, 18, 45, 60, 75)
 
@@ -105,7 +108,7 @@ def fit_risk(members: DataFrame) -> Column:
         counts = {r["event"]: r["n"] for r in cells.groupBy("event").agg(F.sum("weight").alias("n")).collect()}
         if len(counts) < 2:  # nothing to tell apart: everybody gets the same small or large chance
             return F.lit((counts.get(1, 0) + 1) / (sum(counts.values()) + 2))
-        model = LogisticRegression(labelCol="event", weightCol="weight", regParam=1e-4).fit(
+        model = LogisticRegression(labelCol="event", weightCol="weight", regParam=RIDGE).fit(
             VectorAssembler(inputCols=names, outputCol="features").transform(cells))
     finally:
         cells.unpersist()
@@ -116,16 +119,14 @@ def fit_risk(members: DataFrame) -> Column:
 def hospital_risk_scores(roster: DataFrame, admissions: DataFrame, encounters: DataFrame, as_of: DateLike) -> DataFrame:
     """Each member's chance of an admission or emergency visit within ninety days, its percentile, and what happened.
 
-    The model learns from the last month whose ninety days were over, and loaded,
+    The model learns from the last months whose ninety days were over, and loaded,
     by ``as_of``'s month; rows dated or loaded later don't influence the scores.
     """
     period = period_of(as_of)
-    learnt = add_months(period, -3)
-    while learnt + dt.timedelta(days=RISK_DAYS + LOAD_LAG_DAYS) > period:
-        learnt = add_months(learnt, -1)
+    over = [m for m in (add_months(period, -n) for n in range(3, 12)) if m + dt.timedelta(days=RISK_DAYS + LOAD_LAG_DAYS) <= period]
     known = lambda df: df.where(F.col("loaded_at") < ts_lit(period))
-    past = risk_features(known(roster), admissions, encounters, learnt)
-    score = F.round(fit_risk(with_event(past, known(admissions), learnt)), 9)
+    past = [with_event(risk_features(known(roster), admissions, encounters, m), known(admissions), m) for m in over[:TRAINING_MONTHS]]
+    score = F.round(fit_risk(reduce(DataFrame.unionByName, past)), 9)
     scored = with_event(risk_features(roster, admissions, encounters, period).select("patient_id", score.alias("score")), admissions, period)
     # as many scores as combinations of features, so ranking them takes one small task
     ranks = scored.groupBy("score").agg(F.count("*").alias("n")).withColumn(

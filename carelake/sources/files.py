@@ -3,8 +3,8 @@
 Text files are read line by line in blocks, so a large one is shared among
 tasks; each line gets its number in the file from the lines counted per block.
 Archives and workbooks need Python's ``zipfile`` and XML parsing; they run in
-``mapInPandas`` on the executors, one file per task, so the work scales with
-the number of files and nothing passes through the driver.
+``mapInPandas`` on the executors. The members of an archive are dealt to all
+tasks, a workbook is read by one, and nothing passes through the driver.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import csv
 import io
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
@@ -23,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.functions.dates import DateLike, to_date
+
 # Folded header names accepted for each roster column of a delivery file.
 ROSTER_SYNONYMS: dict[str, tuple[str, ...]] = {
     "patient_id": ("patient_id", "id_paciente", "identificacion", "documento", "numero_documento"),
@@ -100,6 +103,16 @@ def roster_trailer_scan(spark: SparkSession, path: str, columns: Sequence[str],
     return rows.select("source_file", *[F.get(fields, F.col(f"_pos{i}") - 1).alias(c) for i, c in enumerate(columns)])
 
 
+def typed_roster_column(name: str, raw: Column) -> Column:
+    """A delivered text as the history's column: missing flags are 0, empty texts and unreadable dates null."""
+    if name in ROSTER_FLAG_COLUMNS:
+        return F.coalesce(F.trim(raw).try_cast("int"), F.lit(0)).alias(name)
+    if name == "birth_date":
+        t = F.trim(raw)
+        return F.coalesce(F.try_to_timestamp(t, F.lit("yyyy-MM-dd")), F.try_to_timestamp(t, F.lit("d/M/yyyy"))).cast("date").alias(name)
+    return F.when(raw != "", raw).alias(name)
+
+
 def conform_roster_deliveries(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8",
                               synonyms: dict[str, tuple[str, ...]] = ROSTER_SYNONYMS,
                               period_pattern: str = r"(\d{4})[-_]?(\d{2})") -> DataFrame:
@@ -123,25 +136,32 @@ def conform_roster_deliveries(spark: SparkSession, path: str, sep: str = ";", en
     fields = F.split(F.col("_line"), sep)
     cols = {col: F.when(F.col(f"_pos_{col}").isNotNull(), F.get(fields, F.col(f"_pos_{col}") - 1))
             for col in synonyms}
-    typed = []
-    for col, raw in cols.items():
-        if col in ROSTER_FLAG_COLUMNS:
-            typed.append(F.coalesce(F.trim(raw).try_cast("int"), F.lit(0)).alias(col))
-        elif col == "birth_date":
-            t = F.trim(raw)
-            typed.append(F.coalesce(F.try_to_timestamp(t, F.lit("yyyy-MM-dd")),
-                                    F.try_to_timestamp(t, F.lit("d/M/yyyy"))).cast("date").alias(col))
-        else:
-            typed.append(F.when(raw != "", raw).alias(col))
+    typed = [typed_roster_column(col, raw) for col, raw in cols.items()]
     return rows.where(F.col("_line") != "").select("period", *typed, "source_file")
 
 
+def roster_delivery(spark: SparkSession, path: str, period: DateLike, sep: str = ";") -> DataFrame:
+    """One month's delivery with a header: the history's columns, and all others by name in the map ``extra``.
+
+    Values may hold separators, quotes and line breaks. Null and empty ones aren't kept in ``extra``.
+    """
+    raw = (spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True).option("lineSep", "\n").csv(path))
+    by_name = {_fold_py(c): c for c in reversed(raw.columns)}
+    value = lambda name: F.col("`" + name.replace("`", "``") + "`")
+    known = {col: next((by_name[_fold_py(n)] for n in names if _fold_py(n) in by_name), None) for col, names in ROSTER_SYNONYMS.items()}
+    typed = [typed_roster_column(col, F.lit(None).cast("string") if name is None else value(name)) for col, name in known.items()]
+    others = [c for c in raw.columns if c not in {"period", *known.values()}]
+    pairs = F.create_map(*[x for c in others for x in (F.lit(c), value(c))]).cast("map<string,string>")
+    return raw.select(F.lit(to_date(period)).alias("period"), *typed, F.map_filter(pairs, lambda _, v: v != "").alias("extra"))
+
+
 ARCHIVE_FIELDS = ("patient_id", "sex", "birth_date", "site_code")
 
 
 # What opening or reading a damaged, truncated, encrypted or wrongly encoded member can raise.
 ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, csv.Error, RuntimeError, EOFError, OSError, ValueError, KeyError)
 ARCHIVE_CHUNK = 10_000
+ANY_NAME = re.compile("")
 
 
 def _member_rows(zf: zipfile.ZipFile, rx: re.Pattern, fields: Sequence[str]) -> Iterator[list]:
@@ -152,23 +172,62 @@ def _member_rows(zf: zipfile.ZipFile, rx: re.Pattern, fields: Sequence[str]) ->
                     yield [info.filename, None, *[rec.get(f) for f in fields]]
 
 
-def _archive_rows(pattern: str, fields: Sequence[str]):
+def _dealt_members(pattern: str):
+    """Each matching member of an archive as a small archive of its own, found by the directory at the archive's end."""
     rx = re.compile(pattern)
 
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = ["archive", "member", "error", *fields]
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cols = ["_path", "member", "error", "content"]
         for batch in batches:
-            for name, content in zip(batch["archive"], batch["content"]):
+            for path, content in zip(batch["_path"], batch["content"]):
                 try:
                     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                        # every member is read through once before the first row leaves
-                        for _ in _member_rows(zf, rx, fields):
-                            pass
-                        rows = _member_rows(zf, rx, fields)
-                        while chunk := list(islice(rows, ARCHIVE_CHUNK)):
-                            yield pd.DataFrame([[name, *row] for row in chunk], columns=cols)
-                except ARCHIVE_ERRORS as exc:
-                    yield pd.DataFrame([[name, None, f"{type(exc).__name__}: {exc}", *[None] * len(fields)]], columns=cols)
+                        at = zf.start_dir
+                        for info in zf.infolist():
+                            size = 46 + sum(struct.unpack_from("<3H", content, at + 28))
+                            # the directory's entry, with its member at the very start
+                            entry = content[at:at + 42] + bytes(4) + content[at + 46:at + size]
+                            at += size
+                            if info.is_dir() or not rx.search(info.filename):
+                                continue
+                            head = 30 + sum(struct.unpack_from("<2H", content, info.header_offset + 26))
+                            data = content[info.header_offset:info.header_offset + head + info.compress_size]
+                            end = struct.pack("<4s4H2LH", b"PK\5\6", 0, 0, 1, 1, len(entry), len(data), 0)
+                            yield pd.DataFrame([[path, info.filename, None, data + entry + end]], columns=cols)
+                except (*ARCHIVE_ERRORS, struct.error) as exc:
+                    yield pd.DataFrame([[path, None, f"{type(exc).__name__}: {exc}", None]], columns=cols)
+
+    return deal
+
+
+def _member_errors(fields: Sequence[str]):
+    """Read members through and keep what is wrong with them."""
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for path, error, content in zip(batch["_path"], batch["error"], batch["content"]):
+                if content is not None:
+                    try:
+                        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                            for _ in _member_rows(zf, ANY_NAME, fields):
+                                pass
+                        continue
+                    except ARCHIVE_ERRORS as exc:
+                        error = f"{type(exc).__name__}: {exc}"
+                found.append([path, error])
+            yield pd.DataFrame(found, columns=["_path", "error"])
+
+    return check
+
+
+def _archive_rows(fields: Sequence[str]):
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["_path"], batch["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    rows = _member_rows(zf, ANY_NAME, fields)
+                    while chunk := list(islice(rows, ARCHIVE_CHUNK)):
+                        yield pd.DataFrame([[path, *row] for row in chunk], columns=["_path", "member", "error", *fields])
 
     return expand
 
@@ -177,17 +236,22 @@ def archive_ingest(spark: SparkSession, path: str, member_pattern: str = r"(?i)\
                    fields: Sequence[str] = ARCHIVE_FIELDS, glob: str | None = None) -> DataFrame:
     """Rows of every member file matching ``member_pattern`` in every zip archive under ``path``.
 
+    One task finds an archive's members; they are then dealt to all tasks, still compressed.
     Unreadable archives (truncated, damaged, encrypted, not a zip) yield one row with ``error`` set
-    and no data; ``readable_rows`` and ``unreadable_archives`` split them.
+    and no data, also if only one member is damaged; ``readable_rows`` and ``unreadable_archives`` split them.
+    Spark reads an archive as one value, so it can have up to 2 GB.
     """
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(path).select(F.regexp_extract("path", r"([^/]+)$", 1).alias("archive"), "content")
-    schema = T.StructType([T.StructField("archive", T.StringType()), T.StructField("member", T.StringType()),
-                           T.StructField("error", T.StringType())]
-                          + [T.StructField(f, T.StringType()) for f in fields])
-    return files.mapInPandas(_archive_rows(member_pattern, fields), schema)
+    archives = reader.load(path).select(F.col("path").alias("_path"), "content")
+    members = archives.mapInPandas(_dealt_members(member_pattern), "_path string, member string, error string, content binary").repartition("_path", "member")
+    broken = members.mapInPandas(_member_errors(fields), "_path string, error string").groupBy("_path").agg(F.min(F.left("error", F.lit(500))).alias("error"))
+    # one short row for a broken file at most, and the driver lists all files anyway
+    sound = members.join(F.broadcast(broken.select("_path")), "_path", "left_anti")
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in ("_path", "member", "error", *fields)])
+    out = sound.mapInPandas(_archive_rows(fields), schema).unionByName(broken, allowMissingColumns=True)
+    return out.select(F.regexp_extract("_path", r"([^/]+)$", 1).alias("archive"), "member", "error", *fields)
 
 
 def readable_rows(expanded: DataFrame) -> DataFrame:
@@ -211,62 +275,74 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def read_sheet_cells(data: bytes, sheet: str) -> list[list[str | None]] | None:
-    """Cell texts of one named sheet of an .xlsx workbook, or None when the sheet is absent."""
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        wb = ElementTree.fromstring(zf.read("xl/workbook.xml"))
-        rid = None
-        for s in wb.iterfind("m:sheets/m:sheet", _NS):
-            if s.get("name") == sheet:
-                rid = s.get(f"{{{_NS['r']}}}id")
-        if rid is None:
-            return None
-        rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels.iterfind("rel:Relationship", _NS) if r.get("Id") == rid)
-        target = target.lstrip("/")
-        target = target if target.startswith("xl/") else f"xl/{target}"
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in zf.namelist():
-            sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in sst.iterfind("m:si", _NS)]
-        ws = ElementTree.fromstring(zf.read(target))
-        rows: list[list[str | None]] = []
-        for row in ws.iterfind("m:sheetData/m:row", _NS):
-            cells: dict[int, str | None] = {}
-            for c in row.iterfind("m:c", _NS):
-                kind = c.get("t")
-                if kind == "inlineStr":
-                    value = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-                else:
-                    v = c.find("m:v", _NS)
-                    value = None if v is None else v.text
-                    if kind == "s" and value is not None:
-                        value = shared[int(value)]
-                cells[_col_index(c.get("r", "A"))] = value
-            width = max(cells) + 1 if cells else 0
-            rows.append([cells.get(i) for i in range(width)])
-        return rows
+def _texts(element: ElementTree.Element) -> str:
+    return "".join(t.text or "" for t in element.iter(f"{{{_NS['m']}}}t"))
+
+
+def _elements(zf: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """Elements named ``tag`` of one part of a workbook, each forgotten once the next is asked for."""
+    open_ones: list[ElementTree.Element] = []
+    with zf.open(part) as source:
+        for event, element in ElementTree.iterparse(source, ("start", "end")):
+            if event == "start":
+                open_ones.append(element)
+                continue
+            open_ones.pop()
+            if element.tag == f"{{{_NS['m']}}}{tag}":
+                yield element
+                open_ones[-1].clear()
+
+
+def _sheet_part(zf: zipfile.ZipFile, sheet: str) -> str | None:
+    """Name of the part that holds a sheet, or None when the workbook lacks it."""
+    rid = None
+    for s in ElementTree.fromstring(zf.read("xl/workbook.xml")).iterfind("m:sheets/m:sheet", _NS):
+        if s.get("name") == sheet:
+            rid = s.get(f"{{{_NS['r']}}}id")
+    if rid is None:
+        return None
+    rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels.iterfind("rel:Relationship", _NS) if r.get("Id") == rid).lstrip("/")
+    return target if target.startswith("xl/") else f"xl/{target}"
+
+
+def sheet_rows(zf: zipfile.ZipFile, part: str) -> Iterator[list[str | None]]:
+    """Cell texts of a sheet, row by row as they are read; only the workbook's shared texts stay in memory."""
+    shared = [_texts(si) for si in _elements(zf, "xl/sharedStrings.xml", "si")] if "xl/sharedStrings.xml" in zf.namelist() else []
+    for row in _elements(zf, part, "row"):
+        cells: dict[int, str | None] = {}
+        for c in row.iterfind("m:c", _NS):
+            if c.get("t") == "inlineStr":
+                value = _texts(c)
+            else:
+                value = c.findtext("m:v", None, _NS)
+                if c.get("t") == "s" and value is not None:
+                    value = shared[int(value)]
+            cells[_col_index(c.get("r", "A"))] = value
+        yield [cells.get(i) for i in range(max(cells) + 1 if cells else 0)]
 
 
 def _workbook_rows(sheet: str, columns: Sequence[str]):
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cols = ["file", "row_no", "missing_sheet", *columns]
         for batch in batches:
-            out = []
             for name, content in zip(batch["file"], batch["content"]):
                 try:
-                    cells = read_sheet_cells(bytes(content), sheet)
-                except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, StopIteration):
-                    cells = None
-                if cells is None:
-                    out.append([name, None, True, *[None] * len(columns)])
-                    continue
-                header = [(h or "").strip() for h in (cells[0] if cells else [])]
-                pos = {c: (header.index(c) if c in header else None) for c in columns}
-                for i, row in enumerate(cells[1:], start=1):
-                    out.append([name, i, False, *[row[p] if p is not None and p < len(row) else None
-                                                  for p in (pos[c] for c in columns)]])
-            yield pd.DataFrame(out, columns=cols)
+                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                        part = _sheet_part(zf, sheet)
+                        if part is None:
+                            raise KeyError(sheet)
+                        for _ in sheet_rows(zf, part):  # a damaged sheet gives no rows at all
+                            pass
+                        rows = sheet_rows(zf, part)
+                        header = [(h or "").strip() for h in next(rows, [])]
+                        at = [header.index(c) if c in header else len(header) for c in columns]
+                        numbered = enumerate(rows, start=1)
+                        while chunk := list(islice(numbered, ARCHIVE_CHUNK)):
+                            yield pd.DataFrame([[name, i, False, *[row[p] if p < min(len(row), len(header)) else None for p in at]]
+                                                for i, row in chunk], columns=cols)
+                except (*ARCHIVE_ERRORS, ElementTree.ParseError, StopIteration, IndexError):
+                    yield pd.DataFrame([[name, None, True, *[None] * len(columns)]], columns=cols)
 
     return expand
 
