@@ -239,7 +239,7 @@ def archive_ingest(spark: SparkSession, path: str, member_pattern: str = r"(?i)\
     One task finds an archive's members; they are then dealt to all tasks, still compressed.
     Unreadable archives (truncated, damaged, encrypted, not a zip) yield one row with ``error`` set
     and no data, also if only one member is damaged; ``readable_rows`` and ``unreadable_archives`` split them.
-    Spark reads an archive as one value, so it can have up to 2 GB.
+    Spark reads an archive as one value, so it can have up to 2 GB, and skips files without any content.
     """
     reader = spark.read.format("binaryFile")
     if glob:
