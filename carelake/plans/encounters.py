@@ -266,14 +266,17 @@ def referral_totals(authorizations: DataFrame, codebook: DataFrame, obstetric: s
 
 
 def active_patients_monthly(encounters: DataFrame) -> DataFrame:
-    """Distinct patients and patient-days per month and site, plus ALL per month."""
-    v = identified_visits(encounters).distinct()
-    out = v.groupingSets([["period", "site_code"], ["period"]], "period", "site_code").agg(
-        F.count_distinct("patient_id").cast("bigint").alias("patients"),
-        F.count_distinct("patient_id", "day").cast("bigint").alias("visit_days"),
-        F.grouping("site_code").alias("_g"))
-    return out.select("period", F.when(F.col("_g") == 1, F.lit(ALL)).otherwise(F.col("site_code")).alias("site_code"),
-                      "patients", "visit_days")
+    """Distinct patients and patient-days per month and site, plus ALL per month.
+
+    A patient's days of one month are the bits of one number, so each patient takes
+    one row a month and site, however many visits there are.
+    """
+    days = F.bit_or(F.expr("shiftleft(1L, dayofmonth(day))"))
+    at_site = identified_visits(encounters).groupBy("period", "site_code", "patient_id").agg(days.alias("days"))
+    anywhere = at_site.groupBy("period", "patient_id").agg(F.bit_or("days").alias("days"))
+    counts = [F.count("*").cast("bigint").alias("patients"), F.sum(F.bit_count("days")).cast("bigint").alias("visit_days")]
+    total = anywhere.groupBy("period").agg(*counts).select("period", F.lit(ALL).alias("site_code"), "patients", "visit_days")
+    return at_site.groupBy("period", "site_code").agg(*counts).unionByName(total)
 
 
 def approx_active_patients(encounters: DataFrame, rsd: float = 0.01) -> DataFrame:
