@@ -4,7 +4,7 @@ A visit record is identified by (date of ``ts``, ``order_no``, ``service_code``)
 A record is skipped when the same key already arrived earlier (strictly earlier
 ``loaded_at``) with a visit time within the month before this record's load
 time; a key last seen longer ago loads again. Exact repeats of a record are
-appended once. Records arrive in the order of ``loaded_at``.
+appended once. Records of a key arrive in the order of ``loaded_at``.
 
 Each micro-batch writes three folders, with overwrite, so a retried batch
 replaces its own output: the appended rows, a ledger row, and the keys of all
