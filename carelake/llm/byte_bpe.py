@@ -8,7 +8,8 @@ those tokens are final and are emitted. The sets of tokens under way are the
 states of a deterministic transducer, built only as texts ask for them.
 
 Texts repeat most of their words, so a batch of texts is first taken apart into
-its different words, and each of these goes through the transducer once.
+its different pieces. These go through the transducer together: all take their
+n-th step at once, and pieces that begin alike share the states made for them.
 """
 
 from __future__ import annotations
@@ -16,9 +17,8 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
-from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +34,16 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _BLANK = r"\t-\r \x85\xa0  -     　"
 SPLIT_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_BLANK}\p{{L}}\p{{N}}]+"
                  rf"|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
-# Moves and words that a worker keeps; they bound memory, not results.
+# Moves and pairs of tokens that a worker keeps; they bound memory, not results.
 MAX_MOVES = 250_000
-MAX_WORDS = 200_000
 MAX_PAIRS = 200_000
-# Undecided steps after which the transducer looks for tokens to emit, and rows and bytes handled at once.
+PAIR_SLOTS = 1 << 20
+# Undecided steps after which the transducer looks for tokens to emit; longer pieces go through it one by one.
 LOOKAHEAD = 64
+# Rows, pieces, characters and tokens handled at once.
 SLICE_ROWS = 1000
+PIECES_AT_ONCE = 1 << 19
+SPLIT_AT_ONCE = 1 << 20
 DECODED_AT_ONCE = 1 << 16
 
 
@@ -157,10 +160,9 @@ class Transducer:
     def _reset(self) -> None:
         self.paths: list[tuple[int, ...]] = [(0,)]
         self.states = {self.paths[0]: 0}
-        self.moves: dict[int, tuple[int, tuple[int, ...], int]] = {}
-        self.backs = array("q")  # what the moves' paths come from, end to end
+        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...], int]:
+    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         merges = self.merges
         after, ends, open_ = merges.after, merges.ends, merges.open
         paths, back, ended = [], [], -1
@@ -181,19 +183,9 @@ class Transducer:
         new = self.states.setdefault(key, len(self.paths))
         if new == len(self.paths):
             self.paths.append(key)
-        self.backs.extend(back)
-        move = self.moves[state << 8 | byte] = new, tuple(back), len(self.backs)
+        move = self.moves[state << 8 | byte] = new, tuple(back)
         return move
 
-    def _end(self, state: int, byte: int) -> int:
-        """The path and token that end a piece with this byte; needs no new state."""
-        merges = self.merges
-        for i, path in enumerate(self.paths[state]):
-            node = merges.after.get(path >> self.HIGH << 8 | byte)
-            if node is not None and merges.ends[node] >= 0 and merges.follows((path & self.LOW) - 1, merges.ends[node]):
-                return i << self.HIGH | merges.ends[node] + 1
-        raise ValueError("the rank file lacks a single byte")
-
     def _tokens(self, steps: list[tuple[int, ...]], path: int) -> list[int]:
         out = []
         for back in reversed(steps):
@@ -214,54 +206,144 @@ class Transducer:
         steps: list[tuple[int, ...]] = []
         state, known = 0, self.moves.get
         for byte in piece:
-            state, back, _ = known(state << 8 | byte) or self._move(state, byte)
+            state, back = known(state << 8 | byte) or self._move(state, byte)
             if len(steps) >= LOOKAHEAD and len({move >> self.HIGH for move in back}) == 1:
                 out += self._tokens(steps, back[0] >> self.HIGH)
                 steps.clear()
             steps.append(back)
         return out + self._tokens(steps, -1)
 
-    def encode_short(self, pieces: list[bytes]) -> list[list[int]]:
-        """Tokens of many pieces of at most ``LOOKAHEAD`` bytes, which all take their n-th step at once."""
-        if len(self.moves) > MAX_MOVES:
-            self._reset()
-        pieces_in_order = sorted(range(len(pieces)), key=lambda i: -len(pieces[i]))
-        texts = [pieces[i] for i in pieces_in_order]
-        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        starts = np.cumsum(lengths) - lengths
-        data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
-        state, last, known, begins = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64), self.moves.get, []
-        for k in range(lengths[0] if len(texts) else 0):
-            # the longest pieces come first: some go on after this byte, some end with it
-            on, here = np.count_nonzero(lengths > k + 1), np.count_nonzero(lengths > k)
-            keys, which = np.unique(state[:here] << 8 | data[starts[:here] + k], return_inverse=True)
-            goes_on = np.zeros(len(keys), bool)
-            goes_on[which[:on]] = True
-            moves = [known(key) or (self._move(key >> 8, key & 255) if more else None) for key, more in zip(keys.tolist(), goes_on.tolist(), strict=True)]
-            ended = np.array([m[1][-1] if m else self._end(key >> 8, key & 255) for key, m in zip(keys.tolist(), moves, strict=True)], np.int64)
-            last[on:here] = ended[which[on:]]
-            state[:on] = np.array([m[0] if m else 0 for m in moves], np.int64)[which[:on]]
-            begins.append(np.array([m[2] - len(m[1]) if m else 0 for m in moves], np.int64)[which[:on]])
-        backs = np.array(self.backs, np.int64)
-        path, found = np.zeros(len(texts), np.int64), []
-        for k in reversed(range(len(begins))):
-            on, here = len(begins[k]), np.count_nonzero(lengths > k)
-            move = np.concatenate([backs[begins[k] + path[:on]], last[on:here]])
-            path[:here] = move >> self.HIGH
-            token = move & self.LOW
-            ended = np.flatnonzero(token)
-            found.append((ended, token[ended] - 1))
-        out: list[list[int]] = [[] for _ in pieces]
-        for places, tokens in reversed(found):
-            for i, token in zip(places.tolist(), tokens.tolist(), strict=True):
-                out[pieces_in_order[i]].append(token)
-        return out
-
-
-def _gathered(starts: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The stretches of ``values`` with the given starts and lengths, one after the other."""
+
+def _stretches(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places in stretches with the given starts and lengths, one after the other."""
     upto = np.cumsum(lengths)
-    return values[np.repeat(starts - upto + lengths, lengths) + np.arange(upto[-1] if len(upto) else 0)]
+    return np.repeat(starts - upto + lengths, lengths) + np.arange(upto[-1] if len(upto) else 0)
+
+
+class PairTable:
+    """``MergeTable.follows`` for many pairs at once; each slot keeps the last pair that fell into it."""
+
+    def __init__(self, merges: MergeTable):
+        size = max(merges.pieces) + 1
+        self.halves = np.full((2, size), -1)
+        self.made = np.full(size, -1)  # when merging makes a token; -1: it is a byte
+        self.reachable = np.zeros(size, bool)
+        joined = {}
+        for token, piece in merges.pieces.items():
+            self.reachable[token] = merges.reachable(token)
+            if halves := merges.halves(token):
+                self.halves[:, token], self.made[token] = halves, token
+            for i in range(1, len(piece)):
+                left, right = merges.ranks.get(piece[:i]), merges.ranks.get(piece[i:])
+                if left is not None and right is not None:
+                    joined[left << 32 | right] = token
+        self.never = size
+        self.joined = np.array([*sorted(joined), 1 << 62])
+        self.joined_token = np.array([*(joined[key] for key in self.joined[:-1].tolist()), size])
+        self.slots = np.full(PAIR_SLOTS, -1)  # the pair's number, doubled, plus 1 if it holds
+
+    def follows(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+        pairs = before + 1 << 31 | token
+        slots = (pairs * 0x9E3779B97F4A7C1 >> 24) % PAIR_SLOTS
+        found = self.slots[slots]
+        new = np.flatnonzero(found >> 1 != pairs)
+        if len(new):
+            holds = self.reachable[token[new]]
+            apart = np.flatnonzero(holds & (before[new] >= 0))
+            holds[apart] = self._stay_apart(before[new[apart]], token[new[apart]])
+            found[new] = self.slots[slots[new]] = pairs[new] << 1 | holds
+        return (found & 1).astype(bool)
+
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """As in ``MergeTable``, but from the whole tokens back to the bytes beside the border."""
+        apart = np.ones(len(left), bool)
+        which = np.arange(len(left))
+        grows_left = grows_right = np.full(len(left), self.never)
+        while len(which):
+            pairs = left << 32 | right
+            at = np.searchsorted(self.joined, pairs)
+            across = np.where(self.joined[at] == pairs, self.joined_token[at], self.never)
+            falls = (across < grows_left) & (across <= grows_right)
+            apart[which[falls]] = False
+            made_left, made_right = self.made[left], self.made[right]
+            on = ~falls & (np.maximum(made_left, made_right) >= 0)
+            back_right = made_right >= made_left
+            grows_left, grows_right = np.where(back_right, grows_left, made_left)[on], np.where(back_right, made_right, grows_right)[on]
+            left, right = np.where(back_right, left, self.halves[1, left])[on], np.where(back_right, self.halves[0, right], right)[on]
+            which = which[on]
+        return apart
+
+
+class BatchTransducer:
+    """The transducer for many pieces that all take their n-th step at once.
+
+    A state is made for each different beginning of the pieces. It knows the token
+    that ends there, the state where that token began, and the tokens under way:
+    for each the trie node of its bytes so far and the state where it began.
+    """
+
+    def __init__(self, merges: MergeTable):
+        self.pairs = PairTable(merges)
+        self.ends = np.array(merges.ends)
+        self.open = np.frombuffer(merges.open, np.uint8).astype(bool)
+        # only nodes that lead on have a row of next nodes
+        self.row = np.cumsum(self.open) - 1
+        self.after = np.zeros((self.row[-1] + 1, 256), np.int32)
+        steps = np.fromiter(merges.after, np.int64, len(merges.after))
+        self.after[self.row[steps >> 8], steps & 255] = np.fromiter(merges.after.values(), np.int32, len(steps))
+
+    def encode(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all pieces, end to end, and their number in each.
+
+        ``data`` has the pieces end to end, sorted, so that those that begin alike are neighbours.
+        """
+        starts = np.cumsum(lengths) - lengths
+        token, origin, count = (np.zeros(lengths.sum() + 1, np.int64) for _ in range(3))
+        token[0] = -1
+        state, on = np.zeros(len(starts), np.int64), np.flatnonzero(lengths)
+        # tokens under way, by state of the last step
+        node, began, first = np.zeros((3, 1), np.int64)
+        many, base, made = np.ones(1, np.int64), 0, 1
+        for k in range(lengths.max(initial=0)):
+            come, byte = state[on], data[starts[on] + k]
+            new = np.append(True, (come[1:] != come[:-1]) | (byte[1:] != byte[:-1]))
+            state[on] = made + np.cumsum(new) - 1
+            come, byte = come[new] - base, byte[new]
+            states = len(come)
+            # each token under way takes the byte, or is dropped
+            owner = np.repeat(np.arange(states), many[come])
+            paths = _stretches(first[come], many[come])
+            node, began = self.after[self.row[node[paths]], byte[owner]], began[paths]
+            alive = np.flatnonzero(node)
+            owner, node, began = owner[alive], node[alive], began[alive]
+            # only one token can end here, whatever follows
+            may_end = np.flatnonzero(self.ends[node] >= 0)
+            ended = may_end[self.pairs.follows(token[began[may_end]], self.ends[node[may_end]])]
+            if not np.array_equal(owner[ended], np.arange(states)):
+                raise ValueError("the rank file lacks a single byte")
+            here = slice(made, made + states)
+            token[here], origin[here], count[here] = self.ends[node[ended]], began[ended], count[began[ended]] + 1
+            # what stays under way, and behind it the token that begins after this byte
+            on = on[lengths[on] > k + 1]
+            goes_on = np.zeros(states, bool)
+            goes_on[state[on] - made] = True
+            stay = np.flatnonzero(self.open[node] & goes_on[owner])
+            owner, many = owner[stay], np.bincount(owner[stay], minlength=states) + 1
+            first = np.cumsum(many) - many
+            place, stayed = np.arange(len(stay)) + owner, (node[stay], began[stay])
+            node, began = np.zeros((2, len(stay) + states), np.int64)
+            node[place], began[place] = stayed
+            began[first + many - 1] = np.arange(made, made + states)
+            base, made = made, made + states
+        # read off backwards
+        counts = count[state]
+        place, out = np.cumsum(counts) - 1, np.zeros(counts.sum(), np.int64)
+        while len(state):
+            left = np.flatnonzero(state)
+            state, place = state[left], place[left]
+            out[place] = token[state]
+            state, place = origin[state], place - 1
+        return out, counts
 
 
 class ByteBpe:
@@ -271,64 +353,77 @@ class ByteBpe:
         self.merges = MergeTable(parse_ranks(rank_data))
         self.transducer = Transducer(self.merges)
         self.split = regex.compile(SPLIT_PATTERN)
-        self.words: dict[str, tuple[int, ...]] = {}  # tokens of a space and the word
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.together = BatchTransducer(self.merges)
         pieces = [self.merges.pieces.get(i, b"") for i in range(max(self.merges.pieces) + 1)]
         self.lengths = np.array(list(map(len, pieces)))
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self.whole = pa.array(self.merges.ranks, pa.binary())
+        self.whole_rank = np.fromiter(self.merges.ranks.values(), np.int64, len(self.merges.ranks))
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text."""
         return [token for piece in self.split.findall(text) for token in self.transducer.encode(piece.encode())]
 
-    def _learn(self, words: list[str]) -> None:
-        """Add the tokens of a space and each of the words to ``words``."""
-        if len(self.pieces) >= MAX_WORDS:
-            self.pieces = _newer_half(self.pieces)
-        split = [self.split.findall(" " + word) for word in words]
-        new = list({piece for pieces in split for piece in pieces if piece not in self.pieces})
-        raw, ranks = [piece.encode() for piece in new], self.merges.ranks
-        short = [i for i, piece in enumerate(raw) if len(piece) <= LOOKAHEAD and piece not in ranks]
-        self.pieces.update(zip((new[i] for i in short), map(tuple, self.transducer.encode_short([raw[i] for i in short])), strict=True))
-        known = self.pieces
-        for text, piece in zip(new, raw, strict=True):
-            if text not in known:
-                known[text] = tuple(self.transducer.encode(piece))
-        for word, pieces in zip(words, split, strict=True):
-            self.words[word] = known[pieces[0]] if len(pieces) == 1 else tuple(chain.from_iterable(map(known.__getitem__, pieces)))
+    def _split(self, text: str) -> Iterator[list[str]]:
+        """The pieces of a text, in lists of bounded size."""
+        at, size = 0, SPLIT_AT_ONCE
+        while at < len(text):
+            pieces = self.split.findall(text, at, at + size)
+            if at + size < len(text):
+                # what follows can change the last two pieces: 'r, e
+                del pieces[-2:]
+                if not pieces:
+                    size *= 2
+                    continue
+            yield pieces
+            at, size = at + sum(map(len, pieces)), SPLIT_AT_ONCE
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all pieces, end to end, and their number in each; each different piece is encoded once."""
+        coded = pa.array(pieces, pa.string()).dictionary_encode()
+        different, which = coded.dictionary.cast(pa.binary()), coded.indices.to_numpy()
+        in_ranks, lengths = pc.index_in(different, self.whole), pc.binary_length(different).to_numpy()
+        is_token = in_ranks.is_valid().to_numpy(zero_copy_only=False)
+        whole = np.flatnonzero(is_token)
+        short = np.flatnonzero(~is_token & (lengths <= LOOKAHEAD))
+        long = np.flatnonzero(~is_token & (lengths > LOOKAHEAD))
+        short = short[pc.sort_indices(different.take(pa.array(short))).to_numpy()]
+        data = np.frombuffer(b"".join(different.take(pa.array(short)).to_pylist()), np.uint8)
+        tokens, counts = self.together.encode(data, lengths[short].astype(np.int64))
+        alone = [self.transducer.encode(different[i].as_py()) for i in long.tolist()]
+        flat = np.concatenate([self.whole_rank[in_ranks.drop_null().to_numpy()], tokens, *alone]).astype(np.int32)
+        # where the tokens of each different piece begin, and their number
+        laid = np.concatenate([whole, short, long])
+        many = np.concatenate([np.ones(len(whole), np.int64), counts, np.array(list(map(len, alone)), np.int64)])
+        begin, number = np.zeros((2, len(laid)), np.int64)
+        begin[laid], number[laid] = np.cumsum(many) - many, many
+        return flat[_stretches(begin[which], number[which])], number[which]
 
     def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
-        """Token ids of each text.
-
-        The split pattern never joins a character with a space after it, so texts
-        are cut before their spaces and each different word is encoded once. Only
-        where a space stands amid white space could a piece run across it; such
-        texts are encoded by themselves.
-        """
-        amid = pc.match_substring_regex(texts, f"[{_BLANK}] (?:[{_BLANK}]|$)")
-        cut = pc.split_pattern(pc.if_else(amid, "", texts), " ")
-        heads = cut.offsets.to_numpy()[:-1]
-        words = cut.flatten().dictionary_encode()
-        different = words.dictionary.to_pylist()
-        ids = list(map(self.words.get, different))
-        new = [i for i, known in enumerate(ids) if known is None]
-        if len(self.words) >= MAX_WORDS:  # keep the words in use
-            self.words = _newer_half(self.words) | {w: known for w, known in zip(different, ids, strict=True) if known}
-        self._learn([different[i] for i in new])
-        for i in new:
-            ids[i] = self.words[different[i]]
-        # the first word of a text has no space before it
-        first = [self.encode(different[i]) for i in words.indices.to_numpy()[heads].tolist()]
-        ids += first
-        which = words.indices.to_numpy().astype(np.int64)
-        which[heads] = len(different) + np.arange(len(first))
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum())
-        tokens = _gathered((np.cumsum(lengths) - lengths)[which], lengths[which], flat)
-        ends = np.cumsum(np.append(0, lengths[which]))[cut.offsets.to_numpy()]
-        return [np.array(self.encode(texts[i].as_py()), np.int32) if alone else tokens[ends[i]:ends[i + 1]]
-                for i, alone in enumerate(amid.to_pylist())]
+        """Token ids of each text."""
+        lengths = np.zeros(len(texts), np.int64)
+        done: list[np.ndarray] = [np.zeros(0, np.int32)]
+        pieces: list[str] = []
+        owners: list[tuple[int, int]] = []  # text and number of its pieces
+
+        def flush():
+            tokens, counts = self._encode_pieces(pieces)
+            done.append(tokens)
+            text, many = np.array(owners).T
+            np.add.at(lengths, np.repeat(text, many), counts)
+            pieces.clear()
+            owners.clear()
+
+        for i, text in enumerate(texts):
+            for part in self._split(text.as_py()):
+                pieces += part
+                owners.append((i, len(part)))
+                if len(pieces) >= PIECES_AT_ONCE:
+                    flush()
+        if pieces:
+            flush()
+        return np.split(np.concatenate(done), np.cumsum(lengths)[:-1]) if len(texts) else []
 
     def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
         """Characters as soon as their last byte has come; broken bytes become U+FFFD."""
@@ -343,7 +438,7 @@ class ByteBpe:
         """The text of many tokens, decoded as a stream of blocks of bytes."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
         blocks = (ids[at:at + DECODED_AT_ONCE] for at in range(0, len(ids), DECODED_AT_ONCE))
-        return "".join(decoder.decode(_gathered(self.starts[b], self.lengths[b], self.bytes).tobytes()) for b in blocks) + decoder.decode(b"", True)
+        return "".join(decoder.decode(self.bytes[_stretches(self.starts[b], self.lengths[b])].tobytes()) for b in blocks) + decoder.decode(b"", True)
 
 
 _codecs: dict[int, ByteBpe] = {}

@@ -1,6 +1,7 @@
 """Operators on single texts, against plain versions or exact round trips."""
 
 import random
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,31 @@ def test_bpe_equals_a_plain_encoder_and_decodes_back(codec):
         assert bpe.decode(ids) == "".join(bpe.decode_stream(ids.tolist())) == text
 
 
+def test_bpe_takes_new_words_together(codec):
+    bpe, own = codec
+    rng = random.Random(2)
+    # words made up for the test
+    words = ["".join(rng.choices(["on", "th", "tion", "é", "wh", "ing", "ß", "re"], k=rng.randint(3, 9))) for _ in range(20_000)]
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(1) if event == "call" else None)
+    try:
+        ids = bpe.encode_all(pa.array([" ".join(words)]))
+    finally:
+        sys.setprofile(None)
+    assert ids[0].tolist() == own.encode_ordinary(" ".join(words))
+    assert len(calls) < len(words) / 2
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7])
+def test_bpe_splits_long_texts_in_parts(codec, monkeypatch, size):
+    bpe, own = codec
+    monkeypatch.setattr(byte_bpe, "SPLIT_AT_ONCE", size)
+    monkeypatch.setattr(byte_bpe, "PIECES_AT_ONCE", size)
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(" \n\t're'llvsa9!é", k=rng.randint(0, 40))) for _ in range(300)] + ["", "we're  \n they'll   "]
+    assert [ids.tolist() for ids in bpe.encode_all(pa.array(texts))] == [own.encode_ordinary(text) for text in texts]
+
+
 def test_streaming_decoder_waits_for_whole_characters(codec):
     bpe, _ = codec
     ids = [bpe.merges.ranks[bytes([b])] for b in "é漢".encode()]
